@@ -58,3 +58,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
     return reader.parquet(table_path(folder, name))
+
+
+def stream_path(folder: str, name: str) -> str:
+    """Path pattern for streaming a table that is one file or a folder of files.
+
+    The file stream source needs a directory or a glob; a one-alternative brace
+    pattern matches the table exactly in both layouts.
+    """
+    return os.path.join(folder, "{" + f"{name}.parquet" + "}")

@@ -35,6 +35,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self._schemas: dict[tuple[str, str], object] = {}
 
     @classmethod
     def for_run(cls, spark: SparkSession, name: str) -> "Warehouse":
@@ -53,7 +54,12 @@ class Warehouse:
         return bool(fs.exists(hpath))
 
     def read(self, db: str, table: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(db, table))
+        """Read a table; tables written by this object keep their schema even when empty."""
+        reader = self.spark.read
+        schema = self._schemas.get((db, table))
+        if schema is not None:
+            reader = reader.schema(schema)
+        return reader.parquet(self.path(db, table))
 
     def write(
         self,
@@ -68,6 +74,7 @@ class Warehouse:
         if partition_by:
             w = w.partitionBy(*partition_by)
         w.parquet(self.path(db, table))
+        self._schemas.setdefault((db, table), df.schema)
         return self.read(db, table)
 
     def overwrite_partitions(self, df: DataFrame, db: str, table: str, partition_by: list[str]) -> DataFrame:
@@ -78,4 +85,5 @@ class Warehouse:
             .partitionBy(*partition_by)
             .parquet(self.path(db, table))
         )
+        self._schemas.setdefault((db, table), df.schema)
         return self.read(db, table)
