@@ -50,7 +50,9 @@ def required_value_check(channel_obs: DataFrame) -> DataFrame:
 def orphan_video_check(videos: DataFrame, channel_obs: DataFrame) -> DataFrame:
     """Videos whose channel never appears in an accepted channel observation."""
     known = channel_obs.select("channel_id").distinct()
-    return check_relationships(videos.select("video_id", "channel_id"), known, "channel_id")
+    return check_relationships(videos.select("video_id", "channel_id"), known, "channel_id").select(
+        "video_id", "channel_id"
+    )
 
 
 def negative_daily_views_check(fact: DataFrame) -> DataFrame:

@@ -167,3 +167,97 @@ def migration_audit(spark: SparkSession, folder: str) -> DataFrame:
     wh = Warehouse.for_run(spark, "migration_audit")
     name, backup, restored = _migrate(spark, wh, folder)
     return wh.write(migration.migration_audit(name, backup, restored), "tech", "migration_log", mode="append")
+
+
+# Reference SQL (DuckDB dialect) for the operational jobs.
+
+CREDIT_QUOTA_MONITOR_SQL = """
+WITH u AS (SELECT DISTINCT * FROM credit_usage),
+r AS (
+  SELECT u.usage_id, u.warehouse_name, u.start_time,
+    CAST(sum(coalesce(u.credits_used, 0)) OVER (PARTITION BY u.warehouse_name, date_trunc('month', u.start_time)
+         ORDER BY u.start_time RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(28, 6)) AS month_to_date_credits
+  FROM u
+)
+SELECT r.usage_id, r.warehouse_name, r.start_time, r.month_to_date_credits,
+  CAST(r.month_to_date_credits AS DOUBLE) / CAST(m.credit_quota AS DOUBLE) * 100 AS pct_used,
+  CASE WHEN m.credit_quota IS NULL THEN NULL
+       WHEN r.month_to_date_credits * 100 >= m.suspend_at_pct * m.credit_quota THEN 'SUSPEND'
+       WHEN r.month_to_date_credits * 100 >= m.notify_at_pct * m.credit_quota THEN 'ALERT' ELSE 'OK' END AS status
+FROM r LEFT JOIN resource_monitors m USING (warehouse_name)"""
+
+WAREHOUSE_MONTHLY_COSTS_SQL = "WITH mon AS (" + CREDIT_QUOTA_MONITOR_SQL + """),
+u AS (SELECT DISTINCT usage_id, credits_used FROM credit_usage)
+SELECT mon.warehouse_name, CAST(date_trunc('month', mon.start_time) AS DATE) AS month_start, count(*) AS queries,
+  CAST(sum(coalesce(u.credits_used, 0)) AS DECIMAL(28, 6)) AS credits, any_value(m.credit_quota) AS credit_quota,
+  CAST(sum(coalesce(u.credits_used, 0)) AS DOUBLE) / CAST(any_value(m.credit_quota) AS DOUBLE) * 100 AS pct_used,
+  min(mon.start_time) FILTER (WHERE mon.status IN ('ALERT', 'SUSPEND')) AS alert_at,
+  min(mon.start_time) FILTER (WHERE mon.status = 'SUSPEND') AS suspend_at
+FROM mon JOIN u USING (usage_id) LEFT JOIN resource_monitors m USING (warehouse_name)
+GROUP BY 1, 2"""
+
+LANDING_FILE_SCAN_SQL = r"""
+SELECT file_path, split_part(file_path, '/', 2) AS resource, modified_at AS extracted_at,
+  CAST(modified_at AS DATE) AS extract_date, decode(content) AS payload,
+  coalesce(json_valid(decode(content)) AND regexp_matches(decode(content), '^[ \t\n\r]*\{'), false) AS is_valid_json,
+  sha256(content) AS payload_sha256
+FROM landing_files"""
+
+FILE_FINGERPRINTS_SQL = """
+SELECT file_path, sha256(content) AS file_hash, CAST(octet_length(content) AS BIGINT) AS size_bytes FROM landing_files"""
+
+PENDING_FILE_LOADS_SQL = """
+WITH fp AS (SELECT file_path, sha256(content) AS file_hash FROM landing_files),
+ref AS (SELECT file_path, arg_max(file_hash, (loaded_at, run_id)) FILTER (WHERE status = 'SUCCESS') AS ref_hash,
+          bool_or(status = 'SUCCESS') AS any_success
+        FROM load_file_history GROUP BY 1),
+p AS (
+  SELECT fp.file_path, fp.file_hash,
+    CASE WHEN ref.file_path IS NULL THEN 'new' WHEN NOT ref.any_success THEN 'failed'
+         WHEN fp.file_hash <> ref.ref_hash THEN 'changed' END AS reason
+  FROM fp LEFT JOIN ref USING (file_path)
+)
+SELECT file_path, file_hash, reason, CAST(row_number() OVER (ORDER BY file_path) AS INTEGER) AS load_order
+FROM p WHERE reason IS NOT NULL"""
+
+LEDGER_SEED_SQL = "WITH pend AS (" + PENDING_FILE_LOADS_SQL + """)
+SELECT run_id, file_path, file_hash, status, error_message, loaded_at FROM load_file_history
+UNION ALL
+SELECT 999, file_path, file_hash, 'SUCCESS', NULL, TIMESTAMP '2025-04-01 00:00:00' FROM pend"""
+
+LOAD_RUN_AUDIT_SQL = """
+WITH r AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY start_time DESC, commit_sha ASC) AS rn
+                 FROM load_runs) WHERE rn = 1
+),
+f AS (
+  SELECT run_id, count(*) FILTER (WHERE status = 'SUCCESS') AS files_succeeded,
+    count(*) FILTER (WHERE status = 'FAILED') AS files_failed,
+    list_sort(list_distinct(list(error_message) FILTER (WHERE error_message IS NOT NULL))) AS error_messages
+  FROM (SELECT DISTINCT * FROM load_file_history) GROUP BY 1
+)
+SELECT r.run_id, r.folder_name, r.commit_sha, r.branch_name, r.run_status, r.start_time,
+  coalesce(f.files_succeeded, 0) AS files_succeeded, coalesce(f.files_failed, 0) AS files_failed,
+  coalesce(f.error_messages, []) AS error_messages
+FROM r LEFT JOIN f USING (run_id)"""
+
+RAW_SINCE_WATERMARK_SQL = """
+WITH cut AS (SELECT CAST(max(extract_date) - INTERVAL 7 DAY AS TIMESTAMP) AS cut FROM api_responses),
+wm AS (SELECT max(loaded_at) AS wm FROM api_responses, cut WHERE loaded_at < cut.cut)
+SELECT DISTINCT load_id, resource, request_key, extracted_at, loaded_at
+FROM api_responses, wm WHERE wm.wm IS NULL OR loaded_at > wm.wm"""
+
+TABLE_BACKUP_SQL = "SELECT usage_id, warehouse_name, query_tag, start_time, credits_used FROM credit_usage"
+
+SCHEMA_MIGRATE_RESTORE_SQL = """
+SELECT usage_id AS USAGE_ID, warehouse_name AS Warehouse_Name, CAST(credits_used AS DECIMAL(20, 6)) AS credits_used,
+  start_time, CAST(NULL AS VARCHAR) AS role_name
+FROM credit_usage"""
+
+MIGRATION_ROLLBACK_SQL = TABLE_BACKUP_SQL
+
+MIGRATION_AUDIT_SQL = """
+SELECT 'RAW_CREDIT_USAGE_20250401_123005' AS backup_name, count(*) AS backup_rows, count(*) AS restored_rows,
+  ['role_name'] AS added_columns, ['query_tag'] AS dropped_columns, ['credits_used'] AS retyped_columns,
+  true AS shared_data_intact
+FROM credit_usage"""

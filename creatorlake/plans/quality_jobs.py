@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from creatorlake.operators import models, quality, staging
 from creatorlake.operators.deltas import extraction_gaps
 from creatorlake.plans import inputs
+from creatorlake.plans.mart_jobs import MARTS_CTE
 from creatorlake.sources.seed import duplicate_key_check as seed_duplicates
 from creatorlake.sources.tables import read_table
 from creatorlake.warehouse import Warehouse
@@ -91,3 +92,84 @@ def channel_video_count_reconciliation(spark: SparkSession, folder: str) -> Data
 def channel_views_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Channel daily views against the sum of its videos' daily views."""
     return quality.channel_views_reconciliation(inputs.channel_fact(spark, folder), inputs.video_fact(spark, folder))
+
+
+# Reference SQL (DuckDB dialect) for the quality jobs.
+_M = MARTS_CTE
+
+DUPLICATE_KEY_CHECK_SQL = "WITH " + _M + """
+SELECT channel_id, count(*) AS row_count,
+  count(DISTINCT (channel_id, channel_name, studio, organization, niche)) AS distinct_rows
+FROM hier_rows WHERE channel_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1"""
+
+REQUIRED_VALUE_CHECK_SQL = "WITH " + _M + """
+SELECT load_id, channel_id, missing_columns FROM (
+  SELECT load_id, channel_id, list_filter([CASE WHEN title IS NULL THEN 'title' END,
+    CASE WHEN published_at IS NULL THEN 'published_at' END, CASE WHEN view_count IS NULL THEN 'view_count' END,
+    CASE WHEN video_count IS NULL THEN 'video_count' END], lambda x: x IS NOT NULL) AS missing_columns
+  FROM channel_obs)
+WHERE len(missing_columns) > 0"""
+
+ORPHAN_VIDEO_CHECK_SQL = "WITH " + _M + """
+SELECT video_id, channel_id FROM dim_video
+WHERE channel_id IS NOT NULL AND channel_id NOT IN (SELECT channel_id FROM channel_obs)"""
+
+NEGATIVE_DAILY_VIEWS_CHECK_SQL = "WITH " + _M + """
+SELECT channel_id, metric_date, gap_days, view_count, daily_views FROM channel_fact WHERE daily_views < 0"""
+
+LATE_ARRIVALS_REPORT_SQL = """
+SELECT DISTINCT load_id, resource, request_key, extracted_at, loaded_at,
+  epoch_us(loaded_at - extracted_at) / 3.6e9 AS delay_hours, CAST(extracted_at AS DATE) AS metric_date
+FROM api_responses WHERE epoch_us(loaded_at - extracted_at) > CAST(86400000000 AS BIGINT)"""
+
+EXTRACTION_GAP_REPORT_SQL = "WITH " + _M + """
+SELECT channel_id, CAST(metric_date + INTERVAL 1 DAY AS DATE) AS gap_start, CAST(nxt - INTERVAL 1 DAY AS DATE) AS gap_end,
+  CAST(nxt - metric_date - 1 AS INTEGER) AS missing_days
+FROM (SELECT channel_id, metric_date, lead(metric_date) OVER (PARTITION BY channel_id ORDER BY metric_date) AS nxt
+      FROM latest)
+WHERE nxt - metric_date > 1"""
+
+COUNTER_ANOMALIES_SQL = "WITH " + _M + """,
+m AS (SELECT channel_id, avg(daily_views) AS mean_views FROM channel_fact GROUP BY 1)
+SELECT channel_id, metric_date, 'views' AS counter, 'decrease' AS anomaly, daily_views AS delta
+  FROM channel_fact WHERE daily_views < 0
+UNION ALL SELECT channel_id, metric_date, 'subscribers', 'decrease', daily_subscribers
+  FROM channel_fact WHERE daily_subscribers < 0
+UNION ALL SELECT channel_id, metric_date, 'videos', 'decrease', daily_videos FROM channel_fact WHERE daily_videos < 0
+UNION ALL SELECT f.channel_id, f.metric_date, 'views', 'spike', f.daily_views FROM channel_fact f JOIN m USING (channel_id)
+  WHERE f.daily_views > 1000 AND f.daily_views > 10 * m.mean_views"""
+
+REPLAYED_RAW_ROWS_SQL = """
+SELECT load_id, count(*) AS copies,
+  count(DISTINCT (resource, request_key, page_no, extracted_at, extract_date, loaded_at, source_file, payload)) > 1
+    AS has_conflict
+FROM api_responses GROUP BY 1 HAVING count(*) > 1"""
+
+CHANNEL_VIDEO_COUNT_RECONCILIATION_SQL = "WITH " + _M + """,
+seen AS (SELECT channel_id, CAST(extracted_at AS DATE) AS metric_date, count(DISTINCT video_id) AS observed_videos
+         FROM video_obs GROUP BY 1, 2)
+SELECT f.channel_id, f.metric_date, f.video_count, coalesce(s.observed_videos, 0) AS observed_videos,
+  f.video_count - coalesce(s.observed_videos, 0) AS difference
+FROM channel_fact f LEFT JOIN seen s USING (channel_id, metric_date)"""
+
+CHANNEL_VIEWS_RECONCILIATION_SQL = "WITH " + _M + """,
+v AS (SELECT channel_id, metric_date, CAST(sum(daily_views) AS BIGINT) AS video_daily_views FROM video_fact GROUP BY 1, 2)
+SELECT f.channel_id, f.metric_date, f.daily_views, v.video_daily_views, f.daily_views - v.video_daily_views AS difference
+FROM channel_fact f LEFT JOIN v USING (channel_id, metric_date)"""
+
+DATA_QUALITY_GATE_SQL = "WITH " + _M + """,
+checks AS (
+  SELECT 'hierarchy_channel_id_unique' AS check_name, count(*) AS failures FROM (
+    SELECT channel_id FROM hier_rows WHERE channel_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1)
+  UNION ALL SELECT 'channel_required_values', count(*) FROM channel_obs
+    WHERE title IS NULL OR published_at IS NULL OR view_count IS NULL OR video_count IS NULL
+  UNION ALL SELECT 'video_channel_known', count(*) FROM dim_video
+    WHERE channel_id IS NOT NULL AND channel_id NOT IN (SELECT channel_id FROM channel_obs)
+  UNION ALL SELECT 'channel_daily_views_non_negative', count(*) FROM channel_fact WHERE daily_views < 0
+  UNION ALL SELECT 'video_daily_views_non_negative', count(*) FROM video_fact WHERE daily_views < 0
+  UNION ALL SELECT 'video_id_unique', count(*) FROM (SELECT video_id FROM dim_video GROUP BY 1 HAVING count(*) > 1)
+  UNION ALL SELECT 'staging_rejects_empty',
+    (SELECT count(*) FROM responses WHERE NOT is_valid)
+    + (SELECT count(*) FROM checked WHERE reject_reason IS NOT NULL AND resource IN ('channels', 'videos'))
+)
+SELECT check_name, failures, failures = 0 AS passed FROM checks"""

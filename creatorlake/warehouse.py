@@ -74,7 +74,10 @@ class Warehouse:
         if partition_by:
             w = w.partitionBy(*partition_by)
         w.parquet(self.path(db, table))
-        self._schemas.setdefault((db, table), df.schema)
+        if mode == "overwrite":
+            self._schemas[(db, table)] = df.schema
+        else:
+            self._schemas.setdefault((db, table), df.schema)
         return self.read(db, table)
 
     def overwrite_partitions(self, df: DataFrame, db: str, table: str, partition_by: list[str]) -> DataFrame:
