@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 
 # A counter is accepted when it is 1 to 18 ASCII digits (always fits a BIGINT).
 COUNTER_PATTERN = r"^[0-9]{1,18}$"
-# JSON white space may precede the opening brace of an object.
-_OBJECT_START = r"^[ \t\n\r]*\{"
 
 
 def parse_json(text: Column) -> Column:
@@ -24,8 +22,14 @@ def parse_json(text: Column) -> Column:
 
 
 def is_json_object(text: Column, parsed: Column) -> Column:
-    """True when ``text`` is one valid JSON object (not an array or scalar)."""
-    return F.coalesce(parsed.isNotNull() & text.rlike(_OBJECT_START), F.lit(False))
+    """True when ``text`` is one valid JSON object (not an array or scalar).
+
+    A valid JSON text is an object when its first non-blank character is ``{``;
+    only the characters before the first brace are inspected.
+    """
+    brace = F.instr(text, "{")
+    blank_prefix = F.regexp_replace(F.substring(text, F.lit(1), brace - 1), "[ \t\n\r]", "") == ""
+    return F.coalesce(parsed.isNotNull() & (brace > 0) & blank_prefix, F.lit(False))
 
 
 def vget(v: Column, path: str, type_: str) -> Column:

@@ -63,80 +63,118 @@ def response_envelopes(raw: DataFrame) -> DataFrame:
     ).dropDuplicates(["load_id"])
 
 
-def exploded_items(raw: DataFrame, resource: str | None = None) -> DataFrame:
+def _fields(item: Column, paths: dict[str, tuple[str, str]]) -> Column:
+    return F.struct(*[vget(item, path, type_).alias(name) for name, (path, type_) in paths.items()])
+
+
+def exploded_items(
+    raw: DataFrame, resource: str | None = None, fields: dict[str, tuple[str, str]] | None = None
+) -> DataFrame:
     """One row per item of every valid payload (no de-duplication).
 
-    ``item`` is the element as a VARIANT and ``item_index`` its 0-based position.
-    Absent, NULL or empty ``items`` give no rows.
+    ``item_index`` is the 0-based position. With ``fields`` (``name -> (path,
+    type)``) the named values are read from each item inside the generator and
+    returned as columns; otherwise ``item`` is the element as a VARIANT. Each
+    payload is parsed once and each field read once: the generator's output
+    cannot be re-derived by a filter pushed below it. Absent, NULL or empty
+    ``items`` give no rows.
     """
-    p = parse_responses(raw)
-    if resource is not None:
-        p = p.filter(F.col("resource") == resource)
-    p = p.filter("is_valid")
-    return p.select(
-        *_META,
-        F.posexplode(vget(F.col("doc"), "$.items", "array<variant>")).alias("item_index", "item"),
-    ).withColumn("item_index", F.col("item_index").cast("int"))
+    src = raw if resource is None else raw.filter(F.col("resource") == resource)
+    p = parse_responses(src)
+    items = F.when(F.col("is_valid"), vget(F.col("doc"), "$.items", "array<variant>"))
+    if fields is not None:
+        items = F.transform(items, lambda x: _fields(x, fields))
+    out = p.select(*_META, F.posexplode(items).alias("item_index", "item")).withColumn(
+        "item_index", F.col("item_index").cast("int")
+    )
+    if fields is not None:
+        out = out.select(*_META, "item_index", "item.*")
+    return out
 
 
 def response_items(raw: DataFrame) -> DataFrame:
     """One row per item with its kind, id and sorted distinct top-level keys."""
-    items = exploded_items(raw)
-    keys = F.map_keys(vget(F.col("item"), "$", "map<string,variant>"))
+    fields = {
+        "item_kind": ("$.kind", "string"),
+        "item_id": ("$.id", "string"),
+        "_keys": ("$", "map<string,variant>"),
+    }
+    items = exploded_items(raw, fields=fields)
     return items.select(
         "load_id",
         "item_index",
         "resource",
         "request_key",
         "extracted_at",
-        vget(F.col("item"), "$.kind", "string").alias("item_kind"),
-        vget(F.col("item"), "$.id", "string").alias("item_id"),
-        F.array_sort(F.array_distinct(keys)).alias("field_names"),
+        "item_kind",
+        "item_id",
+        F.array_sort(F.array_distinct(F.map_keys("_keys"))).alias("field_names"),
     ).dropDuplicates(["load_id", "item_index"])
 
 
-def _item_checks(items: DataFrame, counters: tuple[str, ...]) -> DataFrame:
-    """Add the raw id, the raw counter texts and the accept/reject decision."""
-    item = F.col("item")
-    out = items.withColumn("_id", vget(item, "$.id", "string"))
+def _reject_reason(counters: tuple[str, ...]) -> Column:
+    """'missing_key', 'bad_counter' or NULL from the item's ``_id`` and ``_c_*`` columns."""
     ok = F.lit(True)
     for name in counters:
-        raw_c = vget(item, f"$.statistics.{name}", "string")
-        out = out.withColumn(f"_c_{name}", raw_c)
         ok = ok & counter_ok(F.col(f"_c_{name}"))
     has_key = F.col("_id").isNotNull() & (F.col("_id") != "")
-    return out.withColumn(
-        "_reject",
-        F.when(~has_key, F.lit("missing_key")).when(~ok, F.lit("bad_counter")),
-    )
+    return F.when(~has_key, F.lit("missing_key")).when(~ok, F.lit("bad_counter"))
+
+
+def _check_fields(counters: tuple[str, ...]) -> dict[str, tuple[str, str]]:
+    out = {"_id": ("$.id", "string")}
+    for name in counters:
+        out[f"_c_{name}"] = (f"$.statistics.{name}", "string")
+    return out
+
+
+CHANNEL_FIELDS = {
+    **_check_fields(CHANNEL_COUNTERS),
+    "_title": ("$.snippet.title", "string"),
+    "description": ("$.snippet.description", "string"),
+    "custom_url": ("$.snippet.customUrl", "string"),
+    "_published": ("$.snippet.publishedAt", "string"),
+    "localized_title": ("$.snippet.localized.title", "string"),
+    "localized_description": ("$.snippet.localized.description", "string"),
+    "country": ("$.snippet.country", "string"),
+    "is_subscriber_count_hidden": ("$.statistics.hiddenSubscriberCount", "boolean"),
+    "thumbnails": ("$.snippet.thumbnails", "map<string,variant>"),
+}
+
+VIDEO_FIELDS = {
+    **_check_fields(VIDEO_COUNTERS),
+    "channel_id": ("$.snippet.channelId", "string"),
+    "_title": ("$.snippet.title", "string"),
+    "_published": ("$.snippet.publishedAt", "string"),
+    "duration_text": ("$.contentDetails.duration", "string"),
+}
 
 
 def channel_items(raw: DataFrame) -> DataFrame:
     """Accepted channel observations without removing replayed copies."""
-    items = _item_checks(exploded_items(raw, "channels"), CHANNEL_COUNTERS)
-    item = F.col("item")
-    hidden = vget(item, "$.statistics.hiddenSubscriberCount", "boolean")
-    return items.filter(F.col("_reject").isNull()).select(
+    items = exploded_items(raw, "channels", CHANNEL_FIELDS)
+    hidden = F.col("is_subscriber_count_hidden")
+    return items.filter(_reject_reason(CHANNEL_COUNTERS).isNull()).select(
         "load_id",
         F.col("_id").alias("channel_id"),
         "extracted_at",
         "loaded_at",
         "extract_date",
         "item_index",
-        trim_outer(vget(item, "$.snippet.title", "string")).alias("title"),
-        vget(item, "$.snippet.description", "string").alias("description"),
-        vget(item, "$.snippet.customUrl", "string").alias("custom_url"),
-        iso_to_utc(vget(item, "$.snippet.publishedAt", "string")).alias("published_at"),
-        vget(item, "$.snippet.localized.title", "string").alias("localized_title"),
-        vget(item, "$.snippet.localized.description", "string").alias("localized_description"),
-        vget(item, "$.snippet.country", "string").alias("country"),
+        trim_outer(F.col("_title")).alias("title"),
+        "description",
+        "custom_url",
+        iso_to_utc(F.col("_published")).alias("published_at"),
+        "localized_title",
+        "localized_description",
+        "country",
         counter_value(F.col("_c_viewCount")).alias("view_count"),
         F.when(~F.coalesce(hidden, F.lit(False)), counter_value(F.col("_c_subscriberCount"))).alias(
             "subscriber_count"
         ),
         hidden.alias("is_subscriber_count_hidden"),
         counter_value(F.col("_c_videoCount")).alias("video_count"),
-        vget(item, "$.snippet.thumbnails", "map<string,variant>").alias("thumbnails"),
+        "thumbnails",
     )
 
 
@@ -159,20 +197,19 @@ def channel_observations(raw: DataFrame) -> DataFrame:
 
 def video_items(raw: DataFrame) -> DataFrame:
     """Accepted video observations without removing replayed copies."""
-    items = _item_checks(exploded_items(raw, "videos"), VIDEO_COUNTERS)
-    item = F.col("item")
-    duration = vget(item, "$.contentDetails.duration", "string")
-    return items.filter(F.col("_reject").isNull()).select(
+    items = exploded_items(raw, "videos", VIDEO_FIELDS)
+    duration = F.col("duration_text")
+    return items.filter(_reject_reason(VIDEO_COUNTERS).isNull()).select(
         "load_id",
         F.col("_id").alias("video_id"),
-        vget(item, "$.snippet.channelId", "string").alias("channel_id"),
+        "channel_id",
         "extracted_at",
         "loaded_at",
         "extract_date",
         "item_index",
-        trim_outer(vget(item, "$.snippet.title", "string")).alias("title"),
-        iso_to_utc(vget(item, "$.snippet.publishedAt", "string")).alias("published_at"),
-        duration.alias("duration_text"),
+        trim_outer(F.col("_title")).alias("title"),
+        iso_to_utc(F.col("_published")).alias("published_at"),
+        "duration_text",
         duration_seconds(duration).alias("duration_seconds"),
         counter_value(F.col("_c_viewCount")).alias("view_count"),
         counter_value(F.col("_c_likeCount")).alias("like_count"),
@@ -209,21 +246,16 @@ def staging_rejects(raw: DataFrame) -> DataFrame:
             F.lit("corrupt_json").alias("reject_reason"),
         )
     )
-    parts = [corrupt]
+    out = corrupt
     for resource, counters in COUNTERS_BY_RESOURCE.items():
-        checked = _item_checks(exploded_items(raw, resource), counters)
-        parts.append(
-            checked.filter(F.col("_reject").isNotNull()).select(
-                "load_id",
-                "item_index",
-                "resource",
-                F.col("_id").alias("item_id"),
-                F.col("_reject").alias("reject_reason"),
+        checked = exploded_items(raw, resource, _check_fields(counters)).withColumn(
+            "reject_reason", _reject_reason(counters)
+        )
+        out = out.unionByName(
+            checked.filter(F.col("reject_reason").isNotNull()).select(
+                "load_id", "item_index", "resource", F.col("_id").alias("item_id"), "reject_reason"
             )
         )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
     return out.dropDuplicates(["load_id", "item_index"])
 
 
@@ -248,9 +280,10 @@ def channel_thumbnails(raw: DataFrame) -> DataFrame:
 
 def schema_drift_fields(raw: DataFrame) -> DataFrame:
     """Unknown top-level item keys per resource, with first appearance and response count."""
-    items = exploded_items(raw)
-    keys = F.map_keys(vget(F.col("item"), "$", "map<string,variant>"))
-    k = items.select("resource", "load_id", "extracted_at", F.explode(F.array_distinct(keys)).alias("field_name"))
+    items = exploded_items(raw, fields={"_keys": ("$", "map<string,variant>")})
+    k = items.select(
+        "resource", "load_id", "extracted_at", F.explode(F.array_distinct(F.map_keys("_keys"))).alias("field_name")
+    )
     known = F.lit(False)
     for resource, names in KNOWN_ITEM_KEYS.items():
         known = known | ((F.col("resource") == resource) & F.col("field_name").isin(*names))

@@ -10,6 +10,7 @@ from pyspark.sql.types import DecimalType, LongType, StringType, StructField, St
 
 from creatorlake.operators import credits, incremental, ledger, migration
 from creatorlake.plans import inputs
+from creatorlake.plans.mart_jobs import HIERARCHY_CTE
 from creatorlake.sources.landing import LANDING_COLUMNS, landing_rows
 from creatorlake.sources.tables import read_table
 from creatorlake.warehouse import Warehouse
@@ -34,6 +35,12 @@ def _run_time():
     return F.lit(RUN_TIME).cast("timestamp_ntz")
 
 
+def seed_hierarchy_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean one-row-per-channel hierarchy from the hand-kept seed, written as a table."""
+    wh = Warehouse.for_run(spark, "seed_hierarchy_load")
+    return wh.write(inputs.hierarchy(spark, folder), "seed", "channel_hierarchy")
+
+
 def credit_quota_monitor(spark: SparkSession, folder: str) -> DataFrame:
     """Month-to-date credits and quota status per usage row."""
     return credits.credit_quota_monitor(
@@ -171,6 +178,9 @@ def migration_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 # Reference SQL (DuckDB dialect) for the operational jobs.
 
+SEED_HIERARCHY_LOAD_SQL = "WITH " + HIERARCHY_CTE.lstrip(" ,\n") + """
+SELECT channel_id, channel_name, studio, organization, niche, is_duplicated FROM hierarchy"""
+
 CREDIT_QUOTA_MONITOR_SQL = """
 WITH u AS (SELECT DISTINCT * FROM credit_usage),
 r AS (

@@ -51,13 +51,24 @@ def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
+# Session setting: spread a table scan over at least this many tasks. Parquet
+# splits at row groups, so a table written as one large row group scans in a
+# single task; setting this re-partitions such scans before parsing. Leave it
+# unset when tables have many row groups (the scan is then already parallel).
+MIN_SCAN_PARTITIONS = "spark.creatorlake.minScanPartitions"
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one input table with its declared schema (column pruning and filter
     pushdown reach the Parquet scan)."""
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
-    return reader.parquet(table_path(folder, name))
+    df = reader.parquet(table_path(folder, name))
+    spread = spark.conf.get(MIN_SCAN_PARTITIONS, None)
+    if spread and int(spread) > 1:
+        df = df.repartition(int(spread))
+    return df
 
 
 def stream_path(folder: str, name: str) -> str:

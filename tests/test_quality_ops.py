@@ -18,6 +18,7 @@ CASES = [
     (Q.channel_video_count_reconciliation, Q.CHANNEL_VIDEO_COUNT_RECONCILIATION_SQL, True),
     (Q.channel_views_reconciliation, Q.CHANNEL_VIEWS_RECONCILIATION_SQL, True),
     (Q.data_quality_gate, Q.DATA_QUALITY_GATE_SQL, True),
+    (O.seed_hierarchy_load, O.SEED_HIERARCHY_LOAD_SQL, True),
     (O.credit_quota_monitor, O.CREDIT_QUOTA_MONITOR_SQL, True),
     (O.warehouse_monthly_costs, O.WAREHOUSE_MONTHLY_COSTS_SQL, True),
     (O.landing_file_scan, O.LANDING_FILE_SCAN_SQL, True),
