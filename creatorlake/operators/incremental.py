@@ -127,9 +127,13 @@ def fact_for_channels(daily: DataFrame, dim: DataFrame) -> DataFrame:
     return models.channel_daily_from_latest(daily.drop("load_ids"), dim)
 
 
-def changed_fact_rows(new_fact: DataFrame, old_fact: DataFrame) -> DataFrame:
-    """Rows of ``new_fact`` missing from ``old_fact`` or differing in a column other than channel_key."""
-    cols = [c for c in models.CHANNEL_FACT_COLUMNS if c not in ("channel_id", "metric_date", "channel_key")]
+def changed_fact_rows(new_fact: DataFrame, old_fact: DataFrame, compare_key: bool = False) -> DataFrame:
+    """Rows of ``new_fact`` missing from ``old_fact`` or differing from it (NULL-safe).
+
+    ``channel_key`` is compared only when ``compare_key`` is true.
+    """
+    skip = ("channel_id", "metric_date") if compare_key else ("channel_id", "metric_date", "channel_key")
+    cols = [c for c in models.CHANNEL_FACT_COLUMNS if c not in skip]
     o = old_fact.select("channel_id", "metric_date", *[F.col(c).alias(f"_o_{c}") for c in cols],
                         F.lit(True).alias("_o_present"))
     j = new_fact.join(o, ["channel_id", "metric_date"], "left")

@@ -83,8 +83,8 @@ class ChannelFactStream:
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(self.rows_path))
         stored = self.stored_history()
         mine = self.spark.read.parquet(os.path.join(self.rows_path, f"batch_id={batch_id}"))
-        changed = refresh_channel_fact(self.wh, stored, mine, self.hierarchy)
-        touched = changed.select("channel_id").distinct()
+        refresh_channel_fact(self.wh, stored, mine, self.hierarchy)
+        touched = self.wh.read("scratch", "changed").select("channel_id").distinct()
         fact = self.wh.read("mart", "fct_channel_daily")
         old = self.wh.read("alerts", "negative_daily_views")
         kept = old.join(touched, "channel_id", "left_anti")

@@ -50,3 +50,18 @@ def duck_sf001(sf001):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(sf001, t)}.parquet')")
     yield con
     con.close()
+
+
+@pytest.fixture(scope="session")
+def sf0001() -> str:
+    return data_dir("sf0.001")
+
+
+@pytest.fixture(scope="session")
+def duck_sf0001(sf0001):
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(sf0001, t)}.parquet')")
+    yield con
+    con.close()
