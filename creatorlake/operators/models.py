@@ -46,16 +46,30 @@ LATEST_COLUMNS = (
 )
 
 
+def by_entity(obs: DataFrame, key: str) -> DataFrame:
+    """Hash-partition observations by entity once.
+
+    The day aggregate (entity, day), the delta window (entity) and the history
+    window (entity) are all satisfied by this partitioning, so the fact costs
+    one shuffle instead of three, and branches reading the same observations
+    reuse the exchange instead of parsing the payloads again. An entity's
+    observations are bounded by its pulls per day, so the partitioning cannot
+    concentrate a large share of the data in one task.
+    """
+    return obs.repartition(key)
+
+
 def channel_latest_per_day(channel_obs: DataFrame, tz: str | None = None) -> DataFrame:
     """Each channel's last pull per day (UTC, or the reporting zone ``tz``)."""
     return latest_per_day(
-        channel_obs, "channel_id", ["title", "view_count", "subscriber_count", "video_count"], tz=tz
+        by_entity(channel_obs, "channel_id"), "channel_id", ["title", "view_count", "subscriber_count", "video_count"],
+        tz=tz,
     ).select(*LATEST_COLUMNS)
 
 
 def channel_history(channel_obs: DataFrame) -> DataFrame:
     """Title versions of every channel, rebuilt from all observations."""
-    return scd2_backfill(channel_obs, "channel_id", ["title"])
+    return scd2_backfill(by_entity(channel_obs, "channel_id"), "channel_id", ["title"])
 
 
 def finish_dim_channel(history: DataFrame, hierarchy: DataFrame) -> DataFrame:
@@ -91,7 +105,7 @@ def fct_channel_daily(channel_obs: DataFrame, dim: DataFrame) -> DataFrame:
 def fct_video_daily(video_obs: DataFrame) -> DataFrame:
     """Video x day: closing views, likes and comments with their deltas."""
     latest = latest_per_day(
-        video_obs,
+        by_entity(video_obs, "video_id"),
         "video_id",
         ["channel_id", "view_count", "like_count", "comment_count"],
         count_pulls=False,
@@ -105,7 +119,7 @@ def dim_video(video_obs: DataFrame) -> DataFrame:
         F.struct("channel_id", "title", "published_at", "duration_seconds"),
         F.struct("extracted_at", "load_id"),
     )
-    return video_obs.groupBy("video_id").agg(
+    return by_entity(video_obs, "video_id").groupBy("video_id").agg(
         latest.alias("_l"),
         F.min("extracted_at").alias("first_seen_at"),
         F.max("extracted_at").alias("last_seen_at"),

@@ -26,12 +26,17 @@ def video_items(spark: SparkSession, folder: str) -> DataFrame:
     return staging.video_items(raw(spark, folder))
 
 
+def channel_obs_by_channel(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted channel observations hash-partitioned by channel (one shared shuffle)."""
+    return models.by_entity(channel_items(spark, folder), "channel_id")
+
+
 def dim_channel(spark: SparkSession, folder: str) -> DataFrame:
-    return models.dim_channel(channel_items(spark, folder), hierarchy(spark, folder))
+    return models.dim_channel(channel_obs_by_channel(spark, folder), hierarchy(spark, folder))
 
 
 def channel_fact(spark: SparkSession, folder: str) -> DataFrame:
-    obs = channel_items(spark, folder)
+    obs = channel_obs_by_channel(spark, folder)
     return models.fct_channel_daily(obs, models.dim_channel(obs, hierarchy(spark, folder)))
 
 
