@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creatorlake.functions.durations import duration_seconds
-from creatorlake.functions.json import counter_ok, counter_value, is_json_object, parse_json, vget
+from creatorlake.functions.json import COUNTER_PATTERN, counter_ok, counter_value, is_json_object, parse_json, vget
 from creatorlake.functions.text import trim_outer
 from creatorlake.functions.timestamps import iso_to_utc
 
@@ -292,3 +292,73 @@ def schema_drift_fields(raw: DataFrame) -> DataFrame:
         .groupBy("resource", "field_name")
         .agg(F.min("extracted_at").alias("first_seen"), F.count_distinct("load_id").alias("responses"))
     )
+
+
+def _sql_fields(fields: dict[str, tuple[str, str]]) -> str:
+    parts = [f"'{name}', try_variant_get(x, '{path}', '{type_}')" for name, (path, type_) in fields.items()]
+    return "named_struct(" + ", ".join(parts) + ")"
+
+
+def _counter_sql(name: str) -> str:
+    return f"(it.`_c_{name}` IS NULL OR it.`_c_{name}` RLIKE '{COUNTER_PATTERN}')"
+
+
+def _value_sql(name: str) -> str:
+    return f"CASE WHEN it.`_c_{name}` RLIKE '{COUNTER_PATTERN}' THEN CAST(it.`_c_{name}` AS BIGINT) END"
+
+
+def _items_sql(source: str, resource: str, fields: dict[str, tuple[str, str]]) -> str:
+    return f"""
+  SELECT load_id, extracted_at, loaded_at, CAST(pos AS INT) AS item_index, it
+  FROM (
+    SELECT load_id, extracted_at, loaded_at, payload, try_parse_json(payload) AS doc
+    FROM {source} WHERE resource = '{resource}'
+  ) p
+  LATERAL VIEW posexplode(
+    CASE WHEN doc IS NOT NULL AND instr(payload, '{{') > 0
+              AND regexp_replace(substring(payload, 1, instr(payload, '{{') - 1), '[ \\\\t\\\\n\\\\r]', '') = ''
+         THEN transform(try_variant_get(doc, '$.items', 'array<variant>'), x -> {_sql_fields(fields)}) END
+  ) e AS pos, it"""
+
+
+def _accept_sql(counters: tuple[str, ...]) -> str:
+    return "it._id IS NOT NULL AND it._id <> '' AND " + " AND ".join(_counter_sql(c) for c in counters)
+
+
+def stg_channels_view_sql(source: str) -> str:
+    """Spark SQL text of the ``stg_channels`` view over a raw history table.
+
+    Same rules as ``channel_observations``; a persistent view cannot hold a
+    DataFrame plan, so published environments define staging by this text.
+    """
+    fields = {k: v for k, v in CHANNEL_FIELDS.items() if k != "thumbnails"}
+    return f"""SELECT DISTINCT load_id, it._id AS channel_id, extracted_at, loaded_at,
+  regexp_replace(it._title, '^\\\\s+|\\\\s+$', '') AS title, it.description, it.custom_url,
+  timestampadd(MICROSECOND, unix_micros(try_to_timestamp(it._published)), TIMESTAMP_NTZ'1970-01-01 00:00:00')
+    AS published_at,
+  it.localized_title, it.localized_description, it.country, {_value_sql('viewCount')} AS view_count,
+  CASE WHEN NOT coalesce(it.is_subscriber_count_hidden, false) THEN {_value_sql('subscriberCount')} END
+    AS subscriber_count,
+  it.is_subscriber_count_hidden, {_value_sql('videoCount')} AS video_count, item_index
+FROM ({_items_sql(source, 'channels', fields)}
+) i WHERE {_accept_sql(CHANNEL_COUNTERS)}"""
+
+
+def stg_videos_view_sql(source: str) -> str:
+    """Spark SQL text of the ``stg_videos`` view over a raw history table."""
+    d = "it.duration_text"
+    valid = (f"({d} RLIKE '^P(?:[0-9]+W|(?:[0-9]+D)?(?:T(?:[0-9]+H)?(?:[0-9]+M)?(?:[0-9]+S)?)?)$' "
+             f"AND {d} <> 'P' AND NOT endswith({d}, 'T'))")
+    comps = " + ".join(
+        f"{sec} * coalesce(try_cast(nullif(regexp_extract({d}, '([0-9]+){u}', 1), '') AS BIGINT), 0)"
+        for u, sec in (("W", 604800), ("D", 86400), ("H", 3600), ("M", 60), ("S", 1))
+    )
+    return f"""SELECT DISTINCT load_id, it._id AS video_id, it.channel_id, extracted_at, loaded_at,
+  regexp_replace(it._title, '^\\\\s+|\\\\s+$', '') AS title,
+  timestampadd(MICROSECOND, unix_micros(try_to_timestamp(it._published)), TIMESTAMP_NTZ'1970-01-01 00:00:00')
+    AS published_at,
+  {d} AS duration_text, CASE WHEN {valid} THEN {comps} END AS duration_seconds,
+  {_value_sql('viewCount')} AS view_count, {_value_sql('likeCount')} AS like_count,
+  {_value_sql('commentCount')} AS comment_count, item_index
+FROM ({_items_sql(source, 'videos', VIDEO_FIELDS)}
+) i WHERE {_accept_sql(VIDEO_COUNTERS)}"""

@@ -16,8 +16,9 @@ def publish_marts(spark: SparkSession, wh: Warehouse, raw: DataFrame, hierarchy:
     """Write every mart as a table of ``<env>_mart`` and staging as views of ``<env>_staging``.
 
     Tables replace earlier copies; facts are partitioned by metric_date. Views are
-    evaluated on each access over the environment's raw history table. Returns one
-    row per published object with its row count.
+    evaluated on each access over the environment's raw history table, so they
+    always show the current history. Returns one row per published object with
+    its row count.
     """
     if env not in ("dev", "prod"):
         raise ValueError("env must be 'dev' or 'prod'")
@@ -42,16 +43,16 @@ def publish_marts(spark: SparkSession, wh: Warehouse, raw: DataFrame, hierarchy:
         w.saveAsTable(f"{mart}.{name}")
     dates = models.dim_date(spark.table(f"{mart}.fct_channel_daily"))
     dates.write.mode("overwrite").saveAsTable(f"{mart}.dim_date")
-    # Staging views are published as global views of the session; their plans
-    # re-run staging over the raw table on every access.
-    staging.channel_observations(raw_t).createOrReplaceGlobalTempView(f"{stg}_stg_channels")
-    staging.video_observations(raw_t).createOrReplaceGlobalTempView(f"{stg}_stg_videos")
+    # Staging is published as persistent views over the environment's raw table,
+    # evaluated on every access.
+    spark.sql(f"CREATE OR REPLACE VIEW {stg}.stg_channels AS {staging.stg_channels_view_sql(f'{raw_db}.api_responses')}")
+    spark.sql(f"CREATE OR REPLACE VIEW {stg}.stg_videos AS {staging.stg_videos_view_sql(f'{raw_db}.api_responses')}")
     objects = [(f"{mart}.{n}", "table") for n in (*marts, "dim_date")]
     objects += [(f"{stg}.stg_channels", "view"), (f"{stg}.stg_videos", "view")]
     sources = {
         **{f"{mart}.{n}": spark.table(f"{mart}.{n}") for n in (*marts, "dim_date")},
-        f"{stg}.stg_channels": spark.table(f"global_temp.{stg}_stg_channels"),
-        f"{stg}.stg_videos": spark.table(f"global_temp.{stg}_stg_videos"),
+        f"{stg}.stg_channels": spark.table(f"{stg}.stg_channels"),
+        f"{stg}.stg_videos": spark.table(f"{stg}.stg_videos"),
     }
     parts = [
         sources[name].agg(F.count(F.lit(1)).alias("row_count")).select(

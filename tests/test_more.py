@@ -83,3 +83,16 @@ def test_ledger_file_load_second_run_is_empty(spark, sf001):
     again = ledger.pending_file_loads(fp, ledger_after)
     # Only files that failed stay pending; they fail again and load nothing.
     assert again.filter(F.col("reason") != "failed").count() == 0
+
+
+def test_staging_view_sql_matches_dataframe_staging(spark, sf001):
+    from creatorlake.operators import staging
+    from creatorlake.sources.tables import read_table
+
+    raw = read_table(spark, sf001, "api_responses")
+    raw.createOrReplaceTempView("raw_for_view_test")
+    for view_sql, staged in ((staging.stg_channels_view_sql, staging.channel_observations),
+                             (staging.stg_videos_view_sql, staging.video_observations)):
+        v = sorted(tuple(map(str, r)) for r in spark.sql(view_sql("raw_for_view_test")).drop("item_index").collect())
+        d = sorted(tuple(map(str, r)) for r in staged(raw).collect())
+        assert v == d and len(v) > 0
