@@ -67,7 +67,12 @@ def new_history_rows(history: DataFrame, batch: DataFrame) -> DataFrame:
         (b["resource"] == h["_r"]) & (b["extracted_at"] == h["_t"]) & (b["_bh"] == h["_h"]) & (b["payload"] == h["_p"])
     )
     fresh = b.join(h, cond, "left_anti").drop("_bh").dropDuplicates(["resource", "extracted_at", "payload"])
-    taken = history.select(F.col("load_id").alias("_taken")).distinct()
+    # Probe stored ids with the batch's ids only (the batch side is the small one).
+    taken = (
+        history.select(F.col("load_id").alias("_taken"))
+        .join(fresh.select(F.col("load_id").alias("_taken")), "_taken", "left_semi")
+        .distinct()
+    )
     checked = fresh.join(taken, fresh["load_id"] == taken["_taken"], "left")
     return checked.select(
         F.when(F.col("_taken").isNull(), F.col("load_id"))
@@ -122,6 +127,18 @@ def apply_upsert(target: DataFrame, merged: DataFrame) -> DataFrame:
     return kept.unionByName(merged)
 
 
+TITLE_STATE_COLUMNS = ("channel_id", "extracted_at", "load_id", "title")
+
+
+def title_state(channel_obs: DataFrame) -> DataFrame:
+    """The compact history-building state: one row per channel observation's title.
+
+    Rows appended twice (a replayed batch) change no version: an identical
+    observation is never a change point.
+    """
+    return channel_obs.select(*TITLE_STATE_COLUMNS).dropDuplicates(["channel_id", "load_id"])
+
+
 def fact_for_channels(daily: DataFrame, dim: DataFrame) -> DataFrame:
     """Channel facts (deltas and version keys) from channel-day rows."""
     return models.channel_daily_from_latest(daily.drop("load_ids"), dim)

@@ -59,16 +59,12 @@ class ChannelFactStream:
         self.hierarchy = hierarchy
         self.rows_path = wh.path("stream", "history")
 
-    def stored_history(self) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS["api_responses"] + ", batch_id BIGINT").parquet(self.rows_path).drop(
-            "batch_id"
-        )
-
     def _init_state(self) -> None:
         if not self.wh.exists("mart", "fct_channel_daily"):
             empty = self.spark.createDataFrame([], SCHEMAS["api_responses"])
             obs = staging.channel_items(empty)
             self.wh.write(incremental.daily_state(obs), "state", "channel_daily", partition_by=["metric_date"])
+            self.wh.write(incremental.title_state(obs), "state", "channel_titles")
             self.wh.write(models.fct_channel_daily(obs, models.dim_channel(obs, self.hierarchy)), "mart",
                           "fct_channel_daily", partition_by=["metric_date"])
             alerts = quality.negative_daily_views_check(self.wh.read("mart", "fct_channel_daily"))
@@ -81,9 +77,8 @@ class ChannelFactStream:
         # Replay-safe: the batch is stored in its own partition, overwritten on replay.
         (batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(self.rows_path))
-        stored = self.stored_history()
         mine = self.spark.read.parquet(os.path.join(self.rows_path, f"batch_id={batch_id}"))
-        refresh_channel_fact(self.wh, stored, mine, self.hierarchy)
+        refresh_channel_fact(self.wh, mine, self.hierarchy)
         touched = self.wh.read("scratch", "changed").select("channel_id").distinct()
         fact = self.wh.read("mart", "fct_channel_daily")
         old = self.wh.read("alerts", "negative_daily_views")
