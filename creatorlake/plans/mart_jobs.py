@@ -109,7 +109,7 @@ def point_in_time_facts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) for the mart jobs; the CTEs chain on the staging ones.
+# Expected-result SQL (DuckDB dialect) for the mart jobs; the CTEs chain on the staging ones.
 
 HIERARCHY_CTE = r""",
 hier_rows AS (

@@ -176,7 +176,7 @@ def migration_audit(spark: SparkSession, folder: str) -> DataFrame:
     return wh.write(migration.migration_audit(name, backup, restored), "tech", "migration_log", mode="append")
 
 
-# Reference SQL (DuckDB dialect) for the operational jobs.
+# Expected-result SQL (DuckDB dialect) for the operational jobs.
 
 SEED_HIERARCHY_LOAD_SQL = "WITH " + HIERARCHY_CTE.lstrip(" ,\n") + """
 SELECT channel_id, channel_name, studio, organization, niche, is_duplicated FROM hierarchy"""

@@ -94,7 +94,7 @@ def channel_views_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return quality.channel_views_reconciliation(inputs.channel_fact(spark, folder), inputs.video_fact(spark, folder))
 
 
-# Reference SQL (DuckDB dialect) for the quality jobs.
+# Expected-result SQL (DuckDB dialect) for the quality jobs.
 _M = MARTS_CTE
 
 DUPLICATE_KEY_CHECK_SQL = "WITH " + _M + """

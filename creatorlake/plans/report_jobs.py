@@ -135,7 +135,7 @@ def views_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return reports.views_forecast(inputs.channel_fact(spark, folder))
 
 
-# Reference SQL (DuckDB dialect) for the reporting jobs.
+# Expected-result SQL (DuckDB dialect) for the reporting jobs.
 _M = MARTS_CTE
 
 _ENRICHED_FACT = r""",

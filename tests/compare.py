@@ -1,4 +1,4 @@
-"""Comparing Spark results with reference rows as multisets."""
+"""Comparing Spark results with expected rows as multisets."""
 
 from __future__ import annotations
 

@@ -1,7 +1,7 @@
 """Laws of the incremental, snapshot, replay and streaming jobs.
 
 Each incremental path must end where a full rebuild ends; the full rebuild is
-stated by reference SQL.
+stated by expected-result SQL.
 """
 
 from pyspark.sql import functions as F

@@ -1,4 +1,4 @@
-"""Mart jobs against their reference SQL on the sf0.01 tables."""
+"""Mart jobs against their expected-result SQL on the sf0.01 tables."""
 
 import pytest
 
@@ -20,5 +20,5 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_mart_matches_reference(spark, sf001, duck_sf001, job, sql):
+def test_mart_matches_expected_sql(spark, sf001, duck_sf001, job, sql):
     assert assert_same_rows(job(spark, sf001), duck_sf001, sql) > 0

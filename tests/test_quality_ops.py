@@ -1,4 +1,4 @@
-"""Quality and operational jobs against their reference SQL on the sf0.01 tables."""
+"""Quality and operational jobs against their expected-result SQL on the sf0.01 tables."""
 
 import pytest
 
@@ -35,6 +35,6 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql,nonempty", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference(spark, sf001, duck_sf001, job, sql, nonempty):
+def test_job_matches_expected_sql(spark, sf001, duck_sf001, job, sql, nonempty):
     n = assert_same_rows(job(spark, sf001), duck_sf001, sql)
     assert n > 0 or not nonempty

@@ -1,4 +1,4 @@
-"""Reporting jobs against their reference SQL on the sf0.01 tables."""
+"""Reporting jobs against their expected-result SQL on the sf0.01 tables."""
 
 import pytest
 
@@ -28,5 +28,5 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_report_matches_reference(spark, sf001, duck_sf001, job, sql):
+def test_report_matches_expected_sql(spark, sf001, duck_sf001, job, sql):
     assert assert_same_rows(job(spark, sf001), duck_sf001, sql) > 0
