@@ -24,6 +24,8 @@ MEDIUM_MAX_SECONDS = 1200
 # SPIKE_FACTOR times the channel's mean daily gain.
 SPIKE_MIN_VIEWS = 1000
 SPIKE_FACTOR = 10
+# Subscriber counts celebrated as milestones.
+SUBSCRIBER_MILESTONES = (1_000, 10_000, 100_000, 1_000_000, 10_000_000)
 # Minimum views gained in a month for the engagement leaderboard, and its size.
 LEADERBOARD_MIN_VIEWS = 1000
 LEADERBOARD_SIZE = 10
@@ -431,3 +433,22 @@ def approx_daily_views_quantiles(fact: DataFrame, hierarchy: DataFrame, accuracy
     return g.select("studio", "month_start", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"))
 
 
+
+
+def subscriber_milestones(fact: DataFrame, milestones: tuple[int, ...] = SUBSCRIBER_MILESTONES) -> DataFrame:
+    """First day each channel's closing subscriber count stood at or above each milestone.
+
+    ``days_to_reach`` counts days from the channel's first fact day; milestones
+    already passed on that first day report 0.
+    """
+    first = fact.groupBy("channel_id").agg(F.min("metric_date").alias("_first"))
+    hits = fact.filter(F.col("subscriber_count").isNotNull()).select(
+        "channel_id", "metric_date", "subscriber_count",
+        F.explode(F.filter(F.array(*[F.lit(m).cast("bigint") for m in milestones]),
+                           lambda m: F.col("subscriber_count") >= m)).alias("milestone"),
+    )
+    reached = hits.groupBy("channel_id", "milestone").agg(F.min("metric_date").alias("reached_on"))
+    return reached.join(first, "channel_id").select(
+        "channel_id", "milestone", "reached_on",
+        F.datediff("reached_on", "_first").cast("int").alias("days_to_reach"),
+    )

@@ -98,7 +98,7 @@ def ledger_file_load(spark: SparkSession, folder: str) -> DataFrame:
     history = inputs.raw(spark, folder)
     new_rows = incremental.new_history_rows(history, incremental.history_rows_from_files(ok, _run_time()))
     wh.write(new_rows, "raw", "api_responses", mode="append", partition_by=["extract_date"])
-    rows = ledger.file_ledger_rows(checked, LOAD_RUN_ID, _run_time())
+    rows = ledger.file_ledger_rows(checked.orderBy("load_order"), LOAD_RUN_ID, _run_time())
     wh.write(rows, "tech", "load_file_history", mode="append")
     run = ledger.run_row(spark, rows, LOAD_RUN_ID, "landing", "0" * 40, _run_time(), "main")
     wh.write(run, "tech", "load_runs", mode="append")

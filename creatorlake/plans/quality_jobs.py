@@ -9,6 +9,7 @@ from creatorlake.operators import models, quality, staging
 from creatorlake.operators.deltas import extraction_gaps
 from creatorlake.plans import inputs
 from creatorlake.plans.mart_jobs import MARTS_CTE
+from creatorlake.plans.publish_jobs import publish_marts
 from creatorlake.sources.seed import duplicate_key_check as seed_duplicates
 from creatorlake.sources.tables import read_table
 from creatorlake.warehouse import Warehouse
@@ -55,11 +56,13 @@ def expectation_set(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     }
 
 
-def data_quality_gate(spark: SparkSession, folder: str) -> DataFrame:
+def data_quality_gate(spark: SparkSession, folder: str, env: str = "dev") -> DataFrame:
     """Failures per check, kept as a report table; marts publish only when all pass."""
     wh = Warehouse.for_run(spark, "data_quality_gate")
-    report = quality.quality_report(expectation_set(spark, folder))
-    return wh.write(report, "tech", "quality_report")
+    report = wh.write(quality.quality_report(expectation_set(spark, folder)), "tech", "quality_report")
+    if report.filter(~F.col("passed")).limit(1).count() == 0:
+        publish_marts(spark, wh, inputs.raw(spark, folder), inputs.hierarchy(spark, folder), env)
+    return report
 
 
 def late_arrivals_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -135,6 +135,11 @@ def views_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return reports.views_forecast(inputs.channel_fact(spark, folder))
 
 
+def subscriber_milestones(spark: SparkSession, folder: str) -> DataFrame:
+    """First day each channel reached 1k, 10k, 100k, 1M and 10M subscribers."""
+    return reports.subscriber_milestones(inputs.channel_fact(spark, folder))
+
+
 # Expected-result SQL (DuckDB dialect) for the reporting jobs.
 _M = MARTS_CTE
 
@@ -339,3 +344,11 @@ g AS (SELECT channel_id, count(*) AS points, var_pop(x) AS vx, var_pop(y) AS vy,
 SELECT channel_id, points, cxy / vx AS slope_per_day, my - cxy / vx * mx AS intercept,
   CASE WHEN vy > 0 THEN cxy * cxy / (vx * vy) END AS r2
 FROM g WHERE vx > 0"""
+
+SUBSCRIBER_MILESTONES_SQL = "WITH " + _M + """,
+m AS (SELECT unnest([1000, 10000, 100000, 1000000, 10000000]) AS milestone),
+first AS (SELECT channel_id, min(metric_date) AS first_day FROM channel_fact GROUP BY 1)
+SELECT f.channel_id, CAST(m.milestone AS BIGINT) AS milestone, min(f.metric_date) AS reached_on,
+  CAST(min(f.metric_date) - any_value(fi.first_day) AS INTEGER) AS days_to_reach
+FROM channel_fact f JOIN m ON f.subscriber_count >= m.milestone JOIN first fi USING (channel_id)
+GROUP BY 1, 2"""

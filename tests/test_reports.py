@@ -24,6 +24,7 @@ CASES = [
     (R.engagement_leaderboard, R.ENGAGEMENT_LEADERBOARD_SQL),
     (R.video_lifetime_curve, R.VIDEO_LIFETIME_CURVE_SQL),
     (R.channel_view_trend, R.CHANNEL_VIEW_TREND_SQL),
+    (R.subscriber_milestones, R.SUBSCRIBER_MILESTONES_SQL),
 ]
 
 
