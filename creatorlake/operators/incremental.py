@@ -160,3 +160,21 @@ def changed_fact_rows(new_fact: DataFrame, old_fact: DataFrame, compare_key: boo
     return j.filter(~same).select(*models.CHANNEL_FACT_COLUMNS)
 
 
+
+
+def upsert(target: DataFrame, batch: DataFrame, key: list[str], order_by: list[str]) -> DataFrame:
+    """Generic keyed upsert: new keys are inserted, for existing keys the row
+    with the larger ``order_by`` wins, other target rows are untouched.
+
+    Only target rows whose key appears in the batch take part in the shuffle
+    (a semi join first), so history that the batch does not touch is not
+    re-processed.
+    """
+    touched = target.join(batch.select(*key).distinct(), key, "left_semi")
+    both = touched.unionByName(batch)
+    cols = [c for c in target.columns if c not in key]
+    winner = both.groupBy(*key).agg(
+        F.max_by(F.struct(*[F.col(c) for c in cols]), F.struct(*[F.col(c) for c in order_by])).alias("_w")
+    ).select(*key, *[F.col(f"_w.{c}").alias(c) for c in cols])
+    kept = target.join(batch.select(*key).distinct(), key, "left_anti")
+    return kept.unionByName(winner.select(*target.columns))

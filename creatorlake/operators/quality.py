@@ -137,3 +137,30 @@ def channel_views_reconciliation(fact: DataFrame, video_fact: DataFrame) -> Data
     j = fact.select("channel_id", "metric_date", "daily_views").join(v, ["channel_id", "metric_date"], "left")
     return j.select("channel_id", "metric_date", "daily_views", "video_daily_views",
                     (F.col("daily_views") - F.col("video_daily_views")).alias("difference"))
+
+
+def table_changes(
+    before: DataFrame, after: DataFrame, key: str, columns: list[str], carry: tuple[str, ...] = ()
+) -> DataFrame:
+    """Inserts, updates and deletes between two versions of a table keyed by ``key``.
+
+    Returns ``key, change_type`` and ``before_<c>``/``after_<c>`` for every
+    compared column (and for the ``carry`` columns, which are not compared);
+    comparison is NULL-safe and unchanged keys are dropped.
+    """
+    shown = [*columns, *carry]
+    b = before.select(F.col(key).alias("_k"), F.lit(True).alias("_b"), *[F.col(c).alias(f"before_{c}") for c in shown])
+    a = after.select(F.col(key).alias("_k"), F.lit(True).alias("_a"), *[F.col(c).alias(f"after_{c}") for c in shown])
+    j = b.join(a, "_k", "full_outer")
+    same = F.lit(True)
+    for c in columns:
+        same = same & F.col(f"before_{c}").eqNullSafe(F.col(f"after_{c}"))
+    change = (
+        F.when(F.col("_b").isNull(), "insert")
+        .when(F.col("_a").isNull(), "delete")
+        .when(~same, "update")
+    )
+    return j.select(
+        F.col("_k").alias(key), change.alias("change_type"),
+        *[F.col(f"before_{c}") for c in shown], *[F.col(f"after_{c}") for c in shown],
+    ).filter(F.col("change_type").isNotNull())

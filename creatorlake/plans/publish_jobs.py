@@ -12,6 +12,11 @@ from creatorlake.warehouse import Warehouse
 ENVIRONMENT = "dev"
 
 
+def layer_table(spark: SparkSession, env: str, layer: str, name: str) -> DataFrame:
+    """A published source or model by logical name: ``<env>_<layer>.<name>``."""
+    return spark.table(f"{env}_{layer}.{name}")
+
+
 def publish_marts(spark: SparkSession, wh: Warehouse, raw: DataFrame, hierarchy: DataFrame, env: str) -> DataFrame:
     """Write every mart as a table of ``<env>_mart`` and staging as views of ``<env>_staging``.
 

@@ -10,7 +10,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from creatorlake.functions.durations import duration_is_valid, duration_seconds
-from creatorlake.operators import credits, deltas, history, ledger, migration, models, reports, staging
+from creatorlake.operators import credits, deltas, history, ledger, migration, models, quality, reports, staging
 from creatorlake.plans.ops_jobs import CREDIT_USAGE_V2
 from creatorlake.sources.seed import load_hierarchy
 from creatorlake.sources.tables import SCHEMAS
@@ -184,3 +184,31 @@ def test_point_in_time_join_keeps_rows(spark):
     got = sorted((r.extracted_at.day, r.title) for r in out.collect())
     assert got == [(2, "A"), (3, "B"), (28, None)]
     assert models.CHANNEL_FACT_COLUMNS[2] == "channel_key"
+
+
+def test_table_changes_golden(spark):
+    before = spark.createDataFrame([(1, "a"), (2, "b"), (3, None)], "k int, v string")
+    after = spark.createDataFrame([(2, "c"), (3, None), (4, "d")], "k int, v string")
+    got = sorted((r.k, r.change_type) for r in quality.table_changes(before, after, "k", ["v"]).collect())
+    assert got == [(1, "delete"), (2, "update"), (4, "insert")]
+
+
+def test_generic_upsert(spark):
+    from creatorlake.operators import incremental
+
+    target = spark.createDataFrame([(1, 10, "old"), (2, 10, "keep")], "k int, t int, v string")
+    batch = spark.createDataFrame([(1, 20, "new"), (3, 5, "ins"), (1, 15, "mid")], "k int, t int, v string")
+    out = incremental.upsert(target, batch, ["k"], ["t"])
+    assert sorted(map(tuple, out.collect())) == [(1, 20, "new"), (2, 10, "keep"), (3, 5, "ins")]
+    again = incremental.upsert(out, batch, ["k"], ["t"])
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, out.collect()))
+
+
+def test_scan_json_folder_reads_whole_files(spark, tmp_path):
+    from creatorlake.sources.landing import scan_json_folder
+
+    (tmp_path / "a.json").write_text('{\n  "items": []\n}\n')
+    (tmp_path / "b.json").write_text('{"items": [')
+    rows = {r.file_path.rsplit("/", 1)[-1]: r for r in scan_json_folder(spark, str(tmp_path)).collect()}
+    assert rows["a.json"].payload == '{\n  "items": []\n}\n' and rows["a.json"].is_valid_json
+    assert not rows["b.json"].is_valid_json
