@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creatorlake.operators import models
-from creatorlake.operators.deltas import daily_deltas, latest_per_day
 
 HISTORY_COLUMNS = (
     "load_id", "resource", "request_key", "page_no", "extracted_at", "extract_date", "loaded_at",
@@ -92,16 +91,15 @@ DAILY_STATE_COLUMNS = (*models.LATEST_COLUMNS, "load_ids")
 
 def daily_state(channel_obs: DataFrame) -> DataFrame:
     """Channel-day rows with the set of load ids behind them (the upsert state)."""
-    latest = latest_per_day(
-        channel_obs, "channel_id", ["title", "view_count", "subscriber_count", "video_count"], count_pulls=False
+    row = F.struct("load_id", "extracted_at", "title", "view_count", "subscriber_count", "video_count")
+    g = channel_obs.groupBy("channel_id", F.to_date("extracted_at").alias("metric_date")).agg(
+        F.max_by(row, F.struct("extracted_at", "load_id")).alias("_r"),
+        # A channel-day holds one or two pulls, so the set stays tiny.
+        F.array_sort(F.collect_set("load_id")).alias("load_ids"),
     )
-    ids = channel_obs.groupBy(
-        "channel_id", F.to_date("extracted_at").alias("metric_date")
-    ).agg(F.array_sort(F.collect_set("load_id")).alias("load_ids"))
-    return latest.join(ids, ["channel_id", "metric_date"]).select(
-        *[c for c in models.LATEST_COLUMNS if c != "pulls_in_day"],
-        F.size("load_ids").cast("bigint").alias("pulls_in_day"),
-        "load_ids",
+    return g.select(
+        "channel_id", "metric_date", "_r.load_id", "_r.extracted_at", "_r.title", "_r.view_count",
+        "_r.subscriber_count", "_r.video_count", F.size("load_ids").cast("bigint").alias("pulls_in_day"), "load_ids",
     )
 
 

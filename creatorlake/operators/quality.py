@@ -122,9 +122,14 @@ def counter_anomalies(fact: DataFrame, min_views: int = 1000, factor: int = 10)
 
 def channel_video_count_reconciliation(fact: DataFrame, video_obs: DataFrame) -> DataFrame:
     """Reported video count against distinct videos returned for the channel that day."""
-    seen = video_obs.groupBy(
-        F.col("channel_id"), metric_day(F.col("extracted_at")).alias("metric_date")
-    ).agg(F.count_distinct("video_id").alias("observed_videos"))
+    # Distinct first on the full key (spread over tasks), then a count that is
+    # partially aggregated: one channel's many videos never meet in one task.
+    seen = (
+        video_obs.select("channel_id", metric_day(F.col("extracted_at")).alias("metric_date"), "video_id")
+        .distinct()
+        .groupBy("channel_id", "metric_date")
+        .agg(F.count(F.lit(1)).alias("observed_videos"))
+    )
     j = fact.select("channel_id", "metric_date", "video_count").join(seen, ["channel_id", "metric_date"], "left")
     obs = F.coalesce(F.col("observed_videos"), F.lit(0)).cast("bigint")
     return j.select("channel_id", "metric_date", "video_count", obs.alias("observed_videos"),

@@ -287,10 +287,15 @@ def schema_drift_fields(raw: DataFrame) -> DataFrame:
     known = F.lit(False)
     for resource, names in KNOWN_ITEM_KEYS.items():
         known = known | ((F.col("resource") == resource) & F.col("field_name").isin(*names))
-    return (
+    # A field present in every response must not gather all load ids in one
+    # task: de-duplicate on (resource, field, load_id), then count partially.
+    per_response = (
         k.filter(~known)
-        .groupBy("resource", "field_name")
-        .agg(F.min("extracted_at").alias("first_seen"), F.count_distinct("load_id").alias("responses"))
+        .groupBy("resource", "field_name", "load_id")
+        .agg(F.min("extracted_at").alias("_first"))
+    )
+    return per_response.groupBy("resource", "field_name").agg(
+        F.min("_first").alias("first_seen"), F.count(F.lit(1)).alias("responses")
     )
 
 
