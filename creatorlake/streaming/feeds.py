@@ -15,7 +15,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creatorlake.operators import credits, incremental, models, quality, staging
+from creatorlake.maintenance import init_channel_state, refresh_channel_fact
+from creatorlake.operators import credits, models, quality
 from creatorlake.sources.tables import SCHEMAS
 from creatorlake.warehouse import Warehouse
 
@@ -62,17 +63,10 @@ class ChannelFactStream:
     def _init_state(self) -> None:
         if not self.wh.exists("mart", "fct_channel_daily"):
             empty = self.spark.createDataFrame([], SCHEMAS["api_responses"])
-            obs = staging.channel_items(empty)
-            self.wh.write(incremental.daily_state(obs), "state", "channel_daily", partition_by=["metric_date"])
-            self.wh.write(incremental.title_state(obs), "state", "channel_titles")
-            self.wh.write(models.fct_channel_daily(obs, models.dim_channel(obs, self.hierarchy)), "mart",
-                          "fct_channel_daily", partition_by=["metric_date"])
-            alerts = quality.negative_daily_views_check(self.wh.read("mart", "fct_channel_daily"))
-            self.wh.write(alerts, "alerts", "negative_daily_views")
+            fact = init_channel_state(self.wh, empty, self.hierarchy)
+            self.wh.write(quality.negative_daily_views_check(fact), "alerts", "negative_daily_views")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        from creatorlake.plans.refresh_jobs import refresh_channel_fact
-
         self._init_state()
         # Replay-safe: the batch is stored in its own partition, overwritten on replay.
         (batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite")

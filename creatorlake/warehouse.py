@@ -13,6 +13,7 @@ import os
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -47,11 +48,12 @@ class Warehouse:
         return os.path.join(self.root, db, table)
 
     def exists(self, db: str, table: str) -> bool:
-        p = self.path(db, table)
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(p)
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return bool(fs.exists(hpath))
+        """Whether the table folder holds a readable Parquet table (metadata only)."""
+        try:
+            self.spark.read.parquet(self.path(db, table)).schema
+        except AnalysisException:
+            return False
+        return True
 
     def read(self, db: str, table: str) -> DataFrame:
         """Read a table; tables written by this object keep their schema even when empty."""
