@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from creatorlake.operators import models, staging
 from creatorlake.sources.seed import load_hierarchy
 from creatorlake.sources.tables import read_table
+from creatorlake.warehouse import Warehouse
 
 
 def raw(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,3 +60,35 @@ def cut_time(spark: SparkSession, folder: str) -> Column:
     Splits the history into what an earlier run loaded and what arrived since.
     """
     return F.to_timestamp_ntz(F.date_sub(last_extract_date(spark, folder), 7))
+
+
+class Staged:
+    """Accepted channel and video observations, materialised once for one job run.
+
+    Jobs that read the observations in several branches (facts, dimensions,
+    checks) would otherwise parse every payload once per branch; the typed rows
+    are written to the run's folder and read back, which also cuts the lineage.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, wh: Warehouse):
+        self.spark, self.folder, self.wh = spark, folder, wh
+        self._channels: DataFrame | None = None
+        self._videos: DataFrame | None = None
+
+    @property
+    def channels(self) -> DataFrame:
+        if self._channels is None:
+            obs = channel_items(self.spark, self.folder).drop("thumbnails")
+            self._channels = self.wh.write(obs, "staging", "channel_items")
+        return self._channels
+
+    @property
+    def videos(self) -> DataFrame:
+        if self._videos is None:
+            self._videos = self.wh.write(video_items(self.spark, self.folder), "staging", "video_items")
+        return self._videos
+
+
+def staged(spark: SparkSession, folder: str, job: str) -> Staged:
+    """Observations of ``folder`` staged once for a run of ``job``."""
+    return Staged(spark, folder, Warehouse.for_run(spark, job))

@@ -92,7 +92,7 @@ def channel_dimension_as_of(spark: SparkSession, folder: str) -> DataFrame:
 
 def point_in_time_facts(spark: SparkSession, folder: str) -> DataFrame:
     """Every channel fact row with the metadata version valid when it was observed."""
-    obs = inputs.channel_items(spark, folder)
+    obs = inputs.staged(spark, folder, "point_in_time_facts").channels
     dim = models.dim_channel(obs, inputs.hierarchy(spark, folder))
     fact = models.fct_channel_daily(obs, dim)
     dim_cols = dim.select("channel_id", "valid_from", "valid_to", "title", "studio",

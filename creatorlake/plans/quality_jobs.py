@@ -38,8 +38,8 @@ def negative_daily_views_check(spark: SparkSession, folder: str) -> DataFrame:
 def expectation_set(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """The named checks run before the marts are published."""
     raw = inputs.raw(spark, folder)
-    cobs = staging.channel_items(raw)
-    vobs = staging.video_items(raw)
+    st = inputs.staged(spark, folder, "quality_checks")
+    cobs, vobs = st.channels, st.videos
     h = inputs.hierarchy(spark, folder)
     dim = models.dim_channel(cobs, h)
     fact = models.fct_channel_daily(cobs, dim)

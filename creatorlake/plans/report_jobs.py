@@ -19,7 +19,7 @@ def hierarchy_daily_rollup(spark: SparkSession, folder: str) -> DataFrame:
 
 def channel_report_wide(spark: SparkSession, folder: str) -> DataFrame:
     """Channel fact joined to its channel, hierarchy and date dimensions."""
-    obs = inputs.channel_items(spark, folder)
+    obs = inputs.staged(spark, folder, "channel_report_wide").channels
     h = inputs.hierarchy(spark, folder)
     dim = models.dim_channel(obs, h)
     fact = models.fct_channel_daily(obs, dim)
@@ -50,9 +50,11 @@ def audience_engagement(spark: SparkSession, folder: str) -> DataFrame:
 
 def organization_monthly_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly headline figures per organization."""
+    st = inputs.staged(spark, folder, "organization_monthly_summary")
+    h = inputs.hierarchy(spark, folder)
+    fact = models.fct_channel_daily(st.channels, models.dim_channel(st.channels, h))
     return reports.organization_monthly_summary(
-        inputs.channel_fact(spark, folder), inputs.video_fact(spark, folder),
-        inputs.dim_video(spark, folder), inputs.hierarchy(spark, folder),
+        fact, models.fct_video_daily(st.videos), models.dim_video(st.videos), h
     )
 
 
@@ -63,13 +65,13 @@ def studio_top_channels(spark: SparkSession, folder: str) -> DataFrame:
 
 def video_launch_performance(spark: SparkSession, folder: str) -> DataFrame:
     """Views, likes and comments reached in each video's first week."""
-    obs = inputs.video_items(spark, folder)
+    obs = inputs.staged(spark, folder, "video_launch_performance").videos
     return reports.video_launch_performance(obs, models.dim_video(obs))
 
 
 def duration_bucket_performance(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly views and engagement of short, medium and long videos."""
-    obs = inputs.video_items(spark, folder)
+    obs = inputs.staged(spark, folder, "duration_bucket_performance").videos
     return reports.duration_bucket_performance(models.fct_video_daily(obs), models.dim_video(obs))
 
 
@@ -85,14 +87,14 @@ def dormant_channels(spark: SparkSession, folder: str) -> DataFrame:
 
 def country_breakdown(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly gains by channel country."""
-    obs = inputs.channel_items(spark, folder)
+    obs = inputs.staged(spark, folder, "country_breakdown").channels
     fact = models.fct_channel_daily(obs, models.dim_channel(obs, inputs.hierarchy(spark, folder)))
     return reports.country_breakdown(fact, obs)
 
 
 def daily_kpi_overview(spark: SparkSession, folder: str) -> DataFrame:
     """Dashboard headline row per day."""
-    vobs = inputs.video_items(spark, folder)
+    vobs = inputs.staged(spark, folder, "daily_kpi_overview").videos
     return reports.daily_kpi_overview(
         inputs.channel_fact(spark, folder), models.fct_video_daily(vobs), models.dim_video(vobs)
     )
@@ -100,7 +102,7 @@ def daily_kpi_overview(spark: SparkSession, folder: str) -> DataFrame:
 
 def title_change_impact(spark: SparkSession, folder: str) -> DataFrame:
     """Views gained in the week before and after each title change."""
-    obs = inputs.channel_items(spark, folder)
+    obs = inputs.staged(spark, folder, "title_change_impact").channels
     dim = models.dim_channel(obs, inputs.hierarchy(spark, folder))
     return reports.title_change_impact(dim, models.fct_channel_daily(obs, dim))
 
