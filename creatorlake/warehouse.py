@@ -71,8 +71,13 @@ class Warehouse:
         mode: str = "overwrite",
         partition_by: list[str] | None = None,
     ) -> DataFrame:
-        """Write ``df`` and return the table read back (lineage cut at the files)."""
-        w = df.write.mode(mode)
+        """Write ``df`` and return the table read back (lineage cut at the files).
+
+        Partitioned writes are rebalanced by the partition columns first, so
+        each task writes into few folders instead of a small file per folder,
+        and one large folder can still be split over several tasks.
+        """
+        w = _clustered(df, partition_by).write.mode(mode)
         if partition_by:
             w = w.partitionBy(*partition_by)
         w.parquet(self.path(db, table))
@@ -85,10 +90,18 @@ class Warehouse:
     def overwrite_partitions(self, df: DataFrame, db: str, table: str, partition_by: list[str]) -> DataFrame:
         """Replace only the partitions present in ``df`` (dynamic partition overwrite)."""
         (
-            df.write.mode("overwrite")
+            _clustered(df, partition_by).write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*partition_by)
             .parquet(self.path(db, table))
         )
         self._schemas.setdefault((db, table), df.schema)
         return self.read(db, table)
+
+
+def _clustered(df: DataFrame, partition_by: list[str] | None) -> DataFrame:
+    if not partition_by:
+        return df
+    # Adaptive execution splits an oversized folder's rows over several tasks
+    # and merges small ones, so files stay near the advisory size.
+    return df.hint("rebalance", *partition_by)
