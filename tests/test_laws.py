@@ -56,10 +56,15 @@ def test_streaming_quota_status_is_last_monitor_row(spark, sf001, duck_sf001):
 
 
 def test_scheduled_refresh_is_repeatable(spark, sf001):
-    a = R.scheduled_refresh(spark, sf001)
-    b = R.scheduled_refresh(spark, sf001)
-    assert normalized(a.collect()) == normalized(b.collect())
-    assert a.filter(F.col("metric_date") == F.lit("2025-03-31").cast("date")).count() > 0
+    from creatorlake.warehouse import Warehouse
+
+    wh = Warehouse.for_run(spark, "refresh_twice")
+    a = normalized(R.scheduled_refresh(spark, sf001, wh).collect())
+    appended = wh.read("raw", "api_responses").count()
+    b = normalized(R.scheduled_refresh(spark, sf001, wh).collect())
+    assert a == b and appended > 0
+    assert wh.read("raw", "api_responses").count() == appended
+    assert any(str(r[1]) == "2025-03-31" for r in a)
 
 
 def test_raw_history_append_twice_adds_nothing(spark, sf001, duck_sf001):
@@ -74,3 +79,17 @@ def test_raw_history_append_twice_adds_nothing(spark, sf001, duck_sf001):
     batch = incremental.history_rows_from_files(read_table(spark, sf001, "landing_files"), run_time)
     assert incremental.new_history_rows(once, batch).count() == 0
     assert once.filter(F.col("source_file").startswith("landing/manual/") & (F.col("loaded_at") == run_time)).count() == 0
+
+
+def test_scheduled_refresh_equals_full_rebuild_over_extended_history(spark, sf001):
+    from creatorlake.operators import incremental, models, staging
+    from creatorlake.sources.tables import read_table
+
+    run_time = F.lit(O.RUN_TIME).cast("timestamp_ntz")
+    base = read_table(spark, sf001, "api_responses").select(*incremental.HISTORY_COLUMNS)
+    batch = incremental.history_rows_from_files(read_table(spark, sf001, "landing_files"), run_time)
+    full_history = base.unionByName(incremental.new_history_rows(base, batch))
+    obs = staging.channel_items(full_history)
+    expected = models.fct_channel_daily(obs, models.dim_channel(obs, R.inputs.hierarchy(spark, sf001)))
+    got = R.scheduled_refresh(spark, sf001)
+    assert normalized(got.collect()) == normalized(expected.collect())
