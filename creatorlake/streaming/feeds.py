@@ -72,7 +72,7 @@ class ChannelFactStream:
         (batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(self.rows_path))
         mine = self.spark.read.parquet(os.path.join(self.rows_path, f"batch_id={batch_id}"))
-        refresh_channel_fact(self.wh, mine, self.hierarchy)
+        refresh_channel_fact(self.wh, mine, self.hierarchy, report_changes=False)
         touched = self.wh.read("scratch", "changed").select("channel_id").distinct()
         fact = self.wh.read("mart", "fct_channel_daily")
         old = self.wh.read("alerts", "negative_daily_views")
