@@ -108,7 +108,9 @@ def response_items(raw: DataFrame) -> DataFrame:
         "extracted_at",
         "item_kind",
         "item_id",
-        F.array_sort(F.array_distinct(F.map_keys("_keys"))).alias("field_names"),
+        F.coalesce(F.array_sort(F.array_distinct(F.map_keys("_keys"))), F.array().cast("array<string>")).alias(
+            "field_names"
+        ),
     ).dropDuplicates(["load_id", "item_index"])
 
 

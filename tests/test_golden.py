@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from creatorlake.functions.durations import duration_is_valid, duration_seconds
 from creatorlake.operators import credits, deltas, history, ledger, migration, models, quality, reports, staging
 from creatorlake.plans.ops_jobs import CREDIT_USAGE_V2
-from creatorlake.sources.seed import load_hierarchy
+from creatorlake.sources.seed import enrich_with_hierarchy, load_hierarchy
 from creatorlake.sources.tables import SCHEMAS
 
 
@@ -212,3 +212,24 @@ def test_scan_json_folder_reads_whole_files(spark, tmp_path):
     rows = {r.file_path.rsplit("/", 1)[-1]: r for r in scan_json_folder(spark, str(tmp_path)).collect()}
     assert rows["a.json"].payload == '{\n  "items": []\n}\n' and rows["a.json"].is_valid_json
     assert not rows["b.json"].is_valid_json
+
+
+def test_seed_normalisation(spark):
+    seed = spark.createDataFrame([
+        (" UC1 ", "Name", "  Studio A ", "ORG X", "Music"),
+        ("UC1", "Name", "studio a", "org x", "music"),
+        ("UC2", "\tTwo\n", "B", "Org Y", ""),
+        ("UC2", "Two", "B", "Org Y", "gaming"),
+        ("UC3", None, None, None, None),
+        ("", "blank id", "s", "o", "n"),
+        (None, "null id", "s", "o", "n"),
+    ], SCHEMAS["channel_hierarchy"])
+    rows = {r.channel_id: r for r in load_hierarchy(seed).collect()}
+    assert set(rows) == {"UC1", "UC2", "UC3"}
+    assert (rows["UC1"].studio, rows["UC1"].organization, rows["UC1"].niche) == ("studio a", "org x", "music")
+    assert rows["UC1"].is_duplicated and rows["UC2"].is_duplicated and not rows["UC3"].is_duplicated
+    # Same organization, studio and name: the non-NULL niche sorts first (NULL last).
+    assert rows["UC2"].channel_name == "Two" and rows["UC2"].niche == "gaming"
+    fact = spark.createDataFrame([("UC9", 1)], "channel_id string, v int")
+    enriched = enrich_with_hierarchy(fact, load_hierarchy(seed)).collect()[0]
+    assert (enriched.studio, enriched.organization, enriched.channel_name) == ("Unmapped", "Unmapped", None)
