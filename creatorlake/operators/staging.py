@@ -236,29 +236,37 @@ def video_observations(raw: DataFrame) -> DataFrame:
 
 
 def staging_rejects(raw: DataFrame) -> DataFrame:
-    """Responses and items staging cannot accept, each with one reason."""
-    corrupt = (
-        parse_responses(raw)
-        .filter(~F.col("is_valid"))
-        .select(
+    """Responses and items staging cannot accept, each with one reason.
+
+    One pass: each payload is parsed once and exploded with an outer generator,
+    so a corrupt payload yields one row (no item) and a valid one yields its
+    items, checked against its resource's counters.
+    """
+    counters = sorted({c for cs in COUNTERS_BY_RESOURCE.values() for c in cs})
+    p = parse_responses(raw)
+    items = F.when(
+        F.col("is_valid"),
+        F.transform(vget(F.col("doc"), "$.items", "array<variant>"), lambda x: _fields(x, _check_fields(tuple(counters)))),
+    )
+    e = p.select("load_id", "resource", "is_valid", F.posexplode_outer(items).alias("item_index", "item")).select(
+        "load_id", "resource", "is_valid", F.col("item_index").cast("int").alias("item_index"), "item.*"
+    )
+    by_resource = None
+    for resource, cs in COUNTERS_BY_RESOURCE.items():
+        reason = F.when(F.col("resource") == resource, _reject_reason(cs))
+        by_resource = reason if by_resource is None else F.coalesce(by_resource, reason)
+    reason = F.when(~F.col("is_valid"), F.lit("corrupt_json")).when(F.col("item_index").isNotNull(), by_resource)
+    return (
+        e.select(
             "load_id",
-            F.lit(None).cast("int").alias("item_index"),
+            F.when(F.col("is_valid"), F.col("item_index")).alias("item_index"),
             "resource",
-            F.lit(None).cast("string").alias("item_id"),
-            F.lit("corrupt_json").alias("reject_reason"),
+            F.when(F.col("is_valid"), F.col("_id")).alias("item_id"),
+            reason.alias("reject_reason"),
         )
+        .filter(F.col("reject_reason").isNotNull())
+        .dropDuplicates(["load_id", "item_index"])
     )
-    out = corrupt
-    for resource, counters in COUNTERS_BY_RESOURCE.items():
-        checked = exploded_items(raw, resource, _check_fields(counters)).withColumn(
-            "reject_reason", _reject_reason(counters)
-        )
-        out = out.unionByName(
-            checked.filter(F.col("reject_reason").isNotNull()).select(
-                "load_id", "item_index", "resource", F.col("_id").alias("item_id"), "reject_reason"
-            )
-        )
-    return out.dropDuplicates(["load_id", "item_index"])
 
 
 def channel_thumbnails(raw: DataFrame) -> DataFrame:
