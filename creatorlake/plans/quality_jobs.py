@@ -47,7 +47,7 @@ def expectation_set(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     vfact = models.fct_video_daily(vobs)
     return {
         "hierarchy_channel_id_unique": seed_duplicates(read_table(spark, folder, "channel_hierarchy")),
-        "channel_required_values": quality.required_value_check(staging.channel_observations(raw)),
+        "channel_required_values": quality.required_value_check(cobs.dropDuplicates(["load_id", "item_index"])),
         "video_channel_known": quality.orphan_video_check(videos, cobs),
         "channel_daily_views_non_negative": quality.negative_daily_views_check(fact),
         "video_daily_views_non_negative": vfact.filter(F.col("daily_views") < 0),
