@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import html as references
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -37,7 +38,11 @@ APART_NAMES = re.compile(
 )
 ARTICLE_NAMES = re.compile(r"(?<![a-z])(article|main|content|post|entry|story)(?:-?(?:body|text|content))?(?![a-z])", re.IGNORECASE)
 NAMING = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
-TOKEN = re.compile(r"""<!--|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<[!?][^>]*>""")
+# What stands in a tag: quoted values may hold ">", and also "<" if they are short, so that an
+# unclosed quote doesn't swallow the page.
+WITHIN = r"""(?:[^<>"']|"[^"<]*"|'[^'<]*'|"[^"]{0,500}"|'[^']{0,500}')*+"""
+TOKEN = re.compile(rf"""<!--|<(/?)([a-zA-Z][^\s/<>]*)({WITHIN})>|<[!?][^<>]*>""")
+CLOSINGS = {name: re.compile(rf"</{name}\s*>", re.IGNORECASE) for name in SKIPPED}
 
 OUTSIDE, INSIDE, BESIDE = 0, 1, 2
 FEATURES = "place words links words_before links_before words_after links_after".split()
@@ -127,6 +132,8 @@ def text_blocks(page: str) -> list[tuple[str, int, int, int]]:
     linked = 0
     link = False
     open_elements: list[tuple[str, int]] = []
+    still_open: Counter[str] = Counter()
+    never_closed: set[str] = set()
     at, end = 0, len(page)
 
     def place() -> int:
@@ -168,19 +175,20 @@ def text_blocks(page: str) -> list[tuple[str, int, int, int]]:
         else:
             finish()
         if token[1]:
-            for k in range(len(open_elements) - 1, -1, -1):
-                if open_elements[k][0] == name:
-                    if name in INLINE and open_elements[k][1] != (open_elements[k - 1][1] if k else OUTSIDE):
-                        finish()
-                    del open_elements[k:]
-                    break
+            if still_open[name]:
+                k = next(k for k in range(len(open_elements) - 1, -1, -1) if open_elements[k][0] == name)
+                if name in INLINE and open_elements[k][1] != (open_elements[k - 1][1] if k else OUTSIDE):
+                    finish()
+                still_open.subtract(x for x, _ in open_elements[k:])
+                del open_elements[k:]
             continue
         if name in SKIPPED:
-            close = re.compile(rf"</{re.escape(name)}\s*>", re.IGNORECASE).search(page, at)
+            close = None if name in never_closed else CLOSINGS[name].search(page, at)
             if close:
                 at = close.end()
             elif name in ("script", "style", "textarea", "title"):
                 at = end
+            never_closed |= set() if close else {name}
             continue
         if name in EMPTY or token[3].endswith("/") or name == "p":
             continue
@@ -194,6 +202,7 @@ def text_blocks(page: str) -> list[tuple[str, int, int, int]]:
         if name in INLINE and inside != place():
             finish()
         open_elements.append((name, inside))
+        still_open[name] += 1
     finish()
     return blocks
 
