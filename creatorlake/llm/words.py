@@ -79,6 +79,17 @@ class Words:
         self.end = np.flatnonzero(inside & (~after | edge[1:])) + 1
         self.first = np.searchsorted(self.start, self.bounds)
 
+    def split(self, kinds: np.ndarray) -> None:
+        """Cut words where the kind of their bytes changes; ``kinds`` has one number a byte."""
+        cut = np.flatnonzero(kinds[1:] != kinds[:-1]) + 1
+        if not len(self) or not len(cut):
+            return
+        word = np.searchsorted(self.start, cut, side="right") - 1
+        inner = cut[(word >= 0) & (cut > self.start[word]) & (cut < self.end[word])]
+        self.start = np.sort(np.concatenate([self.start, inner]))
+        self.end = np.sort(np.concatenate([self.end, inner]))
+        self.first = np.searchsorted(self.start, self.bounds)
+
     def __len__(self) -> int:
         return len(self.start)
 
