@@ -25,6 +25,7 @@ from creatorlake.llm.words import WHITE_SPACE, Words, phrase_hashes, pieces, tex
 from creatorlake.sources.tables import table_path
 
 PHRASE = 4
+LETTERS = 4
 BLOCK_BYTES = 12_000_000
 NO_ID = np.iinfo(np.int64).min
 
@@ -89,20 +90,28 @@ def _noted(block: Block, n: int) -> np.ndarray:
     return np.unique(runs + place[runs])
 
 
+def _spelled(short: np.ndarray) -> str:
+    """16 bits of each word as four letters; the first is from an alphabet of its own.
+
+    An automaton looks for the next letter among all that may follow, so alphabets are small.
+    """
+    letters = (short[:, None] >> np.array([12, 8, 4, 0], np.uint64) & np.uint64(15)).astype(np.uint8) + np.uint8(65)
+    letters[:, 0] += 32
+    return letters.tobytes().decode("ascii")
+
+
 def _near_occurrences(block: Block, phrases: np.ndarray, n: int) -> np.ndarray:
     """Runs of ``n`` words that hold one of the phrases, located by an automaton."""
     inside = block.inside(n)
     if not len(phrases) or not len(inside):
         return np.zeros(0, np.int64)
-    # A character beyond the basic plane for each word: no surrogates there.
-    spelled = lambda short: (short.astype("<u4") + np.uint32(0x10000)).tobytes().decode("utf-32-le")
     parts = phrases.view(np.uint64)[:, None] >> np.arange(16 * (PHRASE - 1), -1, -16).astype(np.uint64) & np.uint64(0xFFFF)
-    patterns = spelled(parts.ravel())
+    patterns, length = _spelled(parts.ravel()), PHRASE * LETTERS
     automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-    for k in range(0, len(patterns), PHRASE):
-        automaton.add_word(patterns[k : k + PHRASE], 1)
+    for k in range(0, len(patterns), length):
+        automaton.add_word(patterns[k : k + length], 1)
     automaton.make_automaton()
-    ends = np.fromiter((end for end, _ in automaton.iter(spelled(block.words & np.uint64(0xFFFF)))), np.int64)
+    ends = np.fromiter((end for end, _ in automaton.iter(_spelled(block.words & np.uint64(0xFFFF)))), np.int64) // LETTERS
     step = np.zeros(len(block.words) + n + 1, np.int32)
     np.add.at(step, np.maximum(ends - n + 1, 0), 1)
     np.add.at(step, ends - PHRASE + 2, -1)
