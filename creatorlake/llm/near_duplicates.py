@@ -151,7 +151,11 @@ def candidate_links(sets: DataFrame, tables: Warehouse, percent: int, trees: int
         large = nodes.where(F.col("members") > node_rows)
         if last or large.isEmpty():
             return links
-        chosen = F.explode(F.array(*(F.pmod(F.xxhash64("path", F.lit(k)), F.lit(FUNCTIONS)).cast("int") for k in range(3))))
+        # 1.25 functions a node: a pair at 80 % still shares one path on average, while a group of
+        # less similar sets thins out instead of multiplying.
+        first, second = (F.pmod(F.xxhash64("path", F.lit(k)), F.lit(FUNCTIONS)).cast("int") for k in range(2))
+        both = F.pmod(F.xxhash64("path", F.lit(2)), F.lit(100)) < 100 * 100 / percent - 100
+        chosen = F.explode(F.when(both, F.array(first, second)).otherwise(F.array(first)))
         nodes = large.select("*", chosen.alias("function")).select(
             F.xxhash64("path", "function", at(F.col("function"))).alias("path"), "set_id", "n_shingles", "minima"
         ).distinct()
