@@ -5,12 +5,25 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Mapping
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType, _parse_datatype_string
 
 from creatorlake.llm.words import pieces, text_column
 
 
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def keep_batches_small(spark: SparkSession, rows: int = 1_000) -> None:
+    """Send texts to Python in batches of so many rows, unless the session sets a number itself.
+
+    Spark's usual number suits short rows; with texts, each task would hold tens of megabytes
+    several times over.
+    """
+    if spark.conf.get(BATCH_ROWS) == "10000":
+        spark.conf.set(BATCH_ROWS, str(rows))
+
+
 def with_text_columns(
     docs: DataFrame, fields: str, compute: Callable[[pa.Array, pa.RecordBatch], Mapping[str, object]]
 ) -> DataFrame:
@@ -30,5 +43,7 @@ def with_text_columns(
                 new = compute(texts.slice(at, to - at), rows)
                 columns = {f.name: rows.column(rows.schema.get_field_index(f.name)) for f in kept}
                 yield pa.record_batch(columns | {f.name: new[f.name] for f in added})
+            pa.default_memory_pool().release_unused()
 
+    keep_batches_small(docs.sparkSession)
     return docs.mapInArrow(extend, StructType([*kept, *added]))

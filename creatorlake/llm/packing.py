@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from creatorlake.llm.columns import keep_batches_small
 from creatorlake.llm.words import WHITE_SPACE, Words, pieces, text_column
 from creatorlake.sources.tables import table_path
 
@@ -165,6 +166,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, window: int = 4096) ->
     """
     with open(tokenizer_file, encoding="utf-8") as f:
         definition = f.read()
+    keep_batches_small(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(definition)
     key = zlib.crc32(definition.encode())
 

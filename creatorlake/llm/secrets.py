@@ -154,7 +154,8 @@ class Network:
 
 def train_secrets(docs: DataFrame, max_docs: int = 5_000, recall: float = 0.95) -> Network:
     """Fit on made-up findings and on the candidates of at most ``max_docs`` documents."""
-    sample = docs.select("text").where("text RLIKE '[0-9]'").select("text", F.xxhash64("text").alias("turn")).orderBy("turn").limit(max_docs)
+    texts = docs.where("text RLIKE '[0-9]'").select("text", F.xxhash64("text").alias("turn"))
+    sample = texts.join(F.broadcast(texts.select("turn").distinct().orderBy("turn").limit(max_docs)), "turn").dropDuplicates(["turn"])
 
     def label(texts: pa.Array, rows: pa.RecordBatch) -> dict[str, object]:
         found = []

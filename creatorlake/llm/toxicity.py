@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from creatorlake.llm.columns import keep_batches_small
 from creatorlake.llm.words import NOT_ALPHANUMERIC, Words, pieces, text_column
 from creatorlake.sources.tables import table_path
 
@@ -112,6 +113,7 @@ def train_toxicity(
     ``labels`` has doc_id and toxic; null labels are left out, and the larger label of a
     repeated doc_id counts.
     """
+    keep_batches_small(docs.sparkSession)
     sample = (
         labels.where("toxic IS NOT NULL AND doc_id IS NOT NULL")
         .groupBy("doc_id").agg(F.max("toxic").cast("int").alias("label"))
@@ -169,6 +171,7 @@ def train_toxicity(
 
 def score_toxicity(docs: DataFrame, machine: Machine) -> DataFrame:
     """``doc_id`` and ``score`` of every row."""
+    keep_batches_small(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(machine)
 
     def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -18,7 +18,7 @@ NOT_ALPHANUMERIC = bytes(b for b in range(128) if not (0x30 <= b <= 0x39 or 0x61
 
 # Texts are worked through in pieces of about so many bytes, which bounds a task's memory;
 # a longer text is a piece of its own.
-PIECE_BYTES = 2_000_000
+PIECE_BYTES = 1_000_000
 
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[65:91] += 32
