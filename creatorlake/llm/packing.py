@@ -49,14 +49,14 @@ class WordTokens:
     whole. At most ``limit`` parts are remembered.
     """
 
-    def __init__(self, definition: str, limit: int = 2_000_000):
+    def __init__(self, definition: str, limit: int = 1_000_000):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
         self.limit = limit
         self._forget()
 
     def _forget(self) -> None:
-        self.keys, self.at, self.size = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.keys, self.at, self.size = np.zeros(0, np.uint64), np.zeros(0, np.int32), np.zeros(0, np.int32)
         self.ids = np.zeros(0, np.uint32)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -97,11 +97,13 @@ class WordTokens:
         if not new.any():
             return
         data, sample = words.data.tobytes(), sample[new]
-        found = []
-        for k in range(0, len(sample), 10_000):
-            parts = [data[words.start[i] : words.end[i]].decode() for i in sample[k : k + 10_000]]
-            found += [np.array(x.ids, np.uint32) for x in self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
-        size = np.array([len(x) for x in found])
+        found, size = [], []
+        for k in range(0, len(sample), 1_000):
+            parts = [data[words.start[i] : words.end[i]].decode() for i in sample[k : k + 1_000]]
+            ids = [x.ids for x in self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
+            size.append(np.array([len(x) for x in ids]))
+            found.append(np.array([i for x in ids for i in x], np.uint32))
+        size = np.concatenate(size)
         start = len(self.ids) + np.cumsum(size) - size
         self.ids = np.concatenate([self.ids, *found])
         self.keys, self.at, self.size = (np.insert(a, at[new], b) for a, b in ((self.keys, distinct[new]), (self.at, start), (self.size, size)))
@@ -173,6 +175,8 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, window: int = 4096) ->
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Workers serve many tasks: what one has learnt about words helps the next.
         if key not in _loaded:
+            # A task has one core; more threads would only take memory.
+            os.environ["TOKENIZERS_PARALLELISM"] = "false"
             _loaded[key] = WordTokens(shared.value)
         packer, sequence = Packer(window), TaskContext.get().partitionId() << 32
         known: dict[int, tuple[int | None, np.ndarray]] = {}
