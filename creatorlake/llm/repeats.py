@@ -62,23 +62,23 @@ class Block:
         return out
 
     def report(self, keys: np.ndarray, at: np.ndarray, name: str, block: int) -> pa.Table:
-        """Each distinct key with the smallest and largest id of the texts that have it."""
+        """Each distinct key with the smallest id of the texts that have it, and how far ids range."""
         ids = self.ids[self.rows[at]]
         order = np.lexsort((ids, keys))
         keys, ids = keys[order], ids[order]
         start = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, np.int64)
         last = np.append(start[1:], len(keys))[: len(start)] - 1
         return pa.table({
-            name: keys[start].view(np.int64), "block": np.full(len(start), block, np.int64), "low": ids[start], "high": ids[last]
+            name: keys[start].view(np.int64), "block": np.full(len(start), block, np.int64), "low": ids[start], "range": ids[last] - ids[start]
         })
 
 
-def _noted(block: Block, n: int) -> np.ndarray:
-    """First words of the phrases with the smallest hash in any run of ``n`` words."""
+def _noted(block: Block, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """First words of all runs of ``n`` words, and of the phrase with the smallest hash in each."""
     hashes = phrase_hashes(block.words, PHRASE)
     runs = np.flatnonzero(block.inside(n))
     if not len(runs):
-        return runs
+        return runs, runs
     width = n - PHRASE + 1
     end = len(hashes) - width + 1
     least, place = hashes[:end].copy(), np.zeros(end, np.int64)
@@ -87,7 +87,7 @@ def _noted(block: Block, n: int) -> np.ndarray:
         less = other < least
         least[less] = other[less]
         place[less] = k
-    return np.unique(runs + place[runs])
+    return runs, runs + place[runs]
 
 
 def _spelled(short: np.ndarray) -> str:
@@ -101,9 +101,9 @@ def _spelled(short: np.ndarray) -> str:
 
 
 def _near_occurrences(block: Block, phrases: np.ndarray, n: int) -> np.ndarray:
-    """Runs of ``n`` words that hold one of the phrases, located by an automaton."""
-    inside = block.inside(n)
-    if not len(phrases) or not len(inside):
+    """Runs of ``n`` words whose noted phrase is one of ``phrases``, located by an automaton."""
+    runs, noted = _noted(block, n)
+    if not len(phrases) or not len(runs):
         return np.zeros(0, np.int64)
     parts = phrases.view(np.uint64)[:, None] >> np.arange(16 * (PHRASE - 1), -1, -16).astype(np.uint64) & np.uint64(0xFFFF)
     patterns, length = _spelled(parts.ravel()), PHRASE * LETTERS
@@ -112,17 +112,17 @@ def _near_occurrences(block: Block, phrases: np.ndarray, n: int) -> np.ndarray:
         automaton.add_word(patterns[k : k + length], 1)
     automaton.make_automaton()
     ends = np.fromiter((end for end, _ in automaton.iter(_spelled(block.words & np.uint64(0xFFFF)))), np.int64) // LETTERS
-    step = np.zeros(len(block.words) + n + 1, np.int32)
-    np.add.at(step, np.maximum(ends - n + 1, 0), 1)
-    np.add.at(step, ends - PHRASE + 2, -1)
-    return np.flatnonzero((np.cumsum(step)[: len(inside)] > 0) & inside)
+    found = np.zeros(len(block.words), bool)
+    found[ends - PHRASE + 1] = True
+    return runs[found[noted]]
 
 
 def _shared(reports: DataFrame, key: str) -> DataFrame:
     """What more than one document has, for each block that has it, with the smallest id."""
     everywhere = Window.partitionBy(key)
     return reports.select(
-        key, "block", "high", F.min("low").over(everywhere).alias("least"), F.max("high").over(everywhere).alias("most")
+        key, "block", (F.col("low") + F.col("range")).alias("high"), F.min("low").over(everywhere).alias("least"),
+        F.max(F.col("low") + F.col("range")).over(everywhere).alias("most"),
     ).where("least < most")
 
 
@@ -136,7 +136,7 @@ def remove_repeats(docs: DataFrame, n: int = 13) -> DataFrame:
 
     def note(key: tuple, table: pa.Table) -> pa.Table:
         block = Block(table)
-        at = _noted(block, n)
+        at = np.unique(_noted(block, n)[1])
         return block.report(block.phrases()[at], at, "phrase", key[0].as_py())
 
     def locate(key: tuple, table: pa.Table, phrases: pa.Table) -> pa.Table:
@@ -168,9 +168,9 @@ def remove_repeats(docs: DataFrame, n: int = 13) -> DataFrame:
             "text": pa.array(out, pa.binary()).cast(pa.string()),
         })
 
-    noted = texts.applyInArrow(note, "phrase long, block long, low long, high long")
+    noted = texts.applyInArrow(note, "phrase long, block long, low long, range long")
     phrases = _shared(noted, "phrase").select("block", "phrase").groupBy("block")
-    located = texts.cogroup(phrases).applyInArrow(locate, "run long, block long, low long, high long")
+    located = texts.cogroup(phrases).applyInArrow(locate, "run long, block long, low long, range long")
     runs = _shared(located, "run").where("least < high").select("block", "run", "least").groupBy("block")
     return texts.cogroup(runs).applyInArrow(remove, "doc_id long, n_words long, n_removed long, text string")
 
