@@ -11,9 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from creatorlake.functions.json import TEXT_END
+
 # Shape of a valid duration; the two further rules (not bare "P", nothing
 # empty after "T") are checked separately.
-DURATION_PATTERN = r"^P(?:[0-9]+W|(?:[0-9]+D)?(?:T(?:[0-9]+H)?(?:[0-9]+M)?(?:[0-9]+S)?)?)$"
+DURATION_PATTERN = "^P(?:[0-9]+W|(?:[0-9]+D)?(?:T(?:[0-9]+H)?(?:[0-9]+M)?(?:[0-9]+S)?)?)" + TEXT_END
 
 # Seconds per component.
 _UNIT_SECONDS = (("W", 604800), ("D", 86400), ("H", 3600), ("M", 60), ("S", 1))

@@ -12,8 +12,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Matches where no character follows. Unlike "$", it doesn't match before a last line feed, and
+# unlike "\\z", it reads the same inside SQL text.
+TEXT_END = "(?![^x]|x)"
+
 # A counter is accepted when it is 1 to 18 ASCII digits (always fits a BIGINT).
-COUNTER_PATTERN = r"^[0-9]{1,18}$"
+COUNTER_PATTERN = "^[0-9]{1,18}" + TEXT_END
 
 
 def parse_json(text: Column) -> Column:
@@ -25,11 +29,13 @@ def is_json_object(text: Column, parsed: Column) -> Column:
     """True when ``text`` is one valid JSON object (not an array or scalar).
 
     A valid JSON text is an object when its first non-blank character is ``{``;
-    only the characters before the first brace are inspected.
+    only the characters before the first brace are inspected. The parser stops after
+    the first value, so what follows is checked by reading the text as one array element.
     """
     brace = F.instr(text, "{")
     blank_prefix = F.regexp_replace(F.substring(text, F.lit(1), brace - 1), "[ \t\n\r]", "") == ""
-    return F.coalesce(parsed.isNotNull() & (brace > 0) & blank_prefix, F.lit(False))
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
+    return F.coalesce(parsed.isNotNull() & (brace > 0) & blank_prefix & alone, F.lit(False))
 
 
 def vget(v: Column, path: str, type_: str) -> Column:

@@ -126,11 +126,13 @@ def organization_monthly_summary(
         .groupBy("organization", "month_start")
         .agg(F.sum("videos_published").alias("videos_published"))
     )
+    # Channels listed without an organization are one group, under NULL.
+    same = lambda other: ch["organization"].eqNullSafe(other["organization"]) & (ch["month_start"] == other["month_start"])
     return (
-        ch.join(vid, ["organization", "month_start"], "left")
-        .join(pub, ["organization", "month_start"], "left")
+        ch.join(vid, same(vid), "left")
+        .join(pub, same(pub), "left")
         .select(
-            "organization", "month_start", "channels", "views_gained", "subscribers_gained",
+            ch["organization"], ch["month_start"], "channels", "views_gained", "subscribers_gained",
             "likes_gained", "comments_gained",
             F.coalesce(F.col("videos_published"), F.lit(0)).cast("bigint").alias("videos_published"),
         )
@@ -380,17 +382,16 @@ def channel_view_trend(fact: DataFrame, origin: str = "2025-01-01") -> DataFrame
     )
 
 
-def views_forecast(fact: DataFrame, horizon: int = 7, window_days: int = 28) -> DataFrame:
+def views_forecast(fact: DataFrame, horizon: int = 7) -> DataFrame:
     """Next ``horizon`` days of each channel's view count from a linear trend.
 
-    The trend is fitted by least squares on the channel's last ``window_days``
-    days of non-NULL totals (at least two distinct days) and extended from its
+    The trend is fitted by least squares on all of the channel's days with
+    non-NULL totals (at least two distinct days) and extended from its
     last observed day; ``forecast_daily_views`` is the fitted daily gain.
     """
     f = fact.filter(F.col("view_count").isNotNull())
     last = f.groupBy("channel_id").agg(F.max("metric_date").alias("_last"))
-    recent = f.join(last, "channel_id").filter(F.col("metric_date") > F.date_sub(F.col("_last"), window_days))
-    pts = recent.select(
+    pts = f.join(last, "channel_id").select(
         "channel_id", "_last",
         F.datediff(F.col("metric_date"), F.col("_last")).cast("double").alias("x"),
         F.col("view_count").cast("double").alias("y"),

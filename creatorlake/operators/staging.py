@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creatorlake.functions.durations import duration_seconds
+from creatorlake.functions.durations import DURATION_PATTERN
 from creatorlake.functions.json import COUNTER_PATTERN, counter_ok, counter_value, is_json_object, parse_json, vget
 from creatorlake.functions.text import trim_outer
 from creatorlake.functions.timestamps import iso_to_utc
@@ -362,7 +363,7 @@ FROM ({_items_sql(source, 'channels', fields)}
 def stg_videos_view_sql(source: str) -> str:
     """Spark SQL text of the ``stg_videos`` view over a raw history table."""
     d = "it.duration_text"
-    valid = (f"({d} RLIKE '^P(?:[0-9]+W|(?:[0-9]+D)?(?:T(?:[0-9]+H)?(?:[0-9]+M)?(?:[0-9]+S)?)?)$' "
+    valid = (f"({d} RLIKE '{DURATION_PATTERN}' "
              f"AND {d} <> 'P' AND NOT endswith({d}, 'T'))")
     comps = " + ".join(
         f"{sec} * coalesce(try_cast(nullif(regexp_extract({d}, '([0-9]+){u}', 1), '') AS BIGINT), 0)"

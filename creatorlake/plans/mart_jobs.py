@@ -151,8 +151,8 @@ chan_versions AS (
 ),
 dim_channel AS (
   SELECT sha256(concat_ws('|', v.channel_id, strftime(v.valid_from, '%Y-%m-%d %H:%M:%S.%f'))) AS channel_key,
-    v.channel_id, v.title, h.niche, h.channel_name, coalesce(h.studio, 'Unmapped') AS studio,
-    coalesce(h.organization, 'Unmapped') AS organization, v.valid_from, v.valid_to, v.valid_to IS NULL AS is_current
+    v.channel_id, v.title, h.niche, h.channel_name, CASE WHEN h.channel_id IS NULL THEN 'Unmapped' ELSE h.studio END AS studio,
+    CASE WHEN h.channel_id IS NULL THEN 'Unmapped' ELSE h.organization END AS organization, v.valid_from, v.valid_to, v.valid_to IS NULL AS is_current
   FROM chan_versions v LEFT JOIN hierarchy h USING (channel_id)
 ),
 chan_deltas AS (

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, LongType, StringType, StructField, StructType, TimestampNTZType
@@ -12,7 +13,7 @@ from creatorlake.operators import credits, incremental, ledger, migration
 from creatorlake.plans import inputs
 from creatorlake.plans.mart_jobs import HIERARCHY_CTE
 from creatorlake.sources.landing import LANDING_COLUMNS, landing_rows
-from creatorlake.sources.tables import read_table
+from creatorlake.sources.tables import SCHEMAS, read_table
 from creatorlake.warehouse import Warehouse
 
 # Fixed parameters of the operational jobs.
@@ -137,6 +138,14 @@ def raw_since_watermark(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _exists(spark: SparkSession, folder: str, table: str) -> bool:
+    try:
+        read_table(spark, folder, table)
+    except AnalysisException:
+        return False
+    return True
+
+
 def _backup(spark: SparkSession, wh: Warehouse, folder: str) -> tuple[str, DataFrame]:
     name = migration.backup_name(BACKUP_SCHEMA, "credit_usage", BACKUP_TIME)
     source = read_table(spark, folder, "credit_usage")
@@ -144,7 +153,12 @@ def _backup(spark: SparkSession, wh: Warehouse, folder: str) -> tuple[str, DataF
 
 
 def table_backup(spark: SparkSession, folder: str) -> DataFrame:
-    """Copy credit_usage to a timestamped backup table and return the backup's rows."""
+    """Copy credit_usage to a timestamped backup table and return the backup's rows.
+
+    Without a source table, nothing is written and the result is empty.
+    """
+    if not _exists(spark, folder, "credit_usage"):
+        return spark.createDataFrame([], SCHEMAS["credit_usage"])
     wh = Warehouse.for_run(spark, "table_backup")
     return _backup(spark, wh, folder)[1]
 

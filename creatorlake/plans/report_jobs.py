@@ -147,7 +147,7 @@ _M = MARTS_CTE
 
 _ENRICHED_FACT = r""",
 fact_h AS (
-  SELECT f.*, coalesce(h.studio, 'Unmapped') AS studio, coalesce(h.organization, 'Unmapped') AS organization,
+  SELECT f.*, CASE WHEN h.channel_id IS NULL THEN 'Unmapped' ELSE h.studio END AS studio, CASE WHEN h.channel_id IS NULL THEN 'Unmapped' ELSE h.organization END AS organization,
          h.channel_name, h.niche
   FROM channel_fact f LEFT JOIN hierarchy h USING (channel_id)
 )"""
@@ -169,8 +169,8 @@ FROM fact_h f LEFT JOIN dim_channel d ON d.channel_key = f.channel_key
 LEFT JOIN dim_date dd ON dd.date_day = f.metric_date"""
 
 HIERARCHY_ENRICHMENT_SQL = "WITH " + _M + """
-SELECT v.video_id, v.channel_id, h.channel_name, coalesce(h.studio, 'Unmapped') AS studio,
-  coalesce(h.organization, 'Unmapped') AS organization, h.niche
+SELECT v.video_id, v.channel_id, h.channel_name, CASE WHEN h.channel_id IS NULL THEN 'Unmapped' ELSE h.studio END AS studio,
+  CASE WHEN h.channel_id IS NULL THEN 'Unmapped' ELSE h.organization END AS organization, h.niche
 FROM dim_video v LEFT JOIN hierarchy h ON h.channel_id = v.channel_id"""
 
 TRACKED_SCOPE_FILTER_SQL = "WITH " + _M + """
@@ -208,18 +208,20 @@ ch AS (
   FROM fact_h GROUP BY 1, 2
 ),
 vd AS (
-  SELECT coalesce(h.organization, 'Unmapped') AS organization, CAST(date_trunc('month', v.metric_date) AS DATE) AS month_start,
+  SELECT CASE WHEN h.channel_id IS NULL THEN 'Unmapped' ELSE h.organization END AS organization, CAST(date_trunc('month', v.metric_date) AS DATE) AS month_start,
     CAST(sum(v.daily_likes) AS BIGINT) AS likes_gained, CAST(sum(v.daily_comments) AS BIGINT) AS comments_gained
   FROM video_fact v LEFT JOIN hierarchy h ON h.channel_id = v.channel_id GROUP BY 1, 2
 ),
 pub AS (
-  SELECT coalesce(h.organization, 'Unmapped') AS organization, CAST(date_trunc('month', v.published_at) AS DATE) AS month_start,
+  SELECT CASE WHEN h.channel_id IS NULL THEN 'Unmapped' ELSE h.organization END AS organization, CAST(date_trunc('month', v.published_at) AS DATE) AS month_start,
     count(*) AS videos_published
   FROM dim_video v LEFT JOIN hierarchy h ON h.channel_id = v.channel_id WHERE v.published_at IS NOT NULL GROUP BY 1, 2
 )
 SELECT ch.organization, ch.month_start, ch.channels, ch.views_gained, ch.subscribers_gained, vd.likes_gained,
   vd.comments_gained, coalesce(pub.videos_published, 0) AS videos_published
-FROM ch LEFT JOIN vd USING (organization, month_start) LEFT JOIN pub USING (organization, month_start)"""
+FROM ch
+LEFT JOIN vd ON vd.organization IS NOT DISTINCT FROM ch.organization AND vd.month_start = ch.month_start
+LEFT JOIN pub ON pub.organization IS NOT DISTINCT FROM ch.organization AND pub.month_start = ch.month_start"""
 
 STUDIO_TOP_CHANNELS_SQL = "WITH " + _M + _ENRICHED_FACT + """,
 g AS (

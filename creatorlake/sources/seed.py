@@ -59,7 +59,9 @@ def load_hierarchy(seed: DataFrame) -> DataFrame:
 
 
 def enrich_with_hierarchy(df: DataFrame, hierarchy: DataFrame, key: str = "channel_id") -> DataFrame:
-    """Left-join business names by channel id; unmapped rows get 'Unmapped' levels.
+    """Left-join business names by channel id; channels without a row get 'Unmapped' levels.
+
+    A listed channel with a blank studio or organization keeps NULL there.
 
     The hierarchy has one row per channel, so the join never multiplies rows. The
     join strategy is left to Spark: adaptive execution broadcasts it when its
@@ -76,8 +78,8 @@ def enrich_with_hierarchy(df: DataFrame, hierarchy: DataFrame, key: str = "chann
     return joined.select(
         *[df[c] for c in df.columns if c not in ("channel_name", "studio", "organization", "niche")],
         F.col("_h_channel_name").alias("channel_name"),
-        F.coalesce(F.col("_h_studio"), F.lit(UNMAPPED)).alias("studio"),
-        F.coalesce(F.col("_h_organization"), F.lit(UNMAPPED)).alias("organization"),
+        F.when(F.col("_h_channel_id").isNull(), UNMAPPED).otherwise(F.col("_h_studio")).alias("studio"),
+        F.when(F.col("_h_channel_id").isNull(), UNMAPPED).otherwise(F.col("_h_organization")).alias("organization"),
         F.col("_h_niche").alias("niche"),
     )
 

@@ -18,7 +18,7 @@ def test_table_change_capture(spark, sf001, duck_sf001):
 def test_approx_distinct_within_five_percent(spark, sf001, duck_sf001):
     exact = dict(((r[0], r[1]), r[2]) for r in duck_sf001.execute(
         "WITH " + M.MARTS_CTE + """
-        SELECT coalesce(h.organization, 'Unmapped'), v.metric_date, count(DISTINCT v.video_id)
+        SELECT CASE WHEN h.channel_id IS NULL THEN 'Unmapped' ELSE h.organization END, v.metric_date, count(DISTINCT v.video_id)
         FROM video_fact v LEFT JOIN hierarchy h ON h.channel_id = v.channel_id GROUP BY 1, 2""").fetchall())
     got = {(r.organization, r.metric_date): r.approx_videos for r in RP.approx_distinct_videos(spark, sf001).collect()}
     assert set(got) == set(exact)
@@ -29,7 +29,7 @@ def test_approx_distinct_within_five_percent(spark, sf001, duck_sf001):
 def test_approx_quantiles_rank_bound(spark, sf001, duck_sf001):
     values = {}
     for studio, month, v in duck_sf001.execute("WITH " + M.MARTS_CTE + """,
-        f AS (SELECT f.*, coalesce(h.studio, 'Unmapped') AS studio FROM channel_fact f LEFT JOIN hierarchy h USING (channel_id))
+        f AS (SELECT f.*, CASE WHEN h.channel_id IS NULL THEN 'Unmapped' ELSE h.studio END AS studio FROM channel_fact f LEFT JOIN hierarchy h USING (channel_id))
         SELECT studio, CAST(date_trunc('month', metric_date) AS DATE), daily_views FROM f
         WHERE daily_views IS NOT NULL""").fetchall():
         values.setdefault((studio, month), []).append(v)
