@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator, Mapping
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, _parse_datatype_string
 
 from creatorlake.llm.words import pieces, text_column
@@ -47,3 +48,13 @@ def with_text_columns(
 
     keep_batches_small(docs.sparkSession)
     return docs.mapInArrow(extend, StructType([*kept, *added]))
+
+
+def set_aside(docs: DataFrame, names: tuple[str, ...]) -> DataFrame:
+    """Rename the columns of ``docs`` that a computation needs the names of."""
+    return docs.withColumnsRenamed({c: f"_own_{c}" for c in docs.columns if c.lower() in names})
+
+
+def restore(result: DataFrame, docs: DataFrame, names: tuple[str, ...]) -> DataFrame:
+    """The columns of ``docs`` in ``result``, under their own names."""
+    return result.select(*(F.col(f"_own_{c}" if c.lower() in names else c).alias(c) for c in docs.columns))

@@ -21,10 +21,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creatorlake.llm.columns import with_text_columns
+from creatorlake.llm.columns import restore, set_aside, with_text_columns
 from creatorlake.llm.words import NOT_ALPHANUMERIC, Words
 from creatorlake.sources.tables import table_path
 
+FOUND = ("n_words", "spans", "items")
 SPANS = "array<struct<first: int, end: int>>"
 
 
@@ -206,10 +207,10 @@ def cut_spans(found: DataFrame) -> DataFrame:
 
 def remove_contamination(docs: DataFrame, benchmark: DataFrame, n: int = 10) -> DataFrame:
     """``docs`` with benchmark passages cut out of ``text``; ``n_chars`` follows."""
-    clean = cut_spans(find_contamination(docs, benchmark, n))
+    clean = cut_spans(find_contamination(set_aside(docs, FOUND), benchmark, n))
     if "n_chars" in docs.columns:
         clean = clean.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
-    return clean.select(*docs.columns)
+    return restore(clean, docs, FOUND)
 
 
 def contaminated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

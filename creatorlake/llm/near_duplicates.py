@@ -238,7 +238,7 @@ def group_near_duplicates(
     own = F.struct("doc_id", "text_key")
     return found.select(
         "doc_id", "text_key", "n_shingles", "set_id", F.coalesce("group_least.doc_id", "doc_id").alias("component_id"),
-        F.coalesce(own.eqNullSafe(F.col("group_least")), F.lit(True)).alias("first"),
+        (F.col("group_least").isNull() | own.eqNullSafe(F.col("group_least"))).alias("first"),
     )
 
 

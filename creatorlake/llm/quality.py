@@ -21,12 +21,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creatorlake.llm.columns import with_text_columns
+from creatorlake.llm.columns import restore, set_aside, with_text_columns
 from creatorlake.llm.words import WHITE_SPACE, Words
 from creatorlake.sources.tables import table_path
 
 BINS = 16
 SOURCE_BINS = 256
+SCORES = ("text_score", "metadata_score", "quality_score")
 
 
 def text_features(texts: pa.Array) -> np.ndarray:
@@ -133,7 +134,7 @@ class Quality:
 def co_train(views, labels, pool, rounds: int = 4, each: int = 400, sure: float = 0.98) -> Quality:
     """``views`` and ``pool``: features per view of labelled and unlabelled documents."""
     prior = float(np.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 0.5)))
-    if labels.min(initial=1) == labels.max(initial=0):
+    if len(np.unique(labels)) < 2:
         return Quality([], prior)
     unseen = np.arange(len(labels)) % 4 == 3
     if len(np.unique(labels[unseen])) < 2 or len(np.unique(labels[~unseen])) < 2:
@@ -202,17 +203,18 @@ def train_quality(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000
 def score_quality(docs: DataFrame, model: Quality) -> DataFrame:
     """``docs`` with ``text_score``, ``metadata_score`` and ``quality_score``, from 0 to 1."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    names = "text_score", "metadata_score", "quality_score"
 
     def scores(texts: pa.Array, rows: pa.RecordBatch) -> dict[str, object]:
-        return dict(zip(names, shared.value.scores(_views(texts, rows["source_bin"], rows["lang_bin"]))))
+        return dict(zip(SCORES, shared.value.scores(_views(texts, rows["source_bin"], rows["lang_bin"]))))
 
-    return with_text_columns(_with_metadata(docs), ", ".join(f"{n} double" for n in names), scores).drop("source_bin", "lang_bin")
+    return with_text_columns(_with_metadata(docs), ", ".join(f"{n} double" for n in SCORES), scores).drop("source_bin", "lang_bin")
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, least: float = 0.3) -> DataFrame:
     """The documents that score at least ``least``, with their own columns."""
-    return score_quality(docs, train_quality(docs, labels)).where(F.col("quality_score") >= least).select(*docs.columns)
+    names = (*SCORES, "source_bin", "lang_bin")
+    scored = score_quality(set_aside(docs, names), train_quality(docs, labels))
+    return restore(scored.where(F.col("quality_score") >= least), docs, names)
 
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:

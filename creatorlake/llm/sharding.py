@@ -77,7 +77,7 @@ def number_rows(rows: DataFrame, total: int) -> DataFrame:
     )
 
 
-def shard_documents(docs: DataFrame, shards: int = 40, rounds: int = 3) -> DataFrame:
+def shard_documents(docs: DataFrame, shards: int = 40, rounds: int = 6) -> DataFrame:
     """``doc_id, size, text_crc32, shard, slot`` of every row; slots of a shard run from 0."""
     tables = Warehouse.for_run(docs.sparkSession, "balanced_shards")
     text = F.coalesce(F.col("text"), F.lit(""))
