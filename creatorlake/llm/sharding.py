@@ -25,16 +25,17 @@ STEPS = 256
 BAND_ROWS = 50_000
 
 
-def propagate(rows: DataFrame, shards: int, total: int, slack: float = 0.05) -> DataFrame:
+def propagate(rows: DataFrame, shards: int, total: int, number: int = 0, slack: float = 0.05) -> DataFrame:
     """One round: members follow the larger part of their group as far as quotas allow.
 
     ``rows`` has ``doc_id``, ``group`` and ``shard``. A group moves at once or not at all, unless
-    it would take a large part of a shard; then its members queue one by one.
+    it would take a large part of a shard; then its members queue one by one. Ties between shards
+    fall differently in each round, so that a group refused by a full shard tries another.
     """
     quota = int(total / shards * (1 + slack)) + 1
     held = rows.groupBy("group", "shard").agg(F.count("*").alias("n"))
     wishes = held.groupBy("group").agg(
-        F.max(F.struct("n", F.xxhash64("group", "shard").alias("tie"), "shard")).alias("most"), F.sum("n").alias("members")
+        F.max(F.struct("n", F.xxhash64("group", "shard", F.lit(number)).alias("tie"), "shard")).alias("most"), F.sum("n").alias("members")
     ).where("members > most.n").select("group", F.col("most.shard").alias("wish"), "members")
     queue_by = F.when(F.col("members") * 8 > quota, F.xxhash64("group", "doc_id")).otherwise(F.xxhash64("group"))
     asked = rows.join(wishes, "group", "left").select(
@@ -93,7 +94,7 @@ def shard_documents(docs: DataFrame, shards: int = 40, rounds: int = 6) -> DataF
     )
     total = rows.count()
     for k in range(rounds):
-        rows = tables.write(propagate(rows, shards, total), "scratch", f"round_{k + 1}")
+        rows = tables.write(propagate(rows, shards, total, k), "scratch", f"round_{k + 1}")
     n = max(total, 1)
     shard = F.expr(f"cast(position * {shards} div {n} as int)")
     return number_rows(rows, total).withColumn("shard", shard).select(
