@@ -87,23 +87,37 @@ def ledger_seed(spark: SparkSession, folder: str) -> DataFrame:
     return history.unionByName(wh.read("tech", "load_file_history_new"))
 
 
-def ledger_file_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Load pending files into history and record the run; returns this run's file rows."""
-    wh = Warehouse.for_run(spark, "ledger_file_load")
+def ledger_file_load(spark: SparkSession, folder: str, wh: Warehouse | None = None) -> DataFrame:
+    """Load pending files into history and record the run; returns this run's file rows.
+
+    ``wh`` keeps the ledgers and the appended history from run to run. Repeating
+    a run, also one stopped at any step, loads no response twice and records
+    each version of a file once.
+    """
+    wh = wh or Warehouse.for_run(spark, "ledger_file_load")
     files = read_table(spark, folder, "landing_files")
-    file_history = read_table(spark, folder, "load_file_history")
-    fp = ledger.file_fingerprints(files)
-    pending = wh.write(ledger.pending_file_loads(fp, file_history), "tech", "pending")
-    checked = wh.write(ledger.validate_pending(pending, files).drop("content"), "tech", "checked")
+    file_history = read_table(spark, folder, "load_file_history").select(*ledger.FILE_LEDGER_COLUMNS)
+    if wh.exists("tech", "load_file_history"):
+        file_history = file_history.unionByName(
+            wh.read("tech", "load_file_history").select(*ledger.FILE_LEDGER_COLUMNS)
+        )
+    pending = ledger.pending_file_loads(ledger.file_fingerprints(files), file_history)
+    recorded = file_history.filter(F.col("run_id") == LOAD_RUN_ID).select("file_path", "file_hash")
+    pending = wh.write(pending.join(recorded, ["file_path", "file_hash"], "left_anti"), "scratch", "pending")
+    checked = wh.write(ledger.validate_pending(pending, files).drop("content"), "scratch", "checked")
     ok = files.join(checked.filter(F.col("status") == ledger.SUCCESS).select("file_path"), "file_path", "left_semi")
-    history = inputs.raw(spark, folder)
+    history = inputs.raw(spark, folder).select(*incremental.HISTORY_COLUMNS)
+    if wh.exists("raw", "api_responses"):
+        history = history.unionByName(wh.read("raw", "api_responses").select(*incremental.HISTORY_COLUMNS))
     new_rows = incremental.new_history_rows(history, incremental.history_rows_from_files(ok, _run_time()))
     wh.write(new_rows, "raw", "api_responses", mode="append", partition_by=["extract_date"])
     rows = ledger.file_ledger_rows(checked.orderBy("load_order"), LOAD_RUN_ID, _run_time())
-    wh.write(rows, "tech", "load_file_history", mode="append")
-    run = ledger.run_row(spark, rows, LOAD_RUN_ID, "landing", "0" * 40, _run_time(), "main")
-    wh.write(run, "tech", "load_runs", mode="append")
-    return wh.read("tech", "load_file_history").select(*ledger.FILE_LEDGER_COLUMNS)
+    loaded = wh.write(rows, "tech", "load_file_history", mode="append").select(*ledger.FILE_LEDGER_COLUMNS)
+    loaded = loaded.filter(F.col("run_id") == LOAD_RUN_ID)
+    # The run's row follows from all its file rows, so a repeated run writes the same one.
+    run = ledger.run_row(spark, loaded, LOAD_RUN_ID, "landing", "0" * 40, _run_time(), "main")
+    wh.overwrite_partitions(run, "tech", "load_runs", ["run_id"])
+    return loaded
 
 
 def load_run_audit(spark: SparkSession, folder: str) -> DataFrame:

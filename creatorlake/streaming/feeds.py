@@ -10,12 +10,10 @@ or is an idempotent upsert: a replayed batch rewrites the same rows.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creatorlake.maintenance import init_channel_state, refresh_channel_fact
+from creatorlake.maintenance import has_channel_state, init_channel_state, refresh_channel_fact
 from creatorlake.operators import credits, models, quality
 from creatorlake.sources.tables import SCHEMAS
 from creatorlake.warehouse import Warehouse
@@ -46,40 +44,49 @@ def raw_change_feed(spark: SparkSession, source: str, wh: Warehouse, checkpoint:
     return spark.read.schema(SCHEMAS["api_responses"]).parquet(sink)
 
 
+def _write_batch(df: DataFrame, batch_id: int, path: str) -> None:
+    """Store rows in the micro-batch's own partition; a replayed batch replaces it."""
+    (df.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
+
+
+def _newest(rows: DataFrame, key: list[str]) -> DataFrame:
+    """The rows that the latest micro-batch wrote for each key."""
+    last = rows.groupBy(*key).agg(F.max("batch_id").alias("batch_id"))
+    return rows.join(last, [*key, "batch_id"], "left_semi").drop("batch_id")
+
+
 class ChannelFactStream:
     """Keeps ``fct_channel_daily`` current from the history stream.
 
     Every micro-batch is stored under its batch id (replay-safe), then the
     facts of the channels it touches are recomputed from the stored rows and
-    the changed rows are upserted; alerts for those channels are replaced.
+    the changed rows are upserted. Each batch also writes the alerts of all its
+    channels, with an empty row for a channel that has none, and the latest
+    batch of a channel holds its current alerts.
     """
 
+    ALERTS = "channel_id STRING, metric_date DATE, gap_days INT, view_count BIGINT, daily_views BIGINT, batch_id BIGINT"
+
     def __init__(self, spark: SparkSession, wh: Warehouse, hierarchy: DataFrame):
         self.spark = spark
         self.wh = wh
         self.hierarchy = hierarchy
         self.rows_path = wh.path("stream", "history")
-
-    def _init_state(self) -> None:
-        if not self.wh.exists("mart", "fct_channel_daily"):
-            empty = self.spark.createDataFrame([], SCHEMAS["api_responses"])
-            fact = init_channel_state(self.wh, empty, self.hierarchy)
-            self.wh.write(quality.negative_daily_views_check(fact), "alerts", "negative_daily_views")
+        self.alerts_path = wh.path("alerts", "negative_daily_views")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._init_state()
-        # Replay-safe: the batch is stored in its own partition, overwritten on replay.
-        (batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(self.rows_path))
-        mine = self.spark.read.parquet(os.path.join(self.rows_path, f"batch_id={batch_id}"))
+        if not has_channel_state(self.wh):
+            init_channel_state(self.wh, self.spark.createDataFrame([], SCHEMAS["api_responses"]), self.hierarchy)
+        _write_batch(batch, batch_id, self.rows_path)
+        stored = self.spark.read.schema(SCHEMAS["api_responses"] + ", batch_id BIGINT").parquet(self.rows_path)
+        mine = stored.filter(F.col("batch_id") == batch_id).drop("batch_id")
         refresh_channel_fact(self.wh, mine, self.hierarchy, report_changes=False)
-        touched = self.wh.read("scratch", "changed").select("channel_id").distinct()
-        fact = self.wh.read("mart", "fct_channel_daily")
-        old = self.wh.read("alerts", "negative_daily_views")
-        kept = old.join(touched, "channel_id", "left_anti")
-        fresh = quality.negative_daily_views_check(fact.join(touched, "channel_id", "left_semi"))
-        self.wh.write(kept.unionByName(fresh.select(*kept.columns)), "scratch", "alerts")
-        self.wh.write(self.wh.read("scratch", "alerts"), "alerts", "negative_daily_views")
+        # All channels of the batch, not only changed ones: a replayed batch changes nothing.
+        touched = self.wh.read("scratch", "batch").select("channel_id").distinct()
+        fact = self.wh.read("mart", "fct_channel_daily").join(touched, "channel_id", "left_semi")
+        alerts = touched.join(quality.negative_daily_views_check(fact), "channel_id", "left")
+        _write_batch(alerts, batch_id, self.alerts_path)
 
     def run(self, source: str, checkpoint: str, max_files: int | None = None) -> None:
         stream = _stream(self.spark, "api_responses", source, max_files)
@@ -89,15 +96,17 @@ class ChannelFactStream:
         return self.wh.read("mart", "fct_channel_daily").select(*models.CHANNEL_FACT_COLUMNS)
 
     def alerts(self) -> DataFrame:
-        return self.wh.read("alerts", "negative_daily_views")
+        rows = self.spark.read.schema(self.ALERTS).parquet(self.alerts_path)
+        return _newest(rows, ["channel_id"]).filter(F.col("metric_date").isNotNull())
 
 
 class QuotaStatusStream:
     """Keeps each warehouse's month-to-date quota status current from the usage stream.
 
     Usage ids already stored are dropped (a row delivered twice counts once,
-    across restarts); affected warehouse-months are recomputed from the stored
-    usage of those months and replaced in the status table.
+    across restarts). Each batch recomputes the warehouse-months it touches from
+    their stored usage and writes only those; the latest batch of a month holds
+    its current status.
     """
 
     def __init__(self, spark: SparkSession, wh: Warehouse, monitors: DataFrame):
@@ -105,35 +114,30 @@ class QuotaStatusStream:
         self.wh = wh
         self.monitors = monitors
         self.usage_path = wh.path("stream", "credit_usage")
+        self.status_path = wh.path("state", "quota_status")
 
     def stored_usage(self) -> DataFrame:
         return self.spark.read.schema(SCHEMAS["credit_usage"] + ", batch_id BIGINT").parquet(self.usage_path)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        fresh = batch.dropDuplicates(["usage_id"])
         if self.wh.exists("stream", "credit_usage"):
             earlier = self.stored_usage().filter(F.col("batch_id") != batch_id).select("usage_id")
-            fresh = batch.dropDuplicates(["usage_id"]).join(earlier, "usage_id", "left_anti")
-        else:
-            fresh = batch.dropDuplicates(["usage_id"])
-        (fresh.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(self.usage_path))
-        stored = self.stored_usage().drop("batch_id")
-        mine = self.spark.read.parquet(os.path.join(self.usage_path, f"batch_id={batch_id}"))
-        months = mine.select("warehouse_name", F.trunc(F.to_date("start_time"), "month").alias("month_start")).distinct()
-        affected = stored.join(
-            months, (stored["warehouse_name"] == months["warehouse_name"])
-            & (F.trunc(F.to_date(stored["start_time"]), "month") == months["month_start"]), "left_semi"
+            fresh = fresh.join(earlier, "usage_id", "left_anti")
+        _write_batch(fresh, batch_id, self.usage_path)
+        stored = self.stored_usage()
+        month = F.trunc(F.to_date("start_time"), "month").alias("month_start")
+        months = stored.filter(F.col("batch_id") == batch_id).select("warehouse_name", month).distinct()
+        affected = (
+            stored.drop("batch_id").select("*", month)
+            .join(months, ["warehouse_name", "month_start"], "left_semi").drop("month_start")
         )
         status = credits.month_status(credits.credit_quota_monitor(affected, self.monitors))
-        if self.wh.exists("state", "quota_status"):
-            old = self.wh.read("state", "quota_status").join(months, ["warehouse_name", "month_start"], "left_anti")
-            status = old.unionByName(status)
-        self.wh.write(status, "scratch", "quota_status")
-        self.wh.write(self.wh.read("scratch", "quota_status"), "state", "quota_status")
+        _write_batch(status, batch_id, self.status_path)
 
     def run(self, source: str, checkpoint: str, max_files: int | None = None) -> None:
         stream = _stream(self.spark, "credit_usage", source, max_files)
         run_available(stream.writeStream.foreachBatch(self.process).option("checkpointLocation", checkpoint))
 
     def status(self) -> DataFrame:
-        return self.wh.read("state", "quota_status")
+        return _newest(self.spark.read.parquet(self.status_path), ["warehouse_name", "month_start"])

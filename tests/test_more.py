@@ -8,6 +8,7 @@ from creatorlake.plans import ops_jobs as O
 from creatorlake.plans import publish_jobs as P
 from creatorlake.plans import refresh_jobs as R
 from creatorlake.plans import report_jobs as RP
+from creatorlake.warehouse import Warehouse
 from tests.compare import assert_same_rows
 
 
@@ -70,19 +71,15 @@ def test_mart_publish_counts(spark, sf001, duck_sf001):
 
 
 def test_ledger_file_load_second_run_is_empty(spark, sf001):
-    from creatorlake.operators import ledger
-    from creatorlake.sources.tables import read_table
-
-    first = O.ledger_file_load(spark, sf001)
-    statuses = {r.status for r in first.collect()}
-    assert "SUCCESS" in statuses and "FAILED" in statuses
-    assert first.filter((F.col("status") == "FAILED") & F.col("error_message").isNull()).count() == 0
-    files = read_table(spark, sf001, "landing_files")
-    ledger_after = read_table(spark, sf001, "load_file_history").unionByName(first)
-    fp = ledger.file_fingerprints(files)
-    again = ledger.pending_file_loads(fp, ledger_after)
-    # Only files that failed stay pending; they fail again and load nothing.
-    assert again.filter(F.col("reason") != "failed").count() == 0
+    wh = Warehouse.for_run(spark, "load_twice")
+    first = [tuple(r) for r in O.ledger_file_load(spark, sf001, wh).collect()]
+    assert {r[3] for r in first} == {"SUCCESS", "FAILED"}
+    assert all(r[4] for r in first if r[3] == "FAILED")
+    loaded = wh.read("raw", "api_responses").count()
+    second = [tuple(r) for r in O.ledger_file_load(spark, sf001, wh).collect()]
+    assert sorted(first, key=str) == sorted(second, key=str)
+    assert wh.read("raw", "api_responses").count() == loaded > 0
+    assert wh.read("tech", "load_runs").count() == 1
 
 
 def test_staging_view_sql_matches_dataframe_staging(spark, sf001):
