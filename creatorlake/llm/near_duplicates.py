@@ -7,8 +7,9 @@ groups are what links connect. Texts with equal sets are one from the start.
 Candidates come from trees that are independent of each other. At each node, documents branch
 by their smallest token under some hash functions, so that similar sets take the same path with
 a chance equal to their similarity. Branching goes on where many documents meet; where few do,
-all are compared by their smallest tokens. What looks similar is gathered in clusters, each set
-once, and links are confirmed on full sets; a large cluster is compared block by block.
+all are compared by their smallest tokens, and where most are alike, they are kept together. What
+looks similar is gathered in clusters, each set once, and links are confirmed on full sets; a
+large cluster is compared block by block.
 
 Null texts and texts without words are linked with nothing. Repeated rows are in one group.
 """
@@ -33,6 +34,8 @@ FUNCTIONS = 32
 _FACTORS = np.random.default_rng(11).integers(1, 2**62, FUNCTIONS).astype(np.uint64) * np.uint64(2) + np.uint64(1)
 # Rows up to which a table of two numbers a row is sent to all tasks instead of being shuffled.
 SMALL_ROWS = 1_000_000
+# Sets of a large node whose smallest tokens show how alike the node's sets are.
+SAMPLE = 500
 
 
 def shingle_sets(texts: pa.Array, n: int) -> Iterator[np.ndarray]:
@@ -119,7 +122,13 @@ def candidate_links(sets: DataFrame, tables: Warehouse, percent: int, trees: int
     """Links between sets that look similar; ``sets`` has set_id, n_shingles and minima."""
     at = lambda k: F.element_at("minima", k + 1)
     nodes = sets.select("set_id", "n_shingles", "minima", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("tree"))
-    nodes = nodes.select(F.xxhash64("tree", at(F.col("tree"))).alias("path"), "set_id", "n_shingles", "minima")
+    # The bits of ``used`` are the functions that led to the node; all its sets agree on them.
+    nodes = nodes.select(
+        F.xxhash64("tree", at(F.col("tree"))).alias("path"), F.expr("shiftleft(1, tree)").alias("used"), "set_id", "n_shingles", "minima"
+    )
+    # At a similarity of 80 %, one pair in 40,000 has fewer than half of its smallest tokens in common.
+    alike = (percent - 30) / 100
+    depth = min(depth, FUNCTIONS - 2)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for node in _runs(batches, 1):
@@ -130,11 +139,18 @@ def candidate_links(sets: DataFrame, tables: Warehouse, percent: int, trees: int
             same = np.zeros(close.shape, np.uint8)
             for column in minima.T:
                 same += column == column[:, None]
-            # At a similarity of 80 %, one pair in 40,000 has fewer than half of them in common.
-            found = _spanning(node["set_id"], close & (same >= FUNCTIONS * (percent - 30) / 100))
+            found = _spanning(node["set_id"], close & (same >= FUNCTIONS * alike))
             if found:
                 yield found
 
+    def find_dense(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for node in _runs(batches, 1):
+            used, pairs = node["used"][0].as_py(), len(node) * (len(node) - 1)
+            minima = node["minima"].combine_chunks().flatten().to_numpy().reshape(len(node), FUNCTIONS)
+            counts = [np.unique(minima[:, k], return_counts=True)[1] for k in range(FUNCTIONS) if not used >> k & 1]
+            if pairs and sum(int((c * (c - 1)).sum()) for c in counts) >= alike * pairs * len(counts):
+                yield pa.record_batch({"path": node["path"].combine_chunks()[:1], "head": node["set_id"].combine_chunks()[:1]})
+
     links = None
     for level in range(depth + 1):
         sizes = nodes.groupBy("path").agg(F.count("*").alias("members")).where("members > 1")
@@ -151,14 +167,25 @@ def candidate_links(sets: DataFrame, tables: Warehouse, percent: int, trees: int
         large = nodes.where(F.col("members") > node_rows)
         if last or large.isEmpty():
             return links
-        # 1.25 functions a node: a pair at 80 % still shares one path on average, while a group of
-        # less similar sets thins out instead of multiplying.
-        first, second = (F.pmod(F.xxhash64("path", F.lit(k)), F.lit(FUNCTIONS)).cast("int") for k in range(2))
-        both = F.pmod(F.xxhash64("path", F.lit(2)), F.lit(100)) < 100 * 100 / percent - 100
-        chosen = F.explode(F.when(both, F.array(first, second)).otherwise(F.array(first)))
-        nodes = large.select("*", chosen.alias("function")).select(
-            F.xxhash64("path", "function", at(F.col("function"))).alias("path"), "set_id", "n_shingles", "minima"
-        ).distinct()
+        # Where the average pair is alike, comparing would connect nearly all sets, and branching
+        # would multiply them: they are linked as they are, and confirmed on full sets later.
+        sample = large.where(F.pmod(F.xxhash64("set_id"), "members") < SAMPLE).select("path", "used", "set_id", "minima")
+        dense = tables.write(
+            sample.repartition("path").sortWithinPartitions("path", "set_id").mapInArrow(find_dense, "path long, head binary"),
+            "scratch", f"dense_{level}",
+        )
+        links = links.unionAll(large.join(dense, "path").where("set_id != head").select(F.col("set_id").alias("a"), F.col("head").alias("b")))
+        # Two functions a node: a pair at 80 % shares 1.6 times as many paths on each level, so that
+        # its chance of meeting doesn't fall with depth.
+        free = F.expr(f"filter(sequence(0, {FUNCTIONS - 1}), k -> (used & shiftleft(1, k)) = 0)")
+        first = F.pmod(F.xxhash64("path", F.lit(0)), F.size("free"))
+        second = F.pmod(first + 1 + F.pmod(F.xxhash64("path", F.lit(1)), F.size("free") - 1), F.size("free"))
+        branches = large.join(dense, "path", "left_anti").withColumn("free", free)
+        branches = branches.withColumn("function", F.explode(F.array(*(F.get("free", k.cast("int")) for k in (first, second)))))
+        nodes = branches.select(
+            F.xxhash64("path", "function", at(F.col("function"))).alias("path"), F.expr("used | shiftleft(1, function)").alias("used"),
+            "set_id", "n_shingles", "minima",
+        )
 
 
 def _in_blocks(rows: DataFrame, group: str, members: str, limit: int) -> DataFrame:
