@@ -208,14 +208,15 @@ def confirmed_links(docs: DataFrame, members: DataFrame, n: int, percent: int, b
                 yield found
 
     sizes = members.groupBy("cluster").agg(F.count("*").alias("members"))
-    wanted = _in_blocks(members.join(sizes, "cluster"), "cluster", "members", block_rows)
-    wanted = wanted.select("doc_id", "text_key", "set_id", F.xxhash64("cluster").alias("group"), "one", "two")
+    wanted = members.join(sizes, "cluster").select("doc_id", "text_key", "set_id", F.xxhash64("cluster").alias("group"), "members")
     texts = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_key"))
     if members.count() <= SMALL_ROWS:
         wanted = F.broadcast(wanted)
+    # Sets are dealt into blocks after the join: a cluster has many more rows in blocks than sets.
+    found = _in_blocks(texts.join(wanted, ["doc_id", "text_key"]), "group", "members", block_rows)
     keys = ["group", "one", "two"]
     return (
-        texts.join(wanted, ["doc_id", "text_key"]).select(*keys, "set_id", "text").repartition(*keys)
+        found.select(*keys, "set_id", "text").repartition(*keys)
         .sortWithinPartitions(*keys, "set_id").mapInArrow(confirm, "a binary, b binary")
     )
 
