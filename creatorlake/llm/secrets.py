@@ -2,7 +2,8 @@
 
 Patterns find assigned credentials, access keys and long hexadecimal strings. Besides, every
 string of at least 16 credential characters with a digit is a candidate. A convolutional
-network reads its characters and those around it, and adds those that look like secrets. It is
+network reads its characters and those around it, and adds those that look like secrets; a long
+candidate is read in overlapping parts, and one part that looks like a secret is enough. It is
 fitted to findings made from the templates below and to candidates of a sample of the corpus,
 labelled by the patterns. Its scores are calibrated on findings that it hasn't learnt from, and
 its threshold is the highest that still finds the wanted share of them.
@@ -41,6 +42,8 @@ TEMPLATES = """
 1|private_key: {xxxxxxxxxxxxxxxxxxxxxxxxxxxxxxxxxxxxxxxxxxxxxxxxxxxxxxxxxxx=}
 1|use pwd {xxxxxxxxxxxxxxxxxxxx} to log in
 1|auth={hhhhhhhhhhhhhhhhhhhhhhhhhhhhhhhh}
+1|PRODUCTION_DATA{BASE_LOGIN=xxxxxxxxxxxxxxxxxxxxx}
+1|wwwwww/wwwwww{ww/wwww=xxxxxxxxxxxxxxxxxxxxxxxx}
 0|order number {9999999999999999} was sent
 0|wwww ww {9999999999999999} www wwwww ww
 0|wwwww, www {9999999999999999}. Www ww
@@ -49,6 +52,8 @@ TEMPLATES = """
 0|see chapter {wwwwwwww_wwwww_9} for details
 0|www ww {wwwwwwwwwwwww9} www ww wwww
 0|file {wwww/wwwwww/wwww/99} was moved
+0|see wwwwww/wwwwwwww/wwww{www/wwwwwwww_wwwwww/wwwww}/www
+0|wwwwww-wwwww-wwwwww{www/wwwwwwww-wwwww-www-99} www
 0|on {9999-99-99_99-99-99} the run ended
 0|row id {hhhhhhhh-hhhh-hhhh-hhhh-hhhhhhhhhhhh} in the table
 0|isbn {999-9-99-999999-9} in print
@@ -76,10 +81,16 @@ def candidates(text: str) -> Iterator[tuple[int, int]]:
             yield found.span()
 
 
+def parts(start: int, end: int) -> list[tuple[int, int]]:
+    """Spans that a window can hold and that cover a candidate; each overlaps the next by half or more."""
+    last = max(start, end - INSIDE)
+    return [(at, min(at + INSIDE, end)) for at in (*range(start, last, INSIDE // 2), last)]
+
+
 def window(text: str, start: int, end: int) -> np.ndarray:
-    """Character codes before, in and after a candidate, padded."""
-    parts = text[max(0, start - BEFORE) : start].rjust(BEFORE, "\x80"), text[start : min(end, start + INSIDE)].ljust(INSIDE, "\x80"), text[end : end + AFTER].ljust(AFTER, "\x80")
-    codes = np.array([ord(c) for c in "".join(parts)])
+    """Character codes before, in and after a candidate or a part of one, padded."""
+    pieces = text[max(0, start - BEFORE) : start].rjust(BEFORE, "\x80"), text[start : min(end, start + INSIDE)].ljust(INSIDE, "\x80"), text[end : end + AFTER].ljust(AFTER, "\x80")
+    codes = np.array([ord(c) for c in "".join(pieces)])
     return np.where(codes > 128, 129, codes)
 
 
@@ -95,7 +106,8 @@ def template_findings(copies: int = 60, seed: int = 3) -> tuple[np.ndarray, np.n
             fill = lambda part: "".join(str(rng.choice(list(alphabet[c]))) if c in alphabet else c for c in part)
             inner = fill(text[at + 1 : to + 1])
             around = [re.sub("w{2,}", lambda m: fill(m[0]), x) for x in (text[:at], text[to + 2 :])]
-            windows.append(window(around[0] + inner + around[1], at, to))
+            some = parts(at, to)
+            windows.append(window(around[0] + inner + around[1], *some[rng.integers(len(some))]))
             labels.append(int(label))
     return np.array(windows), np.array(labels, float)
 
@@ -161,9 +173,11 @@ def train_secrets(docs: DataFrame, max_docs: int = 5_000, recall: float = 0.95)
         found = []
         for text in texts.to_pylist():
             known = known_secrets(text)
+            # One part of each candidate, so that none is both learnt from and used to calibrate.
+            chosen = [(some := parts(*span))[sum(span) % len(some)] for span in candidates(text)]
             found.append([
                 [int(any(s < end and start < e for _, s, e in known)), *window(text, start, end).tolist()]
-                for start, end in candidates(text)
+                for start, end in chosen
             ])
         return {"findings": pa.array(found, pa.list_(pa.list_(pa.int32())))}
 
@@ -185,12 +199,15 @@ def _spans(network: Network, texts: list[str]) -> list[list[tuple[str, int, int]
     for row, text in enumerate(texts):
         known = known_secrets(text)
         found.append(known)
-        asked += [(row, s, e) for s, e in candidates(text) if not any(s < end and start < e for _, start, end in known)]
+        asked += [
+            (row, s, e, part) for s, e in candidates(text)
+            if not any(s < end and start < e for _, start, end in known) for part in parts(s, e)
+        ]
     for at in range(0, len(asked), 2_000):
         some = asked[at : at + 2_000]
-        scores = network.scores(np.array([window(texts[row], s, e) for row, s, e in some]))
-        for (row, s, e), score in zip(some, scores):
-            if score >= network.threshold:
+        scores = network.scores(np.array([window(texts[row], *part) for row, _, _, part in some]))
+        for (row, s, e, _), score in zip(some, scores):
+            if score >= network.threshold and ("model", s, e) not in found[row][-1:]:
                 found[row] = [*found[row], ("model", s, e)]
     return [sorted(x, key=lambda s: (s[1], KINDS.index(s[0]))) for x in found]
 
