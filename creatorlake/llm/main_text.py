@@ -30,13 +30,18 @@ EMPTY = set("area base br col embed hr img input link meta param source track wb
 SKIPPED = set("script style noscript template svg math head title textarea select option button iframe object canvas audio video".split())
 ARTICLE = {"article", "main"}
 APART = {"nav", "header", "footer", "aside", "form", "menu", "dialog"}
-# Words in an element's class, id or role that mark what stands beside an article.
+TITLES = {"h1", "h2", "h3", "h4", "h5", "h6"}
+# Words in an element's class, id or role that mark what stands beside an article; "no-sidebar" and
+# the like tell of the page's layout.
 APART_NAMES = re.compile(
-    r"(?<![a-z])(ads?|advert\w*|banner|sponsor\w*|promo\w*|side-?bar|nav\w*|menu|breadcrumbs?|header|masthead|footer"
+    r"(?<![a-z])(?<!no-)(?<!has-)(?<!with-)(?<!without-)(ads?|advert\w*|banner|sponsor\w*|promo\w*|side-?bar|nav\w*|menu|breadcrumbs?|header|masthead|footer"
     r"|comments?|disqus|repl(?:y|ies)|respond|cookies?|consent|notices?|alert|popup|modal|subscribe|newsletter|share"
     r"|sharing|social|related|recommend\w*|widget|login|signup|search|pagination|pager|complementary|contentinfo)(?![a-z])",
     re.IGNORECASE,
 )
+# Elements that hold articles of their own: readers' comments and teasers of other pages.
+OTHER_ARTICLES = re.compile(r"(?<![a-z])(comments?|disqus|repl(?:y|ies)|respond|related|recommend\w*)(?![a-z])", re.IGNORECASE)
+COMMENTS_ID = re.compile(r"comments?|respond|disqus_thread", re.IGNORECASE)
 ARTICLE_NAMES = re.compile(r"(?<![a-z])(article|main|content|post|entry|story)(?:-?(?:body|text|content))?(?![a-z])", re.IGNORECASE)
 NAMING = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 # What stands in a tag: quoted values may hold ">", and also "<" if they are short, so that an
@@ -45,7 +50,8 @@ WITHIN = r"""(?:[^<>"']|"[^"<]*"|'[^'<]*'|"[^"]{0,500}"|'[^']{0,500}')*+"""
 TOKEN = re.compile(rf"""<!--|<(/?)([a-zA-Z][^\s/<>]*)({WITHIN})>|<[!?][^<>]*>""")
 CLOSINGS = {name: re.compile(rf"</{name}\s*>", re.IGNORECASE) for name in SKIPPED}
 
-OUTSIDE, INSIDE, BESIDE = 0, 1, 2
+# NAMED is beside the article by an element's names only, which an article within it overrules.
+OUTSIDE, INSIDE, BESIDE, NAMED = 0, 1, 2, 3
 FEATURES = "place words links words_before links_before words_after links_after".split()
 # Labelled blocks. place: 0 neither in an article nor in an element that stands beside one,
 # 1 in an article, 2 beside. words and links (share of the words in links) are the block's own
@@ -131,7 +137,7 @@ def text_blocks(page: str) -> list[tuple[str, int, int, int]]:
     blocks: list[tuple[str, int, int, int]] = []
     parts: list[str] = []
     linked = 0
-    link = False
+    link = article_seen = False
     open_elements: list[tuple[str, int]] = []
     still_open: Counter[str] = Counter()
     never_closed: set[str] = set()
@@ -145,7 +151,7 @@ def text_blocks(page: str) -> list[tuple[str, int, int, int]]:
         if parts:
             words = references.unescape("".join(parts)).split()
             if words:
-                blocks.append((" ".join(words), place(), len(words), min(linked, len(words))))
+                blocks.append((" ".join(words), min(place(), BESIDE), len(words), min(linked, len(words))))
             parts.clear()
         linked = 0
 
@@ -193,13 +199,22 @@ def text_blocks(page: str) -> list[tuple[str, int, int, int]]:
             continue
         if name in EMPTY or token[3].endswith("/") or name == "p":
             continue
-        names = " ".join(filter(None, (x for found in NAMING.findall(token[3]) for x in found)))
         inside = place()
+        named = [(found[0][:2].lower() == "id", found[1] or found[2] or found[3] or "") for found in NAMING.finditer(token[3])]
+        if inside == INSIDE and name in TITLES:
+            named = []
+        elif inside == INSIDE and name == "section":
+            # Its id comes from its title, unless it is the usual one of the readers' comments.
+            named = [(is_id, x) for is_id, x in named if not is_id or COMMENTS_ID.fullmatch(x)]
+        names = " ".join(x for _, x in named)
         if inside != BESIDE and name not in ("html", "body"):
             if name in ARTICLE or inside == OUTSIDE and ARTICLE_NAMES.search(names) and not APART_NAMES.search(names):
                 inside = INSIDE
-            elif name in APART or names and APART_NAMES.search(names):
+            elif name in APART:
                 inside = BESIDE
+            elif names and APART_NAMES.search(names):
+                inside = BESIDE if article_seen and OTHER_ARTICLES.search(names) else NAMED
+        article_seen |= name == "article"
         if name in INLINE and inside != place():
             finish()
         open_elements.append((name, inside))

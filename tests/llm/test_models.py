@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from creatorlake.llm.main_text import extract_main_text
+from creatorlake.llm.main_text import article_text, default_tree, extract_main_text
 from creatorlake.llm.nearest import nearest_neighbours, usable
 from creatorlake.llm.quality import keep_good, score_quality, train_quality
 from creatorlake.llm.sharding import shard_documents
@@ -70,6 +70,20 @@ def test_main_text_of_pages(spark):
     assert sorted((r.page_id, r.text, r.n_chars) for r in extract_main_text(rows).collect()) == [(1, text, len(text))] * 2 + [(2, "", 0), (3, "", 0)]
 
 
+@pytest.mark.parametrize("page", [
+    '<div class="site no-sidebar"><article>{}</article></div>',
+    '<div class="left-sidebar"><nav>Home</nav><main>{}</main></div>',
+    '<div class="site no-sidebar"><div class="content">{}</div></div>',
+    '<article>{}</article><section class="comments"><article><p>I liked this a lot, thank you.</p></article></section>',
+    '<article>{}<section id="comments"><p>I liked this a lot, thank you.</p></section></article>',
+])
+def test_names_of_elements_do_not_hide_the_article(page):
+    inner = """<p>One two three four five six seven eight nine ten.</p><section id="related-work"><h2 id="social-impact">Impact</h2>
+    <p>Others have written about this at some length before.</p></section>"""
+    text = "One two three four five six seven eight nine ten.\nImpact\nOthers have written about this at some length before."
+    assert article_text(page.format(inner), default_tree()) == text
+
+
 def labelled(spark, bad):
     """600 documents, of which every fourth has ``bad`` done to its text."""
     rng = random.Random(4)
