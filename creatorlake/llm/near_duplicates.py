@@ -208,12 +208,15 @@ def confirmed_links(docs: DataFrame, members: DataFrame, n: int, percent: int, b
                 yield found
 
     sizes = members.groupBy("cluster").agg(F.count("*").alias("members"))
-    wanted = members.join(sizes, "cluster").select("doc_id", "text_key", "set_id", F.xxhash64("cluster").alias("group"), "members")
+    wanted = members.join(sizes, "cluster").select(
+        F.col("doc_id").alias("of_id"), F.col("text_key").alias("of_key"), "set_id", F.xxhash64("cluster").alias("group"), "members"
+    )
     texts = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_key"))
     if members.count() <= SMALL_ROWS:
         wanted = F.broadcast(wanted)
     # Sets are dealt into blocks after the join: a cluster has many more rows in blocks than sets.
-    found = _in_blocks(texts.join(wanted, ["doc_id", "text_key"]), "group", "members", block_rows)
+    same = (F.col("text_key") == F.col("of_key")) & F.col("doc_id").eqNullSafe(F.col("of_id"))
+    found = _in_blocks(texts.join(wanted, same), "group", "members", block_rows)
     keys = ["group", "one", "two"]
     return (
         found.select(*keys, "set_id", "text").repartition(*keys)
@@ -245,13 +248,15 @@ def group_near_duplicates(
     """``doc_id, text_key, n_shingles, set_id, component_id, first`` of each row of ``docs``.
 
     ``component_id`` is the smallest doc_id of the row's group. ``first`` marks the rows that
-    have the group's first id and text; repeated rows are all marked.
+    have the group's first id and text; repeated rows are all marked. Rows without an id belong to
+    groups like others, but are first only in groups without any id.
     """
+    own = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "text_key")
     tables = Warehouse.for_run(docs.sparkSession, "near_duplicates")
     rows = tables.write(describe(docs, n), "scratch", "rows")
     sets = tables.write(
         rows.where("set_id IS NOT NULL").groupBy("set_id").agg(
-            F.min(F.struct("doc_id", "text_key")).alias("least"), F.first("n_shingles").alias("n_shingles"), F.first("minima").alias("minima")
+            F.min(own).alias("least"), F.first("n_shingles").alias("n_shingles"), F.first("minima").alias("minima")
         ),
         "scratch", "sets",
     )
@@ -263,7 +268,6 @@ def group_near_duplicates(
     named = named.withColumn("component", F.coalesce("component", "set_id"))
     least = named.groupBy("component").agg(F.min("least").alias("group_least"))
     found = rows.drop("minima").join(named.join(least, "component").select("set_id", "group_least"), "set_id", "left")
-    own = F.struct("doc_id", "text_key")
     return found.select(
         "doc_id", "text_key", "n_shingles", "set_id", F.coalesce("group_least.doc_id", "doc_id").alias("component_id"),
         (F.col("group_least").isNull() | own.eqNullSafe(F.col("group_least"))).alias("first"),
@@ -278,15 +282,17 @@ def drop_near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> Data
         found.where(F.col("first") & F.col("set_id").isNotNull()).groupBy("doc_id", "text_key").agg(F.count("*").alias("rows"))
         .where("rows > 1").select("doc_id", "text_key")
     )
-    keyed = docs.withColumns({"_id": F.col("doc_id").cast("long"), "_key": F.xxhash64("text")})
+    # Names longer than any of the table's own.
+    own_id, own_key = (max(docs.columns, key=len) + end for end in ("_id", "_key"))
+    keyed = docs.withColumns({own_id: F.col("doc_id").cast("long"), own_key: F.xxhash64("text")})
 
     def matching(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-        same = [rows["_id"].eqNullSafe(keys["doc_id"]), rows["_key"] == keys["text_key"]]
+        same = [rows[own_id].eqNullSafe(keys["doc_id"]), rows[own_key] == keys["text_key"]]
         return rows.join(F.broadcast(keys) if keys.count() <= SMALL_ROWS else keys, same, how)
 
     kept = matching(keyed, gone, "left_anti")
     if not repeated.isEmpty():
-        once = matching(kept, repeated, "left_semi").dropDuplicates(["_id", "_key"])
+        once = matching(kept, repeated, "left_semi").dropDuplicates([own_id, own_key])
         kept = matching(kept, repeated, "left_anti").unionAll(once)
     return kept.select(*docs.columns)
 
