@@ -12,12 +12,14 @@ Null and empty texts are the end token alone. Repeated rows are packed as often
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,12 +48,13 @@ class WordTokens:
 
     Such a tokenizer never joins letters and signs, so that parts of words can be tokenized once
     and remembered. Words with an apostrophe or with characters whose kind isn't known here stay
-    whole. At most ``limit`` parts are remembered.
+    whole. At most ``limit`` parts are remembered. Texts that spell out one of the tokenizer's
+    special tokens are given to it whole.
     """
 
     def __init__(self, definition: str, limit: int = 1_000_000):
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [token["content"] for token in json.loads(definition)["added_tokens"]]
         self.limit = limit
         self._forget()
 
@@ -61,6 +64,18 @@ class WordTokens:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids, and where each text's begin and end."""
+        ids, ends = self._encode_parts(texts)
+        whole = np.zeros(len(texts), bool)
+        for token in self.special:
+            whole |= pc.match_substring(texts, token).to_numpy(zero_copy_only=False)
+        if whole.any():
+            found = [ids[a:b] for a, b in zip(ends, ends[1:])]
+            for k in np.flatnonzero(whole):
+                found[k] = np.array(self.tokenizer.encode(texts[k].as_py(), add_special_tokens=False).ids, np.uint32)
+            ids, ends = np.concatenate(found), np.cumsum([0, *map(len, found)])
+        return ids, ends
+
+    def _encode_parts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = Words(texts, WHITE_SPACE, fold_case=True)
         words.split(self._kinds(words))
         hashes = words.hashes()
