@@ -44,10 +44,12 @@ OTHER_ARTICLES = re.compile(r"(?<![a-z])(comments?|disqus|repl(?:y|ies)|respond|
 COMMENTS_ID = re.compile(r"comments?|respond|disqus_thread", re.IGNORECASE)
 ARTICLE_NAMES = re.compile(r"(?<![a-z])(article|main|content|post|entry|story)(?:-?(?:body|text|content))?(?![a-z])", re.IGNORECASE)
 NAMING = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
-# What stands in a tag: quoted values may hold ">", and also "<" if they are short, so that an
-# unclosed quote doesn't swallow the page.
-WITHIN = r"""(?:[^<>"']|"[^"<]*"|'[^'<]*'|"[^"]{0,500}"|'[^']{0,500}')*+"""
+# What stands in a tag: a quoted value may hold anything; a quote that is never closed is a character
+# like others.
+WITHIN = r"""(?:[^>=]++|=\s*"[^"]*"|=\s*'[^']*'|=)*+"""
 TOKEN = re.compile(rf"""<!--|<(/?)([a-zA-Z][^\s/<>]*)({WITHIN})>|<[!?][^<>]*>""")
+# A comment or tag that the page ends in.
+UNFINISHED = re.compile(r"<!--|</?[a-zA-Z]")
 CLOSINGS = {name: re.compile(rf"</{name}\s*>", re.IGNORECASE) for name in SKIPPED}
 
 # NAMED is beside the article by an element's names only, which an article within it overrules.
@@ -68,9 +70,9 @@ LABELLED = """
 1 9 0 1 1 55 0 1
 1 12 0.4 70 0 80 0 1
 1 3 0 80 0 8 0 1
-1 6 1 50 0 4 1 0
-1 4 1 6 1 5 1 0
-1 9 0.9 40 0 7 1 0
+1 6 1 50 0 4 1 1
+1 4 1 6 1 5 1 1
+1 9 0.9 40 0 7 1 1
 1 3 1 90 0 100 0 1
 1 5 0 1 1 2 0 1
 1 8 0 1 1 0 0 1
@@ -142,6 +144,8 @@ def text_blocks(page: str) -> list[tuple[str, int, int, int]]:
     still_open: Counter[str] = Counter()
     never_closed: set[str] = set()
     at, end = 0, len(page)
+    # No tag ends after the last of these.
+    last_tag = page.rfind(">") + 1
 
     def place() -> int:
         return open_elements[-1][1] if open_elements else OUTSIDE
@@ -156,8 +160,8 @@ def text_blocks(page: str) -> list[tuple[str, int, int, int]]:
         linked = 0
 
     while at < end:
-        token = TOKEN.search(page, at)
-        text = page[at : token.start() if token else end]
+        token = TOKEN.search(page, at, max(at, last_tag))
+        text = page[at : token.start()] if token else UNFINISHED.split(page[at:end], maxsplit=1)[0]
         if text:
             parts.append(text)
             if link:
