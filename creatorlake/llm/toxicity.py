@@ -3,11 +3,12 @@
 Terms are lower-cased words and the first four to seven bytes of longer words, hashed into a
 fixed number of slots. Besides a weight, each term has a short vector, and each pair of terms
 in a text adds the product of their vectors: an insult next to a group's name, or a second
-insult, counts for more than the sum of both. Every occurrence counts by the text's length, so
-a word that a long text holds once weighs little.
+insult in other words, counts for more than the sum of both. Every occurrence counts by the text's
+length, so a word that a long text holds once weighs little.
 
-The terms worth a weight are chosen, and the machine is fitted, on a bounded sample of labelled
-texts; every text is scored whole. Null texts are scored as empty ones, which get the share of
+A term has a weight if toxic and other labelled texts hold it so unequally often that chance hardly
+explains it; their number grows with the labelled texts. The machine is fitted in small batches on a
+bounded sample of them, of which only the terms with weights are kept. Every text is scored whole. Null texts are scored as empty ones, which get the share of
 toxic texts that the model learnt for texts without any known term.
 """
 
@@ -51,22 +52,21 @@ def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _known(texts: pa.Array, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Term index, text and value of the occurrences of chosen terms, and of the length terms."""
+    """Per text, in order: the index of each chosen term in it and of its length, and their values."""
     found, rows, sizes = _terms(texts)
     chosen = np.zeros(SLOTS, bool)
     chosen[slots] = True
     hit = chosen[found]
-    terms, rows = np.searchsorted(slots, found[hit]), rows[hit]
+    width = len(slots) + LENGTH_TERMS
     lengths = np.minimum(np.log2(sizes + 1).astype(np.int64), LENGTH_TERMS - 1)
-    return (
-        np.concatenate([terms, len(slots) + lengths]),
-        np.concatenate([rows, np.arange(len(sizes))]),
-        np.concatenate([8 / np.sqrt(sizes[rows] + 16.0), np.ones(len(sizes))]),
-    )
+    places = np.concatenate([rows[hit] * width + np.searchsorted(slots, found[hit]), np.arange(len(sizes)) * width + len(slots) + lengths])
+    places, times = np.unique(places, return_counts=True)
+    terms, rows = places % width, places // width
+    return terms, rows, np.where(terms < len(slots), times * 8 / np.sqrt(sizes[rows] + 16.0), 1.0)
 
 
 def _sums(terms, rows, values, n, weights, factors):
-    """Per text: the linear part, the summed vectors, and the sum over pairs of occurrences."""
+    """Per text: the linear part, the summed vectors, and the sum over pairs of terms."""
     linear = np.bincount(rows, weights[terms] * values, n)
     parts = factors[terms] * values[:, None]
     total = np.stack([np.bincount(rows, p, n) for p in parts.T], axis=1)
@@ -74,27 +74,36 @@ def _sums(terms, rows, values, n, weights, factors):
     return linear, total, 0.5 * ((total**2).sum(axis=1) - own)
 
 
-def fit_machine(slots, terms, rows, values, labels, factors=6, steps=250, rate=0.03, decay=2e-4) -> Machine:
-    """Logistic loss, all texts at each step, Adam."""
-    n, size = len(labels), len(slots) + LENGTH_TERMS
+def fit_machine(slots, terms, ends, values, labels, factors=6, steps=600, batch_rows=512, rate=0.02, decay=2e-4) -> Machine:
+    """Logistic loss, some texts at each step, Adam. Text ``i`` has ``terms[ends[i]:ends[i + 1]]``."""
+    size = len(slots) + LENGTH_TERMS
     rng = np.random.default_rng(7)
     state = [np.array([-2.0]), np.zeros(size), rng.normal(0, 0.05, (size, factors))]
     first, second = [np.zeros_like(x) for x in state], [np.zeros_like(x) for x in state]
+    order = np.zeros(0, np.int64)
     for step in range(1, steps + 1):
+        if len(order) < min(batch_rows, len(labels)):
+            order = np.concatenate([order, rng.permutation(len(labels))])
+        texts, order = order[:batch_rows], order[batch_rows:]
+        n, sizes = len(texts), ends[texts + 1] - ends[texts]
+        rows = np.repeat(np.arange(n), sizes)
+        at = np.arange(len(rows)) + np.repeat(ends[texts] - np.cumsum(sizes) + sizes, sizes)
+        known, value = terms[at], values[at]
         bias, weights, vectors = state
-        linear, total, pairs = _sums(terms, rows, values, n, weights, vectors)
-        error = (1 / (1 + np.exp(-np.clip(bias + linear + pairs, -30, 30))) - labels) / n
-        pull = error[rows] * values
-        slope = (total[rows] - vectors[terms] * values[:, None]) * pull[:, None]
+        linear, total, pairs = _sums(known, rows, value, n, weights, vectors)
+        error = (1 / (1 + np.exp(-np.clip(bias + linear + pairs, -30, 30))) - labels[texts]) / n
+        pull = error[rows] * value
+        slope = (total[rows] - vectors[known] * value[:, None]) * pull[:, None]
         slopes = [
             np.array([error.sum()]),
-            np.bincount(terms, pull, size) + decay * weights,
-            np.stack([np.bincount(terms, s, size) for s in slope.T], axis=1) + decay * vectors,
+            np.bincount(known, pull, size) + decay * weights,
+            np.stack([np.bincount(known, s, size) for s in slope.T], axis=1) + decay * vectors,
         ]
+        pace = rate * min(1, 2 * (1 - step / (steps + 1)))
         for k, s in enumerate(slopes):
             first[k] = 0.9 * first[k] + 0.1 * s
             second[k] = 0.999 * second[k] + 0.001 * s**2
-            state[k] = state[k] - rate * (first[k] / (1 - 0.9**step)) / (np.sqrt(second[k] / (1 - 0.999**step)) + 1e-9)
+            state[k] = state[k] - pace * (first[k] / (1 - 0.9**step)) / (np.sqrt(second[k] / (1 - 0.999**step)) + 1e-9)
     return Machine(slots, float(state[0][0]), state[1], state[2])
 
 
@@ -106,9 +115,12 @@ def machine_scores(machine: Machine, texts: pa.Array) -> np.ndarray:
 
 
 def train_toxicity(
-    docs: DataFrame, labels: DataFrame, max_rows: int = 40_000, max_terms: int = 3_000
+    docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, least_gain: float = 4.0
 ) -> Machine:
-    """Fit on at most ``max_rows`` labelled texts with at most ``max_terms`` terms.
+    """Fit on at most ``max_rows`` labelled texts.
+
+    Terms count whose share of toxic texts differs from that of others by about ``least_gain / 1.4``
+    standard deviations.
 
     ``labels`` has doc_id and toxic; null labels are left out, and the larger label of a
     repeated doc_id counts.
@@ -143,30 +155,26 @@ def train_toxicity(
         .agg(F.sum(F.expr("if(label = 1, texts, 0)")).alias("bad"), F.sum(F.expr("if(label = 1, 0, texts)")).alias("good"))
         .where("bad + good >= 4")
         .select("slot", (F.abs(F.log(share_toxic / share_clean)) * F.sqrt(F.col("bad") + F.col("good") * toxic / clean)).alias("gain"))
-        .orderBy(F.desc("gain"), "slot").limit(max_terms)
+        .where(F.col("gain") >= least_gain)
     )
-    slots = np.array(sorted(r.slot for r in chosen.collect()), np.int64)
+    slots = np.sort(chosen.select("slot").toArrow().column(0).to_numpy())
 
     def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             column, label = text_column(batch), batch.column(1)
             for at, to in pieces(column):
                 terms, rows, values = _known(column.slice(at, to - at), slots)
-                order = np.argsort(rows, kind="stable")
-                ends = np.concatenate([[0], np.cumsum(np.bincount(rows, minlength=to - at))]).astype(np.int32)
+                ends = np.searchsorted(rows, np.arange(to - at + 1)).astype(np.int32)
                 yield pa.record_batch({
                     "label": label.slice(at, to - at).cast(pa.int32()),
-                    "terms": pa.ListArray.from_arrays(ends, terms[order].astype(np.int32)),
-                    "weight": pa.ListArray.from_arrays(ends, values[order].astype(np.float32)),
+                    "terms": pa.ListArray.from_arrays(ends, terms.astype(np.int32)),
+                    "weight": pa.ListArray.from_arrays(ends, values.astype(np.float32)),
                 })
 
-    table = texts.mapInArrow(occurrences, "label int, terms array<int>, weight array<float>").toArrow().combine_chunks()
-    terms, values = table["terms"].combine_chunks(), table["weight"].combine_chunks()
-    rows = np.repeat(np.arange(len(table)), np.diff(terms.offsets.to_numpy()))
-    return fit_machine(
-        slots, terms.flatten().to_numpy().astype(np.int64), rows, values.flatten().to_numpy().astype(float),
-        table["label"].to_numpy().astype(float),
-    )
+    table = texts.mapInArrow(occurrences, "label int, terms array<int>, weight array<float>").toArrow()
+    sizes = np.concatenate([c.value_lengths().to_numpy() for c in table["terms"].chunks])
+    terms, values = (np.concatenate([c.flatten().to_numpy() for c in table[name].chunks]) for name in ("terms", "weight"))
+    return fit_machine(slots, terms, np.cumsum([0, *sizes]), values, table["label"].to_numpy().astype(float))
 
 
 def score_toxicity(docs: DataFrame, machine: Machine) -> DataFrame:

@@ -84,6 +84,16 @@ def test_names_of_elements_do_not_hide_the_article(page):
     assert article_text(page.format(inner), default_tree()) == text
 
 
+@pytest.mark.parametrize("inner,text", [
+    ("<p data-x='%s'>One <a title=\"a > b\">two</a></p>" % ("<b>bold</b> " * 100), "One two"),
+    ("<h2>Sources</h2><p>%s</p><p><a href=x>Read on here</a></p>" % " ".join("abcdefghijklmn"), "Sources\na b c d e f g h i j k l m n\nRead on here"),
+    ("<p>As said by these three:</p><ul><li><a href=a>One</a><li><a href=b>Two</a><li><a href=c>Three</a></ul>", "As said by these three:\nOne\nTwo\nThree"),
+    ("<p class=x title=\"never closed>One</p><p>Two</p>", "One\nTwo"),
+])
+def test_articles_are_kept_whole(inner, text):
+    assert article_text(f"<nav>Home</nav><article>{inner}</article><!-- cut", default_tree()) == text
+
+
 def labelled(spark, bad):
     """600 documents, of which every fourth has ``bad`` done to its text."""
     rng = random.Random(4)
@@ -107,6 +117,15 @@ def test_toxicity_of_unseen_documents(spark):
     assert {r.score for r in score_toxicity(docs, plain).collect()} == {0.5}
 
 
+def test_toxicity_learns_from_very_long_texts(spark):
+    rng = random.Random(8)
+    texts = [words(rng, 100_000 if k < 6 else 50, 50_000) + (" blargh" * 9 if k % 3 == 0 else "") for k in range(300)]
+    docs = documents(spark, texts + ["w1 w2 blargh blargh", "w1 w2 w3 w4"])
+    labels = spark.createDataFrame([(k, int(k % 3 == 0)) for k in range(300)], "doc_id long, toxic int")
+    toxic, clean = (r.score for r in score_toxicity(docs, train_toxicity(docs, labels)).where("doc_id >= 300").orderBy("doc_id").collect())
+    assert toxic > 0.5 > clean
+
+
 def test_quality_of_unseen_documents(spark):
     docs, labels = labelled(spark, lambda text, rng: text.upper().replace(" ", "!! "))
     labels = labels.select("doc_id", (1 - F.col("label")).alias("quality"))
