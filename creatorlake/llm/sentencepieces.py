@@ -3,9 +3,6 @@
 A model may replace characters before it looks for pieces: its compiled map is a trie of strings and
 their replacements, of which the longest that matches is taken. Each byte of the normalised text
 keeps the place that it came from, so that every piece is traced back to the text as it was.
-Pieces are then found segment by segment, a segment being a word with the spaces before it. No piece
-of the vocabulary reaches over that border, so the result is that for the whole text, while a
-segment that was seen before need not be encoded again.
 
 Null texts count as empty. Empty texts have the end token alone, if one is asked for. Repeated rows
 are encoded as often as they occur.
@@ -24,14 +21,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto
-from sentencepiece.sentencepiece_pb2 import SentencePieceText
 
 from creatorlake.llm.columns import with_text_columns
 from creatorlake.sources.tables import table_path
 
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁".encode()
-_BPE, _USER_DEFINED = 2, 4
+_USER_DEFINED, _BYTE = 4, 6
 _KEY = np.arange(1, 256, dtype=np.int64)
 
 
@@ -96,50 +92,29 @@ class CharacterMap:
         return np.frombuffer(b"".join(new for _, new, _ in parts), np.uint8), np.concatenate([np.zeros(0, np.int32), *places])
 
 
-class Segments(dict):
-    """Token ids and their sizes in bytes of segments, encoded when first asked for.
-
-    Values are arrays of 32-bit pairs, as bytes. Only short segments are kept, and at most ``limit``.
-    """
-
-    def __init__(self, processor: SentencePieceProcessor, limit: int = 200_000):
-        super().__init__()
-        self.processor, self.limit = processor, limit
-
-    def __missing__(self, segment: str) -> bytes:
-        found = SentencePieceText()
-        found.ParseFromString(self.processor.encode(segment, out_type="serialized_proto"))
-        pairs = np.array([(p.id, p.end - p.begin) for p in found.pieces], np.int32).tobytes()
-        if len(segment) <= 64:
-            if len(self) >= self.limit:
-                self.clear()
-            self[segment] = pairs
-        return pairs
-
-
 class PieceEncoder:
     """Encodes texts as the library does with the same model, and keeps the pieces' places.
 
-    Models must be of the BPE kind, mark spaces at the start of words and have no pieces defined by
-    their users, which are exempt from normalisation.
+    Models must mark spaces at the start of words, spell unknown characters in bytes and have no
+    pieces defined by their users, which are exempt from normalisation.
     """
 
     def __init__(self, model: bytes):
         proto = ModelProto.FromString(model)
         spec, trainer = proto.normalizer_spec, proto.trainer_spec
-        if trainer.model_type != _BPE or trainer.treat_whitespace_as_suffix or not spec.escape_whitespaces:
-            raise ValueError("only BPE models that mark spaces at the start of words are supported")
+        if trainer.treat_whitespace_as_suffix or not spec.escape_whitespaces or not trainer.byte_fallback:
+            raise ValueError("only models that mark spaces at the start of words and have pieces for bytes are supported")
         if any(p.type == _USER_DEFINED for p in proto.pieces):
             raise ValueError("models with pieces defined by users are not supported")
         self.map = CharacterMap(spec.precompiled_charsmap) if spec.precompiled_charsmap else None
         self.dummy_prefix, self.collapse = spec.add_dummy_prefix, spec.remove_extra_whitespaces
-        crossing = any(re.search("[^▁]▁", p.piece) for p in proto.pieces)
-        self.segments = re.compile("(?s).+" if crossing else "▁*[^▁]+|▁+")
+        self.is_byte = np.array([p.type == _BYTE for p in proto.pieces])
+        self.sizes = np.where(self.is_byte, 1, [len(p.piece.encode()) for p in proto.pieces])
         # Texts reach the library normalised; it must not do that again.
         spec.precompiled_charsmap = b""
         spec.add_dummy_prefix = spec.remove_extra_whitespaces = False
-        plain = SentencePieceProcessor(model_proto=proto.SerializeToString())
-        self.known, self.end_id = Segments(plain), plain.eos_id()
+        self.processor = SentencePieceProcessor(model_proto=proto.SerializeToString())
+        self.end_id = self.processor.eos_id()
 
     def normalise(self, text: bytes) -> tuple[bytes, np.ndarray]:
         """The text in which pieces are found, and where in ``text`` each of its bytes comes from."""
@@ -165,10 +140,16 @@ class PieceEncoder:
         Of a character spelled in bytes, the last piece has its place and the others are empty.
         """
         normal, places = self.normalise(text)
-        pairs = b"".join(map(self.known.__getitem__, self.segments.findall(normal.decode())))
-        ids, sizes = np.frombuffer(pairs, np.int32).reshape(-1, 2).T
-        ends = np.cumsum(sizes)
-        return ids, places[ends - sizes], places[ends]
+        ids = np.array(self.processor.encode(normal.decode()), np.int32)
+        ends = np.cumsum(self.sizes[ids])
+        starts = ends - self.sizes[ids]
+        spelled = np.flatnonzero(self.is_byte[ids])
+        if len(spelled):
+            leads = np.flatnonzero((np.frombuffer(normal + b" ", np.uint8) & 0xC0) != 0x80)
+            at = np.searchsorted(leads, starts[spelled], side="right")
+            starts[spelled] = leads[at - 1]
+            ends[spelled] = np.where(ends[spelled] == leads[at], leads[at], leads[at - 1])
+        return ids, places[starts], places[ends]
 
 
 _encoders: dict[int, PieceEncoder] = {}
@@ -204,14 +185,14 @@ def encode_pieces(docs: DataFrame, model_file: str, end_token: bool = True) -> D
 
 
 def decode_pieces(tokens: DataFrame, model_file: str) -> DataFrame:
-    """``tokens`` with ``text``, decoded from ``ids`` by the library."""
+    """``tokens`` with ``text``, decoded from ``ids`` by the library; no ids give an empty text."""
     model, key = _shared_model(tokens.sparkSession, model_file)
 
     @F.arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:
         if key not in _processors:
             _processors[key] = SentencePieceProcessor(model_proto=model.value)
-        return pa.array([_processors[key].decode(x.as_py() or []) for x in ids], pa.string())
+        return pa.array([_processors[key].decode(x.values.to_numpy().tolist() if x.is_valid else []) for x in ids], pa.string())
 
     return tokens.withColumn("text", decode("ids"))
 
