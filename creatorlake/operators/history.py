@@ -5,7 +5,8 @@ from every observation (a window per key finds change points). ``scd2_apply``
 applies one snapshot batch to a stored history: it closes changed open
 versions, opens new ones and adds new keys; it accepts only observations later
 than a key's open version, so re-applying a batch is a no-op. Comparisons are
-NULL-safe, so A -> NULL -> A is three versions.
+NULL-safe, so A -> NULL -> A is three versions. Of a key's observations at one
+instant, only the one with the largest tiebreak counts.
 """
 
 from __future__ import annotations
@@ -40,6 +41,8 @@ def scd2_backfill(
     w = Window.partitionBy(key).orderBy(ts, tiebreak)
     starts = (
         obs.select(key, ts, tiebreak, *tracked)
+        .withColumn("_next", F.lead(ts).over(w))
+        .filter(F.col("_next").isNull() | (F.col("_next") > F.col(ts)))
         .withColumn("_change", _changed(tracked, w))
         .filter("_change")
     )
@@ -68,8 +71,9 @@ def scd2_apply(
     open_ = history.filter(F.col("valid_to").isNull()).select(
         key, *tracked, F.col("valid_from").alias("_open_from")
     )
+    last = F.max_by(F.struct(tiebreak, *tracked), tiebreak).alias("_last")
     later = (
-        batch.select(key, ts, tiebreak, *tracked)
+        batch.groupBy(key, ts).agg(last).select(key, ts, "_last.*")
         .join(open_.select(key, "_open_from"), key, "left")
         .filter(F.col("_open_from").isNull() | (F.col(ts) > F.col("_open_from")))
         .select(key, F.col(ts).alias("_ts"), F.col(tiebreak).cast("bigint").alias("_tb"), *tracked,

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from creatorlake.functions.durations import duration_is_valid, duration_seconds
 from creatorlake.operators.deltas import daily_deltas, latest_per_day
 from creatorlake.operators.history import point_in_time_join, scd2_backfill, version_key
-from creatorlake.sources.seed import enrich_with_hierarchy
+from creatorlake.sources.seed import enrich_with_hierarchy, with_niche_at
 
 CHANNEL_COUNTERS = {
     "view_count": "daily_views",
@@ -72,6 +72,15 @@ def channel_history(channel_obs: DataFrame) -> DataFrame:
     return scd2_backfill(by_entity(channel_obs, "channel_id"), "channel_id", ["title"])
 
 
+def channel_niche_history(channel_obs: DataFrame, editions: DataFrame) -> DataFrame:
+    """Versions of every channel's title and niche, from observations and dated seed editions.
+
+    A new edition shows at the channel's next observation.
+    """
+    obs = with_niche_at(channel_obs.select("channel_id", "extracted_at", "load_id", "title"), editions, "extracted_at")
+    return scd2_backfill(by_entity(obs, "channel_id"), "channel_id", ["title", "niche"])
+
+
 def finish_dim_channel(history: DataFrame, hierarchy: DataFrame) -> DataFrame:
     """Add the version key, ``is_current`` and business names to a title history."""
     h = history.select(

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creatorlake.functions.timestamps import days_between, hours_between, month_start
+from creatorlake.operators.history import point_in_time_join
 from creatorlake.sources.seed import enrich_with_hierarchy
 
 # Reporting period of launch and cadence reports: videos published from this time on.
@@ -453,3 +454,19 @@ def subscriber_milestones(fact: DataFrame, milestones: tuple[int, ...] = SUBSCRI
         "channel_id", "milestone", "reached_on",
         F.datediff("reached_on", "_first").cast("int").alias("days_to_reach"),
     )
+
+
+def niche_monthly_views(fact: DataFrame, niche_history: DataFrame) -> DataFrame:
+    """Views and subscribers gained per niche and month, by the niche each channel had on the day."""
+    dated = point_in_time_join(
+        fact.select("channel_id", "metric_date", "extracted_at", "daily_views", "daily_subscribers"),
+        niche_history, "channel_id", "extracted_at", ["niche"],
+    )
+    sums = [F.sum("daily_views").alias("views_gained"), F.sum("daily_subscribers").alias("subscribers_gained")]
+    keys = [F.coalesce("niche", F.lit("unknown")).alias("niche"), month_start(F.col("metric_date")).alias("month_start")]
+    # Summed by channel first, so that a month's channels are counted as rows.
+    by_channel = dated.groupBy(*keys, "channel_id").agg(*sums)
+    return by_channel.groupBy("niche", "month_start").agg(
+        F.count("*").alias("channels"), F.sum("views_gained").alias("views_gained"),
+        F.sum("subscribers_gained").alias("subscribers_gained"),
+    )

@@ -146,7 +146,9 @@ chan_versions AS (
   SELECT channel_id, title, extracted_at AS valid_from,
     lead(extracted_at) OVER (PARTITION BY channel_id ORDER BY extracted_at, load_id) AS valid_to
   FROM (SELECT *, lag(title) OVER w AS prev_title, row_number() OVER w AS rn
-        FROM channel_obs WINDOW w AS (PARTITION BY channel_id ORDER BY extracted_at, load_id))
+        FROM (SELECT * FROM channel_obs
+              QUALIFY row_number() OVER (PARTITION BY channel_id, extracted_at ORDER BY load_id DESC, item_index) = 1)
+        WINDOW w AS (PARTITION BY channel_id ORDER BY extracted_at, load_id))
   WHERE rn = 1 OR prev_title IS DISTINCT FROM title
 ),
 dim_channel AS (

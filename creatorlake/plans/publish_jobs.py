@@ -6,11 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creatorlake.operators import models, staging
+from creatorlake.operators.comparison import compare_tables
 from creatorlake.plans import inputs
+from creatorlake.plans.mart_jobs import MARTS_CTE
 from creatorlake.warehouse import Warehouse
 
 ENVIRONMENT = "dev"
 
+# The published models and what identifies their rows.
+MODEL_KEYS = {
+    "dim_channel": ["channel_id", "valid_from"],
+    "dim_video": ["video_id"],
+    "dim_date": ["date_day"],
+    "fct_channel_daily": ["channel_id", "metric_date"],
+    "fct_video_daily": ["video_id", "metric_date"],
+}
+
 
 def layer_table(spark: SparkSession, env: str, layer: str, name: str) -> DataFrame:
     """A published source or model by logical name: ``<env>_<layer>.<name>``."""
@@ -32,8 +43,9 @@ def publish_marts(spark: SparkSession, wh: Warehouse, raw: DataFrame, hierarchy:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{wh.path(db, '')}'")
     raw.write.mode("overwrite").partitionBy("extract_date").saveAsTable(f"{raw_db}.api_responses")
     raw_t = spark.table(f"{raw_db}.api_responses")
-    cobs = staging.channel_items(raw_t)
-    vobs = staging.video_items(raw_t)
+    # Typed once: every mart would otherwise parse the payloads again.
+    cobs = wh.write(staging.channel_items(raw_t).drop("thumbnails"), f"{env}_typed", "channel_items")
+    vobs = wh.write(staging.video_items(raw_t), f"{env}_typed", "video_items")
     dim = models.dim_channel(cobs, hierarchy)
     marts = {
         "dim_channel": (dim, None),
@@ -71,8 +83,56 @@ def publish_marts(spark: SparkSession, wh: Warehouse, raw: DataFrame, hierarchy:
     return out
 
 
+def release_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """What a release would change: every mart in dev against its counterpart in prod.
+
+    Prod was published from the history of seven days before its last day, dev from all of it.
+    """
+    wh = Warehouse.for_run(spark, "release_comparison")
+    raw, hierarchy = inputs.raw(spark, folder), inputs.hierarchy(spark, folder)
+    released = raw.filter(F.col("loaded_at") < inputs.cut_time(spark, folder))
+    for env, history in (("prod", released), ("dev", raw)):
+        publish_marts(spark, wh, history, hierarchy, env)
+    parts = [
+        compare_tables(layer_table(spark, "prod", "mart", model), layer_table(spark, "dev", "mart", model), keys, ("channel_key",))
+        .select(F.lit(model).alias("model"), "*")
+        for model, keys in MODEL_KEYS.items()
+    ]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return wh.write(out.select("model", "prod_rows", "dev_rows", "added", "removed", "changed"), "tech", "release_comparison")
+
+
 def mart_publish(spark: SparkSession, folder: str) -> DataFrame:
     """Publish all marts to the dev environment and report what was published."""
     wh = Warehouse.for_run(spark, "mart_publish")
     report = publish_marts(spark, wh, inputs.raw(spark, folder), inputs.hierarchy(spark, folder), ENVIRONMENT)
     return wh.write(report, "tech", "publish_report")
+
+
+def _released_sql(model: str, condition: str) -> str:
+    return f"""(WITH api_responses AS (SELECT * FROM main.api_responses WHERE {condition}), {MARTS_CTE.lstrip()}
+  SELECT * FROM {model})"""
+
+
+def _comparison_sql(model: str, relation: str, columns: str) -> str:
+    cut = "loaded_at < (SELECT CAST(max(extract_date) - INTERVAL 7 DAY AS TIMESTAMP) FROM main.api_responses)"
+    keys = MODEL_KEYS[model]
+    same = " AND ".join(f"p.{k} = d.{k}" for k in keys)
+    differs = " OR ".join(f"p.{c} IS DISTINCT FROM d.{c}" for c in columns.split(", "))
+    return f"""
+SELECT '{model}' AS model, count(p.{keys[0]}) AS prod_rows, count(d.{keys[0]}) AS dev_rows,
+  count(*) FILTER (p.{keys[0]} IS NULL) AS added, count(*) FILTER (d.{keys[0]} IS NULL) AS removed,
+  count(*) FILTER (p.{keys[0]} IS NOT NULL AND d.{keys[0]} IS NOT NULL AND ({differs})) AS changed
+FROM {_released_sql(relation, cut)} p FULL OUTER JOIN {_released_sql(relation, 'true')} d ON {same}"""
+
+
+# Expected-result SQL (DuckDB dialect) of the comparison.
+RELEASE_COMPARISON_SQL = " UNION ALL ".join([
+    _comparison_sql("dim_channel", "dim_channel", "title, niche, channel_name, studio, organization, valid_to, is_current"),
+    _comparison_sql("dim_video", "dim_video", "channel_id, title, published_at, duration_seconds, first_seen_at, last_seen_at, observations"),
+    _comparison_sql("dim_date", "dim_date", "year, iso_week, is_weekend"),
+    _comparison_sql("fct_channel_daily", "channel_fact", "extracted_at, load_id, gap_days, view_count, subscriber_count, video_count, daily_views, daily_subscribers, daily_videos"),
+    _comparison_sql("fct_video_daily", "video_fact", "channel_id, extracted_at, load_id, gap_days, view_count, like_count, comment_count, daily_views, daily_likes, daily_comments"),
+])

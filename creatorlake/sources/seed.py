@@ -7,11 +7,14 @@ studio/organization/niche lower-cased, one row per channel id.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creatorlake.functions.text import trim_seed
 from creatorlake.sources.tables import SCHEMAS
+from creatorlake.warehouse import Warehouse
 
 # Studio and organization given to channels absent from the hierarchy.
 UNMAPPED = "Unmapped"
@@ -20,8 +23,35 @@ HIERARCHY_COLUMNS = ("channel_id", "channel_name", "studio", "organization", "ni
 
 
 def read_seed_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read the hierarchy CSV (with header) using the fixed all-string schema."""
-    return spark.read.csv(path, header=True, schema=SCHEMAS["channel_hierarchy"], multiLine=False)
+    """Read the hierarchy CSV (with header) using the fixed all-string schema.
+
+    Quoted fields may hold commas, line breaks, and quotes written twice.
+    """
+    return spark.read.csv(path, header=True, schema=SCHEMAS["channel_hierarchy"], multiLine=True, escape='"')
+
+
+def load_seed_edition(wh: Warehouse, path: str, applies_from: datetime.date) -> DataFrame:
+    """Store a dated edition of the seed beside the earlier ones; return all editions.
+
+    Loading an edition again replaces it.
+    """
+    edition = load_hierarchy(read_seed_csv(wh.spark, path)).withColumn("applies_from", F.lit(applies_from))
+    return wh.overwrite_partitions(edition, "seed", "hierarchy_editions", ["applies_from"])
+
+
+def with_niche_at(df: DataFrame, editions: DataFrame, at: str, key: str = "channel_id") -> DataFrame:
+    """Add the ``niche`` that a row's channel had at time ``at``, NULL for unlisted channels.
+
+    An edition holds from the start of its day to that of the next one; the first also holds for
+    all time before it.
+    """
+    # The seed is kept by hand, so its editions are few.
+    dates = F.array(*(F.lit(r[0]) for r in editions.select("applies_from").distinct().collect())).cast("array<date>")
+    begun = F.array_max(F.filter(dates, lambda d: F.to_timestamp_ntz(d) <= F.col(at)))
+    niches = editions.select(F.col("channel_id").alias("_listed"), F.col("applies_from").alias("_edition"), "niche")
+    dated = df.withColumn("_at_edition", F.coalesce(begun, F.array_min(dates)))
+    same = (dated[key] == niches["_listed"]) & (dated["_at_edition"] == niches["_edition"])
+    return dated.join(niches, same, "left").select(*df.columns, "niche")
 
 
 def normalize_hierarchy_rows(seed: DataFrame) -> DataFrame:
