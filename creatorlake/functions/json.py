@@ -30,12 +30,22 @@ def is_json_object(text: Column, parsed: Column) -> Column:
 
     A valid JSON text is an object when its first non-blank character is ``{``;
     only the characters before the first brace are inspected. The parser stops after
-    the first value, so what follows is checked by reading the text as one array element.
+    the first value, so what follows is checked by reading the text as an array element and as
+    an object's value: nothing after the first value can end both.
     """
     brace = F.instr(text, "{")
     blank_prefix = F.regexp_replace(F.substring(text, F.lit(1), brace - 1), "[ \t\n\r]", "") == ""
     alone = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
-    return F.coalesce(parsed.isNotNull() & (brace > 0) & blank_prefix & alone, F.lit(False))
+    valued = F.json_object_keys(F.concat(F.lit('{"v":'), text, F.lit("}"))) == F.array(F.lit("v"))
+    return F.coalesce(parsed.isNotNull() & (brace > 0) & blank_prefix & alone & valued, F.lit(False))
+
+
+def is_json_object_sql(text: str, parsed: str) -> str:
+    """``is_json_object`` as Spark SQL text, for persistent views."""
+    return f"""coalesce({parsed} IS NOT NULL AND instr({text}, '{{') > 0
+      AND regexp_replace(substring({text}, 1, instr({text}, '{{') - 1), '[ \\\\t\\\\n\\\\r]', '') = ''
+      AND json_array_length(concat('[', {text}, ',0]')) = 2
+      AND json_object_keys(concat('{{"v":', {text}, '}}')) = array('v'), false)"""
 
 
 def vget(v: Column, path: str, type_: str) -> Column:

@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 from creatorlake.functions.durations import duration_seconds
 from creatorlake.functions.durations import DURATION_PATTERN
-from creatorlake.functions.json import COUNTER_PATTERN, counter_ok, counter_value, is_json_object, parse_json, vget
+from creatorlake.functions.json import (
+    COUNTER_PATTERN, counter_ok, counter_value, is_json_object, is_json_object_sql, parse_json, vget,
+)
 from creatorlake.functions.text import trim_outer
 from creatorlake.functions.timestamps import iso_to_utc
 
@@ -65,7 +67,11 @@ def response_envelopes(raw: DataFrame) -> DataFrame:
 
 
 def _fields(item: Column, paths: dict[str, tuple[str, str]]) -> Column:
-    return F.struct(*[vget(item, path, type_).alias(name) for name, (path, type_) in paths.items()])
+    """Values read from an item; the type ``schema`` asks for the JSON types of what is at a path."""
+    return F.struct(*[
+        (F.schema_of_variant(vget(item, path, "variant")) if type_ == "schema" else vget(item, path, type_)).alias(name)
+        for name, (path, type_) in paths.items()
+    ])
 
 
 def exploded_items(
@@ -115,9 +121,14 @@ def response_items(raw: DataFrame) -> DataFrame:
     ).dropDuplicates(["load_id", "item_index"])
 
 
+def _fractions(counters: tuple[str, ...]) -> str:
+    """Matches the types of statistics where a counter is a number such as 1.0, whose text would be 1."""
+    return f"({'|'.join(counters)}): DECIMAL"
+
+
 def _reject_reason(counters: tuple[str, ...]) -> Column:
-    """'missing_key', 'bad_counter' or NULL from the item's ``_id`` and ``_c_*`` columns."""
-    ok = F.lit(True)
+    """'missing_key', 'bad_counter' or NULL from the item's ``_id``, ``_types`` and ``_c_*`` columns."""
+    ok = ~F.coalesce(F.col("_types").rlike(_fractions(counters)), F.lit(False))
     for name in counters:
         ok = ok & counter_ok(F.col(f"_c_{name}"))
     has_key = F.col("_id").isNotNull() & (F.col("_id") != "")
@@ -125,7 +136,7 @@ def _reject_reason(counters: tuple[str, ...]) -> Column:
 
 
 def _check_fields(counters: tuple[str, ...]) -> dict[str, tuple[str, str]]:
-    out = {"_id": ("$.id", "string")}
+    out = {"_id": ("$.id", "string"), "_types": ("$.statistics", "schema")}
     for name in counters:
         out[f"_c_{name}"] = (f"$.statistics.{name}", "string")
     return out
@@ -311,7 +322,11 @@ def schema_drift_fields(raw: DataFrame) -> DataFrame:
 
 
 def _sql_fields(fields: dict[str, tuple[str, str]]) -> str:
-    parts = [f"'{name}', try_variant_get(x, '{path}', '{type_}')" for name, (path, type_) in fields.items()]
+    parts = [
+        f"'{name}', schema_of_variant(try_variant_get(x, '{path}', 'variant'))" if type_ == "schema"
+        else f"'{name}', try_variant_get(x, '{path}', '{type_}')"
+        for name, (path, type_) in fields.items()
+    ]
     return "named_struct(" + ", ".join(parts) + ")"
 
 
@@ -331,14 +346,14 @@ def _items_sql(source: str, resource: str, fields: dict[str, tuple[str, str]]) -
     FROM {source} WHERE resource = '{resource}'
   ) p
   LATERAL VIEW posexplode(
-    CASE WHEN doc IS NOT NULL AND instr(payload, '{{') > 0
-              AND regexp_replace(substring(payload, 1, instr(payload, '{{') - 1), '[ \\\\t\\\\n\\\\r]', '') = ''
+    CASE WHEN {is_json_object_sql('payload', 'doc')}
          THEN transform(try_variant_get(doc, '$.items', 'array<variant>'), x -> {_sql_fields(fields)}) END
   ) e AS pos, it"""
 
 
 def _accept_sql(counters: tuple[str, ...]) -> str:
-    return "it._id IS NOT NULL AND it._id <> '' AND " + " AND ".join(_counter_sql(c) for c in counters)
+    whole = f"NOT coalesce(it._types RLIKE '{_fractions(counters)}', false)"
+    return "it._id IS NOT NULL AND it._id <> '' AND " + " AND ".join([whole, *map(_counter_sql, counters)])
 
 
 def stg_channels_view_sql(source: str) -> str:
@@ -348,7 +363,7 @@ def stg_channels_view_sql(source: str) -> str:
     DataFrame plan, so published environments define staging by this text.
     """
     fields = {k: v for k, v in CHANNEL_FIELDS.items() if k != "thumbnails"}
-    return f"""SELECT DISTINCT load_id, it._id AS channel_id, extracted_at, loaded_at,
+    return f"""SELECT * EXCEPT (item_index) FROM (SELECT DISTINCT load_id, it._id AS channel_id, extracted_at, loaded_at,
   regexp_replace(it._title, '^\\\\s+|\\\\s+$', '') AS title, it.description, it.custom_url,
   timestampadd(MICROSECOND, unix_micros(try_to_timestamp(it._published)), TIMESTAMP_NTZ'1970-01-01 00:00:00')
     AS published_at,
@@ -357,7 +372,7 @@ def stg_channels_view_sql(source: str) -> str:
     AS subscriber_count,
   it.is_subscriber_count_hidden, {_value_sql('videoCount')} AS video_count, item_index
 FROM ({_items_sql(source, 'channels', fields)}
-) i WHERE {_accept_sql(CHANNEL_COUNTERS)}"""
+) i WHERE {_accept_sql(CHANNEL_COUNTERS)})"""
 
 
 def stg_videos_view_sql(source: str) -> str:
@@ -369,7 +384,7 @@ def stg_videos_view_sql(source: str) -> str:
         f"{sec} * coalesce(try_cast(nullif(regexp_extract({d}, '([0-9]+){u}', 1), '') AS BIGINT), 0)"
         for u, sec in (("W", 604800), ("D", 86400), ("H", 3600), ("M", 60), ("S", 1))
     )
-    return f"""SELECT DISTINCT load_id, it._id AS video_id, it.channel_id, extracted_at, loaded_at,
+    return f"""SELECT * EXCEPT (item_index) FROM (SELECT DISTINCT load_id, it._id AS video_id, it.channel_id, extracted_at, loaded_at,
   regexp_replace(it._title, '^\\\\s+|\\\\s+$', '') AS title,
   timestampadd(MICROSECOND, unix_micros(try_to_timestamp(it._published)), TIMESTAMP_NTZ'1970-01-01 00:00:00')
     AS published_at,
@@ -377,4 +392,4 @@ def stg_videos_view_sql(source: str) -> str:
   {_value_sql('viewCount')} AS view_count, {_value_sql('likeCount')} AS like_count,
   {_value_sql('commentCount')} AS comment_count, item_index
 FROM ({_items_sql(source, 'videos', VIDEO_FIELDS)}
-) i WHERE {_accept_sql(VIDEO_COUNTERS)}"""
+) i WHERE {_accept_sql(VIDEO_COUNTERS)})"""

@@ -6,9 +6,18 @@ from pyspark.sql import functions as F
 
 from creatorlake.functions.durations import duration_is_valid
 from creatorlake.functions.json import counter_ok, is_json_object, parse_json
+from creatorlake.operators import staging
 from creatorlake.operators.reports import views_forecast
 from creatorlake.plans.ops_jobs import table_backup
 from creatorlake.sources.seed import enrich_with_hierarchy
+from creatorlake.sources.tables import SCHEMAS
+
+
+WHOLE = ['{"a":1}', ' {"a":1}\n']
+BROKEN = [
+    '{"a":1}{"b":2}', '{"a":1},{"b":2}', '{"a":1}]', '{"a":1} x', '{"a":1},5]', '{"a":1},5] and more', '{"a":1},"b":2}', '{"a":1}}',
+    "[1]", "",
+]
 
 
 def values(spark, texts, check):
@@ -17,8 +26,26 @@ def values(spark, texts, check):
 
 
 def test_one_json_object_only(spark):
-    texts = ['{"a":1}', ' {"a":1}\n', '{"a":1}{"b":2}', '{"a":1},{"b":2}', '{"a":1}]', '{"a":1} x', "[1]", "", None]
-    assert values(spark, texts, lambda t: is_json_object(t, parse_json(t))) == [True, True] + [False] * 7
+    assert values(spark, [*WHOLE, *BROKEN, None], lambda t: is_json_object(t, parse_json(t))) == [True] * 2 + [False] * (len(BROKEN) + 1)
+
+
+def test_view_and_table_accept_the_same_responses(spark):
+    # Made-up responses: endings after the object, and counters of several JSON types.
+    item = '{"id":"x%d","snippet":{"title":" T ","channelId":"c"},"statistics":{"viewCount":%s}}'
+    counts = ['"12"', "12", "1.0", '"1.0"', "1e2", "true", "null", '"1234567890123456789"', '""']
+    texts = ['{"items":[' + item % (k, count) + "]}" for k, count in enumerate(counts)]
+    texts += ['{"items":[' + item % (90 + k, 5) + "]" + end for k, end in enumerate(x[6:] for x in BROKEN[:8])]
+    rows = [(k, r, "q", 0, datetime.datetime(2025, 1, 1), datetime.date(2025, 1, 1), datetime.datetime(2025, 1, 2), None, t)
+            for r in ("channels", "videos") for k, t in enumerate(texts)]
+    raw = spark.createDataFrame(rows, SCHEMAS["api_responses"])
+    raw.createOrReplaceTempView("made_up_responses")
+    for table, sql in (
+        (staging.channel_observations(raw), staging.stg_channels_view_sql("made_up_responses")),
+        (staging.video_observations(raw), staging.stg_videos_view_sql("made_up_responses")),
+    ):
+        assert {r.load_id: r.view_count for r in table.collect()} == {0: 12, 1: 12, 6: None}
+        view = spark.sql(sql)
+        assert view.columns == table.columns and sorted(view.collect()) == sorted(table.collect())
 
 
 def test_line_feed_after_a_value(spark):
