@@ -137,29 +137,6 @@ def title_state(channel_obs: DataFrame) -> DataFrame:
     return channel_obs.select(*TITLE_STATE_COLUMNS).dropDuplicates(["channel_id", "load_id"])
 
 
-def fact_for_channels(daily: DataFrame, dim: DataFrame) -> DataFrame:
-    """Channel facts (deltas and version keys) from channel-day rows."""
-    return models.channel_daily_from_latest(daily.drop("load_ids"), dim)
-
-
-def changed_fact_rows(new_fact: DataFrame, old_fact: DataFrame, compare_key: bool = False) -> DataFrame:
-    """Rows of ``new_fact`` missing from ``old_fact`` or differing from it (NULL-safe).
-
-    ``channel_key`` is compared only when ``compare_key`` is true.
-    """
-    skip = ("channel_id", "metric_date") if compare_key else ("channel_id", "metric_date", "channel_key")
-    cols = [c for c in models.CHANNEL_FACT_COLUMNS if c not in skip]
-    o = old_fact.select("channel_id", "metric_date", *[F.col(c).alias(f"_o_{c}") for c in cols],
-                        F.lit(True).alias("_o_present"))
-    j = new_fact.join(o, ["channel_id", "metric_date"], "left")
-    same = F.col("_o_present").isNotNull()
-    for c in cols:
-        same = same & F.col(c).eqNullSafe(F.col(f"_o_{c}"))
-    return j.filter(~same).select(*models.CHANNEL_FACT_COLUMNS)
-
-
-
-
 def upsert(target: DataFrame, batch: DataFrame, key: list[str], order_by: list[str]) -> DataFrame:
     """Generic keyed upsert: new keys are inserted, for existing keys the row
     with the larger ``order_by`` wins, other target rows are untouched.

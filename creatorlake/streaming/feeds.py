@@ -13,9 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creatorlake.maintenance import has_channel_state, init_channel_state, refresh_channel_fact
-from creatorlake.operators import credits, models, quality
+from creatorlake.maintenance import CHANNEL_DAYS, refresh_channels, stored_dim_channel, stored_fact, with_channel_key
+from creatorlake.operators import credits, quality
 from creatorlake.sources.tables import SCHEMAS
+from creatorlake.versions import VersionedTables
 from creatorlake.warehouse import Warehouse
 
 
@@ -57,47 +58,39 @@ def _newest(rows: DataFrame, key: list[str]) -> DataFrame:
 
 
 class ChannelFactStream:
-    """Keeps ``fct_channel_daily`` current from the history stream.
+    """Keeps the channel fact and its alerts current from the history stream.
 
-    Every micro-batch is stored under its batch id (replay-safe), then the
-    facts of the channels it touches are recomputed from the stored rows and
-    the changed rows are upserted. Each batch also writes the alerts of all its
-    channels, with an empty row for a channel that has none, and the latest
-    batch of a channel holds its current alerts.
+    A micro-batch changes the fact's days that its rows touch, and the alerts of those days; both
+    become current together. A replayed batch finds its rows there and changes nothing.
     """
 
-    ALERTS = "channel_id STRING, metric_date DATE, gap_days INT, view_count BIGINT, daily_views BIGINT, batch_id BIGINT"
+    ALERTS = "channel_id STRING, metric_date DATE, gap_days INT, view_count BIGINT, daily_views BIGINT"
 
     def __init__(self, spark: SparkSession, wh: Warehouse, hierarchy: DataFrame):
         self.spark = spark
         self.wh = wh
         self.hierarchy = hierarchy
-        self.rows_path = wh.path("stream", "history")
-        self.alerts_path = wh.path("alerts", "negative_daily_views")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        if not has_channel_state(self.wh):
-            init_channel_state(self.wh, self.spark.createDataFrame([], SCHEMAS["api_responses"]), self.hierarchy)
-        _write_batch(batch, batch_id, self.rows_path)
-        stored = self.spark.read.schema(SCHEMAS["api_responses"] + ", batch_id BIGINT").parquet(self.rows_path)
-        mine = stored.filter(F.col("batch_id") == batch_id).drop("batch_id")
-        refresh_channel_fact(self.wh, mine, self.hierarchy, report_changes=False)
-        # All channels of the batch, not only changed ones: a replayed batch changes nothing.
-        touched = self.wh.read("scratch", "batch").select("channel_id").distinct()
-        fact = self.wh.read("mart", "fct_channel_daily").join(touched, "channel_id", "left_semi")
-        alerts = touched.join(quality.negative_daily_views_check(fact), "channel_id", "left")
-        _write_batch(alerts, batch_id, self.alerts_path)
+        tables = VersionedTables(self.wh)
+        _, days = refresh_channels(tables, batch)
+        alerts = quality.negative_daily_views_check(stored_fact(tables, CHANNEL_DAYS, days, staged=True))
+        alerts = self.wh.write(alerts, "scratch", f"alerts_{tables.run}")
+        falling = [r[0] for r in alerts.select("metric_date").distinct().collect()]
+        tables.replace_days(alerts, "alerts", "metric_date", falling, [day for day in days if day not in falling])
+        tables.commit()
 
     def run(self, source: str, checkpoint: str, max_files: int | None = None) -> None:
         stream = _stream(self.spark, "api_responses", source, max_files)
         run_available(stream.writeStream.foreachBatch(self.process).option("checkpointLocation", checkpoint))
 
     def fact(self) -> DataFrame:
-        return self.wh.read("mart", "fct_channel_daily").select(*models.CHANNEL_FACT_COLUMNS)
+        tables = VersionedTables(self.wh)
+        return with_channel_key(stored_fact(tables, CHANNEL_DAYS), stored_dim_channel(tables, self.hierarchy))
 
     def alerts(self) -> DataFrame:
-        rows = self.spark.read.schema(self.ALERTS).parquet(self.alerts_path)
-        return _newest(rows, ["channel_id"]).filter(F.col("metric_date").isNotNull())
+        names = [field.split()[0] for field in self.ALERTS.split(", ")]
+        return VersionedTables(self.wh).read("alerts", self.ALERTS).select(*names)
 
 
 class QuotaStatusStream:

@@ -11,6 +11,8 @@ from creatorlake.plans import ops_jobs as O
 from creatorlake.plans import quality_jobs as Q
 from creatorlake.plans import refresh_jobs as R
 from creatorlake.plans import stream_jobs as S
+from creatorlake.sources.tables import SCHEMAS
+from creatorlake.versions import VersionedTables
 from tests.compare import assert_same_rows, normalized
 
 def test_incremental_upsert_equals_full_latest(spark, sf001, duck_sf001):
@@ -60,10 +62,10 @@ def test_scheduled_refresh_is_repeatable(spark, sf001):
 
     wh = Warehouse.for_run(spark, "refresh_twice")
     a = normalized(R.scheduled_refresh(spark, sf001, wh).collect())
-    appended = wh.read("raw", "api_responses").count()
+    appended = VersionedTables(wh).read("responses", SCHEMAS["api_responses"]).count()
     b = normalized(R.scheduled_refresh(spark, sf001, wh).collect())
     assert a == b and appended > 0
-    assert wh.read("raw", "api_responses").count() == appended
+    assert VersionedTables(wh).read("responses", SCHEMAS["api_responses"]).count() == appended
     assert any(str(r[1]) == "2025-03-31" for r in a)
 
 

@@ -25,7 +25,7 @@ class StoppingWarehouse(Warehouse):
         return self
 
     def _count(self, table):
-        if table == self.stop_table:
+        if table.split("/")[0] == self.stop_table:
             self.left -= 1
             if self.left == 0:
                 raise Stopped(table)
@@ -46,10 +46,8 @@ def refreshed(spark, sf0001):
     return normalized(refresh_jobs.scheduled_refresh(spark, sf0001).collect())
 
 
-# The state is built first, so the second write of a table belongs to the refresh.
-@pytest.mark.parametrize("table,nth", [
-    ("channel_titles", 1), ("channel_titles", 2), ("replacements", 1), ("fct_channel_daily", 2), ("api_responses", 1),
-])
+# The history is taken in first, so the second write of a table belongs to the landing files.
+@pytest.mark.parametrize("table,nth", [("channel_titles", 1), ("responses", 1), ("channel_days", 2), ("manifest", 2)])
 def test_stopped_refresh(spark, sf0001, refreshed, table, nth):
     stopping = StoppingWarehouse.for_run(spark, "stopped_refresh").stop_after(table, nth)
     with pytest.raises(Stopped):
@@ -85,7 +83,7 @@ def responses(spark, views):
 
 def test_alerts_of_stopped_batch_and_late_rows(spark, sf0001):
     hierarchy = refresh_jobs.inputs.hierarchy(spark, sf0001)
-    stopping = StoppingWarehouse.for_run(spark, "stopped_alerts").stop_after("channel_daily", 2)
+    stopping = StoppingWarehouse.for_run(spark, "stopped_alerts").stop_after("alerts", 1)
     falling = responses(spark, [(1, 100), (4, 90)])
     with pytest.raises(Stopped):
         ChannelFactStream(spark, stopping, hierarchy).process(falling, 0)
