@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from creatorlake.operators.comparison import compare_tables
 from creatorlake.operators.models import channel_niche_history
-from creatorlake.plans import publish_jobs
+from creatorlake.plans import publish_jobs, refresh_jobs
 from creatorlake.sources.seed import load_seed_edition
 from creatorlake.warehouse import Warehouse
 from tests.compare import assert_same_rows, normalized
@@ -16,6 +16,14 @@ def test_release_comparison(spark, sf001, duck_sf001):
     assert assert_same_rows(publish_jobs.release_comparison(spark, sf001), duck_sf001, publish_jobs.RELEASE_COMPARISON_SQL) == 5
 
 
+def test_history_after_each_snapshot(spark, sf001, duck_sf001):
+    assert assert_same_rows(refresh_jobs.channel_snapshot_history(spark, sf001), duck_sf001, refresh_jobs.CHANNEL_SNAPSHOT_HISTORY_SQL) > 0
+
+
+def test_onboarding_leaves_served_channels_alone(spark, sf001, duck_sf001):
+    assert assert_same_rows(refresh_jobs.organization_onboarding(spark, sf001), duck_sf001, refresh_jobs.ORGANIZATION_ONBOARDING_SQL) > 0
+
+
 def test_differences_of_tables(spark):
     schema = "k int, a int, b int, note string"
     old = spark.createDataFrame([(k, k, None, "x") for k in range(100)], schema)
