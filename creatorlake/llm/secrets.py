@@ -14,7 +14,9 @@ Positions are code points, ends are exclusive. Null and empty texts have no secr
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections.abc import Callable, Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -81,6 +83,19 @@ def candidates(text: str) -> Iterator[tuple[int, int]]:
             yield found.span()
 
 
+def overlap_test(spans: list[tuple[str, int, int]]) -> Callable[[int, int], bool]:
+    """Tells whether a span overlaps one of ``spans``, however many they are, in a few steps."""
+    ordered = sorted((start, end) for _, start, end in spans)
+    starts = [start for start, _ in ordered]
+    reach = list(accumulate((end for _, end in ordered), max))
+
+    def overlaps(start: int, end: int) -> bool:
+        before = bisect_left(starts, end)
+        return before > 0 and reach[before - 1] > start
+
+    return overlaps
+
+
 def parts(start: int, end: int) -> list[tuple[int, int]]:
     """Spans that a window can hold and that cover a candidate; each overlaps the next by half or more."""
     last = max(start, end - INSIDE)
@@ -172,11 +187,11 @@ def train_secrets(docs: DataFrame, max_docs: int = 5_000, recall: float = 0.95)
     def label(texts: pa.Array, rows: pa.RecordBatch) -> dict[str, object]:
         found = []
         for text in texts.to_pylist():
-            known = known_secrets(text)
+            known = overlap_test(known_secrets(text))
             # One part of each candidate, so that none is both learnt from and used to calibrate.
             chosen = [(some := parts(*span))[sum(span) % len(some)] for span in candidates(text)]
             found.append([
-                [int(any(s < end and start < e for _, s, e in known)), *window(text, start, end).tolist()]
+                [int(known(start, end)), *window(text, start, end).tolist()]
                 for start, end in chosen
             ])
         return {"findings": pa.array(found, pa.list_(pa.list_(pa.int32())))}
@@ -197,18 +212,17 @@ def _spans(network: Network, texts: list[str]) -> list[list[tuple[str, int, int]
     """Spans of each text by start, then by kind; the network's don't overlap the patterns'."""
     found, asked = [], []
     for row, text in enumerate(texts):
-        known = known_secrets(text)
-        found.append(known)
+        found.append(known_secrets(text))
+        known = overlap_test(found[-1])
         asked += [
-            (row, s, e, part) for s, e in candidates(text)
-            if not any(s < end and start < e for _, start, end in known) for part in parts(s, e)
+            (row, s, e, part) for s, e in candidates(text) if not known(s, e) for part in parts(s, e)
         ]
     for at in range(0, len(asked), 2_000):
         some = asked[at : at + 2_000]
         scores = network.scores(np.array([window(texts[row], *part) for row, _, _, part in some]))
         for (row, s, e, _), score in zip(some, scores):
             if score >= network.threshold and ("model", s, e) not in found[row][-1:]:
-                found[row] = [*found[row], ("model", s, e)]
+                found[row].append(("model", s, e))
     return [sorted(x, key=lambda s: (s[1], KINDS.index(s[0]))) for x in found]
 
 
