@@ -70,7 +70,13 @@ def number_rows(rows: DataFrame, total: int) -> DataFrame:
     )
     keys = ["shard", "band", "own", "part"]
     counts = placed.groupBy(keys).agg(F.count("*").alias("n"))
-    before = counts.select(*keys, (F.sum("n").over(Window.orderBy(*keys)) - F.col("n")).alias("before"))
+    # One row a shard is numbered in one task; the bands are numbered within their shards.
+    sizes = counts.groupBy("shard").agg(F.sum("n").alias("size"))
+    first = sizes.select("shard", (F.sum("size").over(Window.orderBy("shard")) - F.col("size")).alias("first"))
+    of_shard = Window.partitionBy("shard").orderBy("band", "own", "part")
+    before = counts.join(F.broadcast(first), "shard").select(
+        *keys, (F.col("first") + F.sum("n").over(of_shard) - F.col("n")).alias("before")
+    )
     inside = placed.withColumn("place", F.row_number().over(Window.partitionBy(*keys).orderBy("group", "doc_id", "text_crc32")))
     same = [inside[k].eqNullSafe(before[k]) for k in keys]
     return inside.join(before, same).select(
