@@ -8,7 +8,8 @@ skips more and may miss neighbours.
 
 Distances are those of unit vectors, whose order is the order of cosines. Equal vectors share
 one place in a tree. Vectors that are null, zero, or hold a null or non-finite component are
-left out, as queries and as candidates, and so are rows without an id. Ties go to the smaller id.
+left out, as queries and as candidates, and so are rows without an id. Vectors are compared with
+those of their own length. Ties go to the smaller id.
 Repeated rows count once; queries that share an id are answered together, as one.
 """
 
@@ -18,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -38,8 +40,14 @@ def usable(vectors: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     ).where(fine & F.exists("vector", lambda x: x != 0))
 
 
-def _matrix(column: pa.ListArray) -> np.ndarray:
-    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
+def _matrices(rows: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """``id`` and ``vector`` of the rows, for each length of vectors."""
+    lengths = pc.list_value_length(rows["vector"])
+    kinds = pc.unique(lengths).to_pylist()
+    for length in kinds:
+        some = (rows if len(kinds) == 1 else rows.filter(pc.equal(lengths, length))).combine_chunks()
+        vectors = some["vector"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
+        yield some["id"].to_numpy(), vectors.reshape(-1, length)
 
 
 def cosines(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
@@ -168,39 +176,40 @@ def nearest_neighbours(
                 held.append(batch.slice(at, shard_rows))
                 size += len(held[-1])
                 if size >= shard_rows:
-                    yield shard(held)
+                    yield from shard(held)
                     held, size = [], 0
         if size:
-            yield shard(held)
+            yield from shard(held)
 
-    def shard(held: list[pa.RecordBatch]) -> pa.RecordBatch:
-        table = pa.Table.from_batches(held).combine_chunks()
-        ids, vector = table["id"].combine_chunks(), table["vector"].combine_chunks()
-        return pa.record_batch({
-            "ids": pa.array([ids.to_numpy().tobytes()], pa.binary()),
-            "vectors": pa.array([_matrix(vector).tobytes()], pa.binary()),
-        })
+    def shard(held: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, matrix in _matrices(pa.Table.from_batches(held)):
+            yield pa.record_batch({
+                "ids": pa.array([ids.tobytes()], pa.binary()), "vectors": pa.array([matrix.tobytes()], pa.binary())
+            })
 
     shards = tables.write(vectors.mapInArrow(build, "ids binary, vectors binary"), "scratch", "shards")
     queries = tables.write(queries, "scratch", "queries")
     blocks = max(1, -(-queries.count() // block_rows))
     found = None
     for block in range(blocks):
-        part = queries.where(F.pmod(F.xxhash64("id"), F.lit(blocks)) == block).toArrow().combine_chunks()
+        part = queries.where(F.pmod(F.xxhash64("id"), F.lit(blocks)) == block).toArrow()
         if not len(part):
             continue
-        column = part["vector"].combine_chunks()
-        shared = vectors.sparkSession.sparkContext.broadcast((part["id"].to_numpy(), _matrix(column)))
+        shared = vectors.sparkSession.sparkContext.broadcast(list(_matrices(part)))
 
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            ids, wanted = shared.value
-            state = Search(ids, wanted, k, relax)
+            states = {wanted.shape[1]: Search(ids, wanted, k, relax) for ids, wanted in shared.value}
             for batch in batches:
                 for own, vector in zip(batch.column(0), batch.column(1)):
                     own = np.frombuffer(own.as_py(), np.int64)
-                    state.add(Tree(own, np.frombuffer(vector.as_py(), float).reshape(len(own), -1), k + 1))
-            row, place = np.nonzero(np.isfinite(state.score))
-            yield pa.record_batch({"query_id": ids[row], "id": state.found[row, place], "score": state.score[row, place]})
+                    vector = np.frombuffer(vector.as_py(), float).reshape(len(own), -1)
+                    if vector.shape[1] in states:
+                        states[vector.shape[1]].add(Tree(own, vector, k + 1))
+            for state in states.values():
+                row, place = np.nonzero(np.isfinite(state.score))
+                yield pa.record_batch({
+                    "query_id": state.ids[row], "id": state.found[row, place], "score": state.score[row, place]
+                })
 
         some = shards.mapInArrow(search, "query_id long, id long, score double")
         found = some if found is None else found.unionAll(some)

@@ -43,6 +43,14 @@ def test_nearest_against_all_pairs(spark, relax, least):
     assert recall >= least and (relax > 1 or found == want)
 
 
+def test_nearest_of_the_same_length(spark):
+    rows = [(i, [float(i % 7 + 1), float(i % 5)] + [1.0] * (i % 2)) for i in range(60)]
+    table = usable(spark.createDataFrame(rows, "id long, vector array<double>"), "id", "vector")
+    found = nearest_neighbours(table, table.where("id < 2 or id = 50"), k=40).collect()
+    assert len(found) == 3 * 29 and all(r.query_id % 2 == r.id % 2 and r.query_id != r.id for r in found)
+    assert nearest_neighbours(table.where("false"), table.where("false")).collect() == []
+
+
 def test_shards_are_even_and_keep_copies_together(spark):
     texts = odd_texts() + ["many"] * 300 + [f"pair {k // 2}" for k in range(400)]
     docs = documents(spark, texts)
