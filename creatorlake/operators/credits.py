@@ -9,12 +9,22 @@ exact decimals.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 MONITOR_COLUMNS = ("usage_id", "warehouse_name", "start_time", "month_to_date_credits", "pct_used", "status")
 
 
+def quota_status(used: Column) -> Column:
+    """OK, ALERT or SUSPEND by the thresholds of the warehouse's monitor; NULL without a quota."""
+    return (
+        F.when(F.col("credit_quota").isNull(), F.lit(None).cast("string"))
+        .when(used * 100 >= F.col("suspend_at_pct") * F.col("credit_quota"), "SUSPEND")
+        .when(used * 100 >= F.col("notify_at_pct") * F.col("credit_quota"), "ALERT")
+        .otherwise("OK")
+    )
+
+
 def credit_quota_monitor(usage: DataFrame, monitors: DataFrame) -> DataFrame:
     """One row per usage_id: month-to-date credits, percent of quota and status."""
     u = usage.dropDuplicates(["usage_id"]).select(
@@ -42,13 +52,7 @@ def credit_quota_monitor(usage: DataFrame, monitors: DataFrame) -> DataFrame:
     mtd = (F.col("_before") + F.col("_today")).cast("decimal(28,6)")
     m = monitors.select("warehouse_name", "credit_quota", "notify_at_pct", "suspend_at_pct")
     j = running.withColumn("month_to_date_credits", mtd).join(m, "warehouse_name", "left")
-    used100 = F.col("month_to_date_credits") * 100
-    status = (
-        F.when(F.col("credit_quota").isNull(), F.lit(None).cast("string"))
-        .when(used100 >= F.col("suspend_at_pct") * F.col("credit_quota"), "SUSPEND")
-        .when(used100 >= F.col("notify_at_pct") * F.col("credit_quota"), "ALERT")
-        .otherwise("OK")
-    )
+    status = quota_status(F.col("month_to_date_credits"))
     pct = F.col("month_to_date_credits").cast("double") / F.col("credit_quota").cast("double") * 100
     return j.select(
         "usage_id", "warehouse_name", "start_time", "month_to_date_credits",
@@ -75,11 +79,15 @@ def warehouse_monthly_costs(monitor_rows: DataFrame, monitors: DataFrame, usage:
     )
 
 
-def month_status(monitor_rows: DataFrame) -> DataFrame:
-    """Per warehouse and month: credits and status of the month's last usage row."""
-    r = monitor_rows.withColumn("month_start", F.trunc(F.to_date("start_time"), "month"))
-    last = F.max_by(F.struct("month_to_date_credits", "status"), F.struct("start_time", "usage_id"))
-    return r.groupBy("warehouse_name", "month_start").agg(last.alias("_l")).select(
-        "warehouse_name", "month_start", F.col("_l.month_to_date_credits").alias("credits"),
-        F.col("_l.status").alias("status"),
+def month_credits(usage: DataFrame) -> DataFrame:
+    """Credits of each warehouse and month, from usage that holds each id once; streams may use it."""
+    used = F.sum(F.coalesce(F.col("credits_used"), F.lit(0))).cast("decimal(28,6)")
+    return usage.groupBy("warehouse_name", F.trunc(F.to_date("start_time"), "month").alias("month_start")).agg(
+        used.alias("credits")
     )
+
+
+def with_quota_status(months: DataFrame, monitors: DataFrame) -> DataFrame:
+    """``months`` of credits with the status that each has reached."""
+    m = monitors.select("warehouse_name", "credit_quota", "notify_at_pct", "suspend_at_pct")
+    return months.join(m, "warehouse_name", "left").select(*months.columns, quota_status(F.col("credits")).alias("status"))

@@ -27,9 +27,20 @@ def _stream(spark: SparkSession, table: str, path: str, max_files: int | None =
     return reader.parquet(path)
 
 
-def run_available(query_builder) -> None:
-    """Start a stream with ``availableNow`` and wait until it has consumed its input."""
-    q = query_builder.trigger(availableNow=True).start()
+def run_available(query_builder, settings: dict[str, str] | None = None) -> None:
+    """Start a stream with ``availableNow`` and wait until it has consumed its input.
+
+    A stream copies the session's settings when it starts; ``settings`` are in force only then.
+    """
+    conf = SparkSession.active().conf
+    before = {name: conf.get(name, None) for name in settings or {}}
+    try:
+        for name, value in (settings or {}).items():
+            conf.set(name, value)
+        q = query_builder.trigger(availableNow=True).start()
+    finally:
+        for name, value in before.items():
+            conf.unset(name) if value is None else conf.set(name, value)
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
@@ -96,41 +107,35 @@ class ChannelFactStream:
 class QuotaStatusStream:
     """Keeps each warehouse's month-to-date quota status current from the usage stream.
 
-    Usage ids already stored are dropped (a row delivered twice counts once,
-    across restarts). Each batch recomputes the warehouse-months it touches from
-    their stored usage and writes only those; the latest batch of a month holds
-    its current status.
+    Spark's streaming state holds the usage ids seen so far and the credits of each warehouse and
+    month, so that a batch reads its own rows only, and a row delivered twice counts once, across
+    restarts. As a row may come again at any time, ids are kept for good; the state store keeps
+    them on the executors' disks, spread over as many partitions as the first run shuffles to.
+    Each batch writes the months that it changed. Quotas apply when the status is read. Usage
+    without a warehouse or a time counts nowhere.
     """
 
+    STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    CREDITS = "warehouse_name STRING, month_start DATE, credits DECIMAL(28,6), batch_id BIGINT"
+
     def __init__(self, spark: SparkSession, wh: Warehouse, monitors: DataFrame):
         self.spark = spark
         self.wh = wh
         self.monitors = monitors
-        self.usage_path = wh.path("stream", "credit_usage")
-        self.status_path = wh.path("state", "quota_status")
-
-    def stored_usage(self) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS["credit_usage"] + ", batch_id BIGINT").parquet(self.usage_path)
+        self.credits_path = wh.path("state", "month_credits")
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.dropDuplicates(["usage_id"])
-        if self.wh.exists("stream", "credit_usage"):
-            earlier = self.stored_usage().filter(F.col("batch_id") != batch_id).select("usage_id")
-            fresh = fresh.join(earlier, "usage_id", "left_anti")
-        _write_batch(fresh, batch_id, self.usage_path)
-        stored = self.stored_usage()
-        month = F.trunc(F.to_date("start_time"), "month").alias("month_start")
-        months = stored.filter(F.col("batch_id") == batch_id).select("warehouse_name", month).distinct()
-        affected = (
-            stored.drop("batch_id").select("*", month)
-            .join(months, ["warehouse_name", "month_start"], "left_semi").drop("month_start")
-        )
-        status = credits.month_status(credits.credit_quota_monitor(affected, self.monitors))
-        _write_batch(status, batch_id, self.status_path)
+    def process(self, changed: DataFrame, batch_id: int) -> None:
+        _write_batch(changed, batch_id, self.credits_path)
 
     def run(self, source: str, checkpoint: str, max_files: int | None = None) -> None:
         stream = _stream(self.spark, "credit_usage", source, max_files)
-        run_available(stream.writeStream.foreachBatch(self.process).option("checkpointLocation", checkpoint))
+        usage = stream.filter("warehouse_name IS NOT NULL AND start_time IS NOT NULL").dropDuplicates(["usage_id"])
+        run_available(
+            credits.month_credits(usage).writeStream.outputMode("update").foreachBatch(self.process)
+            .option("checkpointLocation", checkpoint),
+            {"spark.sql.streaming.stateStore.providerClass": self.STORE},
+        )
 
     def status(self) -> DataFrame:
-        return _newest(self.spark.read.parquet(self.status_path), ["warehouse_name", "month_start"])
+        stored = self.spark.read.schema(self.CREDITS).parquet(self.credits_path)
+        return credits.with_quota_status(_newest(stored, ["warehouse_name", "month_start"]), self.monitors)

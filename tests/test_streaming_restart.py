@@ -5,6 +5,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from creatorlake.operators import credits
 from creatorlake.plans import inputs
 from creatorlake.plans import mart_jobs as M
 from creatorlake.sources.tables import SCHEMAS, read_table
@@ -49,3 +50,26 @@ def test_change_feed_survives_restart(spark, sf0001, duck_sf0001):
     _write_parts(raw, src, days[1:])
     out = feeds.raw_change_feed(spark, os.path.join(src, "*"), wh, checkpoint)
     assert_same_rows(out, duck_sf0001, "SELECT * FROM api_responses")
+
+
+def test_quota_status_counts_usage_once_across_restarts(spark, sf0001):
+    usage = read_table(spark, sf0001, "credit_usage")
+    monitors = read_table(spark, sf0001, "resource_monitors")
+    src = tempfile.mkdtemp(prefix="usage-src-", dir=spark.conf.get("spark.checkpoint.dir"))
+    wh = Warehouse.for_run(spark, "quota_restart_test")
+    store = spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    third = F.pmod(F.xxhash64("usage_id"), F.lit(3))
+    # Later parts repeat usage that earlier runs and batches have counted.
+    for part in range(3):
+        usage.filter(third <= part).coalesce(1).write.parquet(os.path.join(src, f"part-{part}"))
+        feeds.QuotaStatusStream(spark, wh, monitors).run(os.path.join(src, "*"), wh.path("checkpoints", "quota"), 1)
+    job = feeds.QuotaStatusStream(spark, wh, monitors)
+    rows = credits.credit_quota_monitor(usage, monitors).collect()
+    last = {(r.warehouse_name, r.start_time.date().replace(day=1)): r for r in sorted(rows, key=lambda r: (r.start_time, r.usage_id))}
+    found = {(r.warehouse_name, r.month_start): (r.credits, r.status) for r in job.status().collect()}
+    assert found == {key: (r.month_to_date_credits, r.status) for key, r in last.items()}
+    # A batch that is processed again rewrites its own rows.
+    again = spark.read.parquet(job.credits_path).filter("batch_id = 2").drop("batch_id")
+    job.process(wh.write(again, "scratch", "again"), 2)
+    assert found == {(r.warehouse_name, r.month_start): (r.credits, r.status) for r in job.status().collect()}
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass") == store
