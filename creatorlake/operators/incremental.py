@@ -1,7 +1,7 @@
 """Incremental maintenance: append-only history, upserts and delta refresh.
 
-History is append-only and partitioned by ``extract_date``; appends prune the
-existing history to the batch's dates before the anti join. Upserts rewrite
+History is append-only and partitioned by ``extract_date``; appends compare digests
+of the stored responses on the batch's dates. Upserts rewrite
 only the touched ``metric_date`` partitions. Channel-day rows carry the set of
 their ``load_ids``, which makes every merge idempotent: applying a batch twice
 gives the same rows and the same pull counts.
@@ -48,27 +48,43 @@ def history_rows_from_files(files: DataFrame, run_time: Column) -> DataFrame:
     )
 
 
+# What tells one stored response from another, without its text.
+RESPONSE_KEYS = (
+    "load_id BIGINT, resource STRING, extracted_at TIMESTAMP_NTZ, payload_digest BINARY, extract_date DATE"
+)
+
+
+def payload_digest() -> Column:
+    """SHA-256 of the payload's bytes; a null payload has an empty one."""
+    return F.unhex(F.coalesce(F.sha2("payload", 256), F.lit("")))
+
+
+def response_keys(rows: DataFrame) -> DataFrame:
+    """The keys of history rows."""
+    return rows.select(
+        "load_id", "resource", "extracted_at", payload_digest().alias("payload_digest"), "extract_date"
+    )
+
+
 def new_history_rows(history: DataFrame, batch: DataFrame) -> DataFrame:
-    """Batch rows whose (resource, extracted_at, payload) is not yet in history.
+    """Batch rows whose (resource, extracted_at, payload) is not yet in history."""
+    return unseen_responses(response_keys(history), batch)
+
 
-    History is pruned to the batch's extract dates first (partition pruning when
-    history is partitioned by date). Matching joins on a hash of the payload and
-    then compares the text exactly. A new load_id that collides with a stored
+def unseen_responses(keys: DataFrame, batch: DataFrame) -> DataFrame:
+    """Batch rows whose response is not among the stored ``keys``, once each.
+
+    Keys are pruned to the batch's extract dates first (partition pruning when they are partitioned
+    by date), and no stored payload is compared or moved. A new load_id that collides with a stored
     one is re-derived with a salt.
     """
-    dates = batch.select("extract_date").distinct()
-    h = history.join(dates, "extract_date", "left_semi").select(
-        F.col("resource").alias("_r"), F.col("extracted_at").alias("_t"),
-        F.xxhash64("payload").alias("_h"), F.col("payload").alias("_p"),
-    )
-    b = batch.withColumn("_bh", F.xxhash64("payload"))
-    cond = (
-        (b["resource"] == h["_r"]) & (b["extracted_at"] == h["_t"]) & (b["_bh"] == h["_h"]) & (b["payload"] == h["_p"])
-    )
-    fresh = b.join(h, cond, "left_anti").drop("_bh").dropDuplicates(["resource", "extracted_at", "payload"])
+    same = ["resource", "extracted_at", "payload_digest"]
+    known = keys.join(batch.select("extract_date").distinct(), "extract_date", "left_semi").select(*same)
+    keyed = batch.withColumn("payload_digest", payload_digest())
+    fresh = keyed.join(known, same, "left_anti").dropDuplicates(same)
     # Probe stored ids with the batch's ids only (the batch side is the small one).
     taken = (
-        history.select(F.col("load_id").alias("_taken"))
+        keys.select(F.col("load_id").alias("_taken"))
         .join(fresh.select(F.col("load_id").alias("_taken")), "_taken", "left_semi")
         .distinct()
     )

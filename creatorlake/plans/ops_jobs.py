@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, LongType, StringType, StructField, StructType, TimestampNTZType
 
+from creatorlake import maintenance
 from creatorlake.operators import credits, incremental, ledger, migration
 from creatorlake.plans import inputs
 from creatorlake.plans.mart_jobs import HIERARCHY_CTE
 from creatorlake.sources.landing import LANDING_COLUMNS, landing_rows
 from creatorlake.sources.tables import SCHEMAS, read_table
+from creatorlake.versions import VersionedTables
 from creatorlake.warehouse import Warehouse
 
 # Fixed parameters of the operational jobs.
@@ -125,20 +127,22 @@ def load_run_audit(spark: SparkSession, folder: str) -> DataFrame:
     return ledger.load_run_audit(read_table(spark, folder, "load_runs"), read_table(spark, folder, "load_file_history"))
 
 
-def raw_history_append(spark: SparkSession, folder: str) -> DataFrame:
+def raw_history_append(spark: SparkSession, folder: str, wh: Warehouse | None = None) -> DataFrame:
     """Append unseen landing responses to history; returns the whole history after it.
 
-    The stored history stays read-only: new rows go to this run's append folder,
-    and history is the union of both, partitioned by extract_date.
+    The given history stays read-only. ``wh`` keeps the appended rows, partitioned by extract_date,
+    and an index of all responses from run to run; only its first run reads the given history to
+    find out what is new.
     """
-    wh = Warehouse.for_run(spark, "raw_history_append")
+    tables = VersionedTables(wh or Warehouse.for_run(spark, "raw_history_append"))
+    base = inputs.raw(spark, folder).select(*incremental.HISTORY_COLUMNS)
+    if not tables.version:
+        maintenance.index_responses(tables, base)
+        tables.commit()
     files = read_table(spark, folder, "landing_files")
-    base = inputs.raw(spark, folder)
-    batch = incremental.history_rows_from_files(files, _run_time())
-    new_rows = incremental.new_history_rows(base, batch)
-    wh.write(new_rows, "raw", "api_responses", mode="append", partition_by=["extract_date"])
-    appended = wh.read("raw", "api_responses").select(*incremental.HISTORY_COLUMNS)
-    return base.select(*incremental.HISTORY_COLUMNS).unionByName(appended)
+    maintenance.append_responses(tables, incremental.history_rows_from_files(files, _run_time()))
+    tables.commit()
+    return base.unionByName(maintenance.stored_responses(tables))
 
 
 def raw_since_watermark(spark: SparkSession, folder: str) -> DataFrame:

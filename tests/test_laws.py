@@ -83,6 +83,30 @@ def test_raw_history_append_twice_adds_nothing(spark, sf001, duck_sf001):
     assert once.filter(F.col("source_file").startswith("landing/manual/") & (F.col("loaded_at") == run_time)).count() == 0
 
 
+def test_appends_to_a_lasting_history(spark, sf0001):
+    from creatorlake import maintenance
+    from creatorlake.operators.incremental import response_keys
+    from creatorlake.warehouse import Warehouse
+
+    wh = Warehouse.for_run(spark, "append_twice")
+    first = normalized(O.raw_history_append(spark, sf0001, wh).collect())
+    assert normalized(O.raw_history_append(spark, sf0001, wh).collect()) == first
+    tables = VersionedTables(wh)
+    stored = maintenance.stored_responses(tables)
+    some = spark.createDataFrame(stored.limit(3).collect(), stored.schema)
+    # Replayed rows, a row without a payload, one whose id is taken, and a repeated one.
+    changed = some.limit(1).withColumn("payload", F.lit("{}"))
+    empty = some.limit(1).withColumn("payload", F.lit(None).cast("string")).withColumn("load_id", F.lit(5).cast("bigint"))
+    batch = some.unionByName(changed).unionByName(empty).unionByName(empty)
+    for expected in (2, 0):
+        new = maintenance.append_responses(tables, batch)
+        assert new.count() == expected
+        tables.commit()
+    keys = tables.read("response_keys", "load_id BIGINT, payload_digest BINARY")
+    assert keys.join(response_keys(stored).select("load_id"), "load_id", "left_semi").count() == stored.count()
+    assert maintenance.stored_responses(tables).groupBy("load_id").count().filter("count > 1").isEmpty()
+
+
 def test_scheduled_refresh_equals_full_rebuild_over_extended_history(spark, sf001):
     from creatorlake.operators import incremental, models, staging
     from creatorlake.sources.tables import read_table

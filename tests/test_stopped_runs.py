@@ -107,10 +107,15 @@ def test_usage_delivered_again_counts_once(spark):
         "usage_id long, warehouse_name string, query_tag string, start_time timestamp_ntz, credits_used int",
     ).withColumn("credits_used", F.col("credits_used").cast("decimal(18,6)"))
     monitors = spark.createDataFrame([], SCHEMAS["resource_monitors"])
-    job = QuotaStatusStream(spark, Warehouse.for_run(spark, "usage_again"), monitors)
-    job.process(usage.filter("usage_id = 1"), 0)
-    job.process(usage.filter("usage_id = 1"), 1)
-    assert [int(r.credits) for r in job.status().collect()] == [2]
-    job.process(usage, 2)
-    job.process(usage, 2)
-    assert [int(r.credits) for r in job.status().collect()] == [5]
+    wh = Warehouse.for_run(spark, "usage_again")
+    job = QuotaStatusStream(spark, wh, monitors)
+
+    def deliver(rows):
+        wh.write(rows.coalesce(1), "source", "usage", mode="append")
+        job.run(wh.path("source", "usage"), wh.path("checkpoints", "quota"), 1)
+        return [int(r.credits) for r in job.status().collect()]
+
+    assert deliver(usage.filter("usage_id = 1")) == [2]
+    assert deliver(usage.filter("usage_id = 1")) == [2]
+    assert deliver(usage) == [5]
+    assert deliver(usage) == [5]
