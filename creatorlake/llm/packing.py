@@ -18,6 +18,7 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
@@ -78,8 +79,9 @@ class WordTokens:
     def _encode_parts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = Words(texts, WHITE_SPACE, fold_case=True)
         words.split(self._kinds(words))
-        hashes = words.hashes()
-        distinct, sample, place = np.unique(hashes, return_index=True, return_inverse=True)
+        place, distinct = pd.factorize(words.hashes())
+        sample = np.zeros(len(distinct), np.int64)
+        sample[place] = np.arange(len(place))
         self._learn(words, distinct, sample)
         at = np.searchsorted(self.keys, distinct)
         start, size = self.at[at][place], self.size[at][place]
@@ -94,12 +96,13 @@ class WordTokens:
         letter = (data[second] != 0x97) & (data[second] != 0xB7)
         kinds[second] = np.where(letter, _LETTER, _OTHER)
         kinds[second - 1] = kinds[second]
-        unsure = np.concatenate([[0], np.cumsum(kinds >= _LATIN)])
+        unsure = np.zeros(len(data) + 1, np.int32)
+        np.cumsum(kinds >= _LATIN, out=unsure[1:])
         whole = unsure[words.end] > unsure[words.start]
         edges = np.zeros(len(data) + 1, np.int8)
         edges[words.start[whole]] += 1
         edges[words.end[whole]] -= 1
-        kinds[np.cumsum(edges[:-1]) > 0] = _OTHER
+        kinds[np.cumsum(edges[:-1], dtype=np.int8) > 0] = _OTHER
         return kinds
 
     def _learn(self, words: Words, distinct: np.ndarray, sample: np.ndarray) -> None:
@@ -111,17 +114,19 @@ class WordTokens:
         new[inside] = self.keys[at[inside]] != distinct[inside]
         if not new.any():
             return
-        data, sample = words.data.tobytes(), sample[new]
+        order = np.flatnonzero(new)[np.argsort(distinct[new])]
+        data, distinct, sample, at = words.data.tobytes(), distinct[order], sample[order], at[order]
         found, size = [], []
         for k in range(0, len(sample), 1_000):
             parts = [data[words.start[i] : words.end[i]].decode() for i in sample[k : k + 1_000]]
-            ids = [x.ids for x in self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
-            size.append(np.array([len(x) for x in ids]))
-            found.append(np.array([i for x in ids for i in x], np.uint32))
+            # One call for many parts, each tokenized by itself; it tells which part a token is from.
+            ids = self.tokenizer.encode(parts, is_pretokenized=True, add_special_tokens=False)
+            size.append(np.bincount(np.array(ids.word_ids, np.int64), minlength=len(parts)))
+            found.append(np.array(ids.ids, np.uint32))
         size = np.concatenate(size)
         start = len(self.ids) + np.cumsum(size) - size
         self.ids = np.concatenate([self.ids, *found])
-        self.keys, self.at, self.size = (np.insert(a, at[new], b) for a, b in ((self.keys, distinct[new]), (self.at, start), (self.size, size)))
+        self.keys, self.at, self.size = (np.insert(a, at, b) for a, b in ((self.keys, distinct), (self.at, start), (self.size, size)))
 
 
 class Packer:
