@@ -144,13 +144,13 @@ def apply_upsert(target: DataFrame, merged: DataFrame) -> DataFrame:
 TITLE_STATE_COLUMNS = ("channel_id", "extracted_at", "load_id", "title")
 
 
-def title_state(channel_obs: DataFrame) -> DataFrame:
+def title_state(channel_obs: DataFrame, *more: str) -> DataFrame:
     """The compact history-building state: one row per channel observation's title.
 
     Rows appended twice (a replayed batch) change no version: an identical
     observation is never a change point.
     """
-    return channel_obs.select(*TITLE_STATE_COLUMNS).dropDuplicates(["channel_id", "load_id"])
+    return channel_obs.select(*TITLE_STATE_COLUMNS, *more).dropDuplicates(["channel_id", "load_id"])
 
 
 def upsert(target: DataFrame, batch: DataFrame, key: list[str], order_by: list[str]) -> DataFrame:
