@@ -68,42 +68,19 @@ def scd2_apply(
     ``history`` has columns ``key, *tracked, valid_from, valid_to``. Only rows of
     keys touched by the batch change; everything else passes through untouched.
     """
-    open_ = history.filter(F.col("valid_to").isNull()).select(
-        key, *tracked, F.col("valid_from").alias("_open_from")
-    )
     last = F.max_by(F.struct(tiebreak, *tracked), tiebreak).alias("_last")
-    later = (
-        batch.groupBy(key, ts).agg(last).select(key, ts, "_last.*")
-        .join(open_.select(key, "_open_from"), key, "left")
-        .filter(F.col("_open_from").isNull() | (F.col(ts) > F.col("_open_from")))
-        .select(key, F.col(ts).alias("_ts"), F.col(tiebreak).cast("bigint").alias("_tb"), *tracked,
-                F.lit(0).alias("_seed"))
-    )
-    seeds = open_.join(later.select(key).distinct(), key, "left_semi").select(
-        key, F.col("_open_from").alias("_ts"), F.lit(None).cast("bigint").alias("_tb"), *tracked,
-        F.lit(1).alias("_seed"),
-    )
-    seq = seeds.unionByName(later)
-    w = Window.partitionBy(key).orderBy(F.col("_ts"), F.desc("_seed"), F.col("_tb"))
-    same = F.lit(True)
-    for c in tracked:
-        same = same & F.col(c).eqNullSafe(F.lag(c).over(w))
-    first = F.row_number().over(w) == 1
-    starts = seq.withColumn("_start", (F.col("_seed") == 0) & (first | ~same)).filter("_start")
-    w2 = Window.partitionBy(key).orderBy("_ts", "_tb")
-    new_versions = starts.select(
-        key, *tracked, F.col("_ts").alias("valid_from"), F.lead("_ts").over(w2).alias("valid_to")
-    )
-    first_new = new_versions.groupBy(key).agg(F.min("valid_from").alias("_close_at"))
-    hist = history.join(first_new, key, "left").select(
-        key,
-        *tracked,
-        "valid_from",
-        F.when(F.col("valid_to").isNull() & F.col("_close_at").isNotNull(), F.col("_close_at"))
-        .otherwise(F.col("valid_to"))
-        .alias("valid_to"),
+    seen = batch.groupBy(key, ts).agg(last).select(key, *[F.col(f"_last.{c}").alias(c) for c in tracked], F.col(ts).alias("valid_from"))
+    open_ = history.filter(F.col("valid_to").isNull()).select(key, *tracked, "valid_from", F.lit(True).alias("_open"))
+    # Partitioned by key once, for all of the windows.
+    rows = open_.unionByName(seen.withColumn("_open", F.lit(False))).repartition(key)
+    of_key = Window.partitionBy(key)
+    w = of_key.orderBy("valid_from")
+    begun = rows.withColumn("_since", F.max(F.when(F.col("_open"), F.col("valid_from"))).over(of_key)).filter(
+        F.col("_open") | F.col("_since").isNull() | (F.col("valid_from") > F.col("_since"))
     )
-    return hist.unionByName(new_versions)
+    starts = begun.withColumn("_start", F.col("_open") | _changed(tracked, w)).filter("_start")
+    current = starts.select(key, *tracked, "valid_from", F.lead("valid_from").over(w).alias("valid_to"))
+    return history.filter(F.col("valid_to").isNotNull()).select(*current.columns).unionByName(current)
 
 
 def as_of(history: DataFrame, t: Column) -> DataFrame:

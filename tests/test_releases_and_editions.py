@@ -5,6 +5,7 @@ import datetime
 from pyspark.sql import functions as F
 
 from creatorlake.operators.comparison import compare_tables
+from creatorlake.operators.history import scd2_apply
 from creatorlake.operators.models import channel_niche_history
 from creatorlake.plans import publish_jobs, refresh_jobs
 from creatorlake.sources.seed import load_seed_edition
@@ -20,6 +21,17 @@ def test_history_after_each_snapshot(spark, sf001, duck_sf001):
     assert assert_same_rows(refresh_jobs.channel_snapshot_history(spark, sf001), duck_sf001, refresh_jobs.CHANNEL_SNAPSHOT_HISTORY_SQL) > 0
 
 
+def test_snapshot_moves_rows_once(spark):
+    at = datetime.datetime(2025, 1, 1)
+    history = spark.createDataFrame([("a", "A", at, None), ("b", "B", at, None)], "k string, title string, valid_from timestamp_ntz, valid_to timestamp_ntz")
+    later = at + datetime.timedelta(days=1)
+    batch = spark.createDataFrame([("a", later, 1, "X"), ("a", later, 2, "Z"), ("c", later, 3, None)], "k string, extracted_at timestamp_ntz, load_id long, title string")
+    merged = scd2_apply(history, batch, "k", ["title"])
+    assert normalized(merged.collect()) == normalized([("a", "A", at, later), ("a", "Z", later, None), ("b", "B", at, None), ("c", None, later, None)])
+    # Once to find the last row of an instant, once to put a key's versions together.
+    assert merged._jdf.queryExecution().sparkPlan().toString().count("Join") == 0
+
+
 def test_onboarding_leaves_served_channels_alone(spark, sf001, duck_sf001):
     assert assert_same_rows(refresh_jobs.organization_onboarding(spark, sf001), duck_sf001, refresh_jobs.ORGANIZATION_ONBOARDING_SQL) > 0
 
