@@ -9,7 +9,7 @@ from creatorlake.operators import models, staging
 from creatorlake.operators.comparison import compare_tables
 from creatorlake.plans import inputs
 from creatorlake.plans.mart_jobs import MARTS_CTE
-from creatorlake.warehouse import Warehouse
+from creatorlake.warehouse import Warehouse, clustered
 
 ENVIRONMENT = "dev"
 
@@ -41,7 +41,8 @@ def publish_marts(spark: SparkSession, wh: Warehouse, raw: DataFrame, hierarchy:
     mart, stg, raw_db = f"{env}_mart", f"{env}_staging", f"{env}_raw"
     for db in (mart, stg, raw_db):
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{wh.path(db, '')}'")
-    raw.write.mode("overwrite").partitionBy("extract_date").saveAsTable(f"{raw_db}.api_responses")
+    # The views read all of it, so sorting payloads into a folder for each day would be of no use.
+    raw.write.mode("overwrite").saveAsTable(f"{raw_db}.api_responses")
     raw_t = spark.table(f"{raw_db}.api_responses")
     # Typed once: every mart would otherwise parse the payloads again.
     cobs = wh.write(staging.channel_items(raw_t).drop("thumbnails"), f"{env}_typed", "channel_items")
@@ -54,7 +55,7 @@ def publish_marts(spark: SparkSession, wh: Warehouse, raw: DataFrame, hierarchy:
         "fct_video_daily": (models.fct_video_daily(vobs), "metric_date"),
     }
     for name, (df, part) in marts.items():
-        w = df.write.mode("overwrite")
+        w = clustered(df, part and [part]).write.mode("overwrite")
         if part:
             w = w.partitionBy(part)
         w.saveAsTable(f"{mart}.{name}")

@@ -77,7 +77,7 @@ class Warehouse:
         each task writes into few folders instead of a small file per folder,
         and one large folder can still be split over several tasks.
         """
-        w = _clustered(df, partition_by).write.mode(mode)
+        w = clustered(df, partition_by).write.mode(mode)
         if partition_by:
             w = w.partitionBy(*partition_by)
         w.parquet(self.path(db, table))
@@ -90,7 +90,7 @@ class Warehouse:
     def overwrite_partitions(self, df: DataFrame, db: str, table: str, partition_by: list[str]) -> DataFrame:
         """Replace only the partitions present in ``df`` (dynamic partition overwrite)."""
         (
-            _clustered(df, partition_by).write.mode("overwrite")
+            clustered(df, partition_by).write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*partition_by)
             .parquet(self.path(db, table))
@@ -99,7 +99,8 @@ class Warehouse:
         return self.read(db, table)
 
 
-def _clustered(df: DataFrame, partition_by: list[str] | None) -> DataFrame:
+def clustered(df: DataFrame, partition_by: list[str] | None) -> DataFrame:
+    """``df`` with the rows of each partition in few tasks, so that a partitioned write makes few files."""
     if not partition_by:
         return df
     # Adaptive execution splits an oversized folder's rows over several tasks

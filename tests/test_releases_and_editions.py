@@ -4,11 +4,13 @@ import datetime
 
 from pyspark.sql import functions as F
 
+from creatorlake.operators import staging
 from creatorlake.operators.comparison import compare_tables
 from creatorlake.operators.history import scd2_apply
 from creatorlake.operators.models import channel_niche_history
 from creatorlake.plans import publish_jobs, refresh_jobs
 from creatorlake.sources.seed import load_seed_edition
+from creatorlake.sources.tables import SCHEMAS
 from creatorlake.warehouse import Warehouse
 from tests.compare import assert_same_rows, normalized
 
@@ -32,6 +34,19 @@ def test_snapshot_moves_rows_once(spark):
     assert merged._jdf.queryExecution().sparkPlan().toString().count("Join") == 0
 
 
+def test_published_staging_counts_a_copied_response_once(spark):
+    # Made-up responses: the second is a copy of the first that was stored a day later.
+    at = datetime.datetime(2025, 1, 1)
+    rows = [
+        (1, r, "k", 1, at, at.date(), at + datetime.timedelta(days=d), "f", '{"items": [{"id": "x"}, {"id": "x"}]}')
+        for r in ("channels", "videos") for d in (0, 1)
+    ]
+    spark.createDataFrame(rows, SCHEMAS["api_responses"]).createOrReplaceTempView("copied_responses")
+    for sql, rows_of in ((staging.stg_channels_view_sql, staging.channel_observations), (staging.stg_videos_view_sql, staging.video_observations)):
+        view = spark.sql(sql("copied_responses"))
+        assert view.columns == rows_of(spark.table("copied_responses")).columns and view.count() == 2
+
+
 def test_onboarding_leaves_served_channels_alone(spark, sf001, duck_sf001):
     assert assert_same_rows(refresh_jobs.organization_onboarding(spark, sf001), duck_sf001, refresh_jobs.ORGANIZATION_ONBOARDING_SQL) > 0
 
