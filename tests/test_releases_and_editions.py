@@ -30,7 +30,7 @@ def test_snapshot_moves_rows_once(spark):
     batch = spark.createDataFrame([("a", later, 1, "X"), ("a", later, 2, "Z"), ("c", later, 3, None)], "k string, extracted_at timestamp_ntz, load_id long, title string")
     merged = scd2_apply(history, batch, "k", ["title"])
     assert normalized(merged.collect()) == normalized([("a", "A", at, later), ("a", "Z", later, None), ("b", "B", at, None), ("c", None, later, None)])
-    # Once to find the last row of an instant, once to put a key's versions together.
+    # New observations and open versions are put in order together, not joined.
     assert merged._jdf.queryExecution().sparkPlan().toString().count("Join") == 0
 
 
