@@ -3,6 +3,8 @@
 Both tables are cut into the same blocks by a hash of the key. A block's digest is the sum of its
 rows' hashes, which doesn't depend on their order. Only rows of blocks whose digests differ are
 matched by key, so comparing two nearly equal tables shuffles little more than their differences.
+Differences that lie close together, such as a fact's newest days, stay in few blocks if the columns
+that they share are named.
 """
 
 from __future__ import annotations
@@ -22,28 +24,37 @@ def _digest(columns: Sequence[str]) -> Column:
 
 
 def block_digests(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``_block``, its number of rows and its digest; ``df`` has the column ``_block``."""
-    return df.groupBy("_block").agg(F.count("*").alias("rows"), F.sum(_digest(columns).cast("decimal(20,0)")).alias("digest"))
+    """``_block`` and its digest; ``df`` has the column ``_block``."""
+    return df.groupBy("_block").agg(F.sum(_digest(columns).cast("decimal(20,0)")).alias("digest"))
+
+
+def _block(keys: Sequence[str], near: Sequence[str], blocks: int) -> Column:
+    if not near:
+        return F.pmod(F.xxhash64(*keys), F.lit(blocks))
+    # Rows that are equal in these columns share a hundredth of the blocks.
+    return F.pmod(F.xxhash64(*near), F.lit(blocks)) + F.pmod(F.xxhash64(*keys), F.lit(max(1, blocks // 100)))
 
 
 def compare_tables(
-    before: DataFrame, after: DataFrame, keys: Sequence[str], ignored: Sequence[str] = (), blocks: int = BLOCKS
+    before: DataFrame, after: DataFrame, keys: Sequence[str], ignored: Sequence[str] = (), blocks: int = BLOCKS,
+    near: Sequence[str] = (),
 ) -> DataFrame:
     """One row: ``prod_rows`` (before), ``dev_rows`` (after), and rows ``added``, ``removed`` and ``changed``.
 
     ``keys`` are unique and not NULL in both tables, which have the same columns. A row is changed if
-    any other column but the ``ignored`` ones differs; NULL equals NULL.
+    any other column but the ``ignored`` ones differs; NULL equals NULL. ``near`` are those of the keys
+    by which differences lie together, such as the day of a fact; they change the cost, not the result.
     """
     columns = [c for c in before.columns if c not in ignored]
     values = [c for c in columns if c not in keys]
-    block = F.pmod(F.xxhash64(*keys), F.lit(blocks)).alias("_block")
+    block = _block(keys, near, blocks).alias("_block")
     old, new = (df.select(*columns, block) for df in (before, after))
     old_blocks, new_blocks = (
-        block_digests(df, columns).withColumnsRenamed({"rows": f"{name}_rows", "digest": f"{name}_digest"})
-        for df, name in ((old, "old"), (new, "new"))
+        block_digests(df, columns).withColumnRenamed("digest", f"{name}_digest") for df, name in ((old, "old"), (new, "new"))
     )
     digests = old_blocks.join(new_blocks, "_block", "full")
-    differing = digests.filter(~F.col("old_digest").eqNullSafe(F.col("new_digest"))).select("_block")
+    # However large the tables are, there are no more of these than blocks.
+    differing = F.broadcast(digests.filter(~F.col("old_digest").eqNullSafe(F.col("new_digest"))).select("_block"))
 
     def rows(df: DataFrame, name: str) -> DataFrame:
         row = F.struct(*[F.col(c) for c in values]) if values else F.lit(True)
@@ -55,7 +66,7 @@ def compare_tables(
         F.count_if(F.col("old").isNull()).alias("added"), F.count_if(F.col("new").isNull()).alias("removed"),
         F.count_if(both & ~F.col("old").eqNullSafe(F.col("new"))).alias("changed"),
     )
-    sizes = digests.agg(*(F.coalesce(F.sum(f"{name}_rows"), F.lit(0)).alias(out) for name, out in (("old", "prod_rows"), ("new", "dev_rows"))))
-    # Both have one row; each gives the columns that the other lacks.
-    names = ("prod_rows", "dev_rows", "added", "removed", "changed")
-    return sizes.unionByName(differences, allowMissingColumns=True).agg(*(F.max(name).alias(name) for name in names))
+    sizes = [df.agg(F.count("*").alias(name)) for df, name in ((before, "prod_rows"), (after, "dev_rows"))]
+    # Each has one row and gives the columns that the others lack.
+    parts = sizes[0].unionByName(sizes[1], allowMissingColumns=True).unionByName(differences, allowMissingColumns=True)
+    return parts.agg(*(F.max(name).alias(name) for name in ("prod_rows", "dev_rows", "added", "removed", "changed")))

@@ -28,13 +28,17 @@ def layer_table(spark: SparkSession, env: str, layer: str, name: str) -> DataFra
     return spark.table(f"{env}_{layer}.{name}")
 
 
-def publish_marts(spark: SparkSession, wh: Warehouse, raw: DataFrame, hierarchy: DataFrame, env: str) -> DataFrame:
+def publish_marts(
+    spark: SparkSession, wh: Warehouse, raw: DataFrame, hierarchy: DataFrame, env: str,
+    observed: tuple[DataFrame, DataFrame] | None = None,
+) -> DataFrame:
     """Write every mart as a table of ``<env>_mart`` and staging as views of ``<env>_staging``.
 
     Tables replace earlier copies; facts are partitioned by metric_date. Views are
     evaluated on each access over the environment's raw history table, so they
-    always show the current history. Returns one row per published object with
-    its row count.
+    always show the current history. ``observed`` are the accepted channel and
+    video items of ``raw``, if they are at hand; otherwise its payloads are parsed.
+    Returns one row per published object with its row count.
     """
     if env not in ("dev", "prod"):
         raise ValueError("env must be 'dev' or 'prod'")
@@ -43,10 +47,14 @@ def publish_marts(spark: SparkSession, wh: Warehouse, raw: DataFrame, hierarchy:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{wh.path(db, '')}'")
     # The views read all of it, so sorting payloads into a folder for each day would be of no use.
     raw.write.mode("overwrite").saveAsTable(f"{raw_db}.api_responses")
-    raw_t = spark.table(f"{raw_db}.api_responses")
-    # Typed once: every mart would otherwise parse the payloads again.
-    cobs = wh.write(staging.channel_items(raw_t).drop("thumbnails"), f"{env}_typed", "channel_items")
-    vobs = wh.write(staging.video_items(raw_t), f"{env}_typed", "video_items")
+    if observed is None:
+        raw_t = spark.table(f"{raw_db}.api_responses")
+        # Typed once: every mart would otherwise parse the payloads again.
+        observed = (
+            wh.write(staging.channel_items(raw_t).drop("thumbnails"), f"{env}_typed", "channel_items"),
+            wh.write(staging.video_items(raw_t), f"{env}_typed", "video_items"),
+        )
+    cobs, vobs = observed
     dim = models.dim_channel(cobs, hierarchy)
     marts = {
         "dim_channel": (dim, None),
@@ -91,12 +99,17 @@ def release_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """
     wh = Warehouse.for_run(spark, "release_comparison")
     raw, hierarchy = inputs.raw(spark, folder), inputs.hierarchy(spark, folder)
-    released = raw.filter(F.col("loaded_at") < inputs.cut_time(spark, folder))
-    for env, history in (("prod", released), ("dev", raw)):
-        publish_marts(spark, wh, history, hierarchy, env)
+    # Prod's history is a part of dev's, so the payloads are parsed once for both.
+    staged = inputs.Staged(spark, folder, wh)
+    history = (raw, staged.channels, staged.videos)
+    released = [df.filter(F.col("loaded_at") < inputs.cut_time(spark, folder)) for df in history]
+    for env, (responses, *observed) in (("prod", released), ("dev", history)):
+        publish_marts(spark, wh, responses, hierarchy, env, tuple(observed))
     parts = [
-        compare_tables(layer_table(spark, "prod", "mart", model), layer_table(spark, "dev", "mart", model), keys, ("channel_key",))
-        .select(F.lit(model).alias("model"), "*")
+        compare_tables(
+            layer_table(spark, "prod", "mart", model), layer_table(spark, "dev", "mart", model), keys, ("channel_key",),
+            near=[k for k in keys if k == "metric_date"],
+        ).select(F.lit(model).alias("model"), "*")
         for model, keys in MODEL_KEYS.items()
     ]
     out = parts[0]

@@ -19,6 +19,15 @@ def test_release_comparison(spark, sf001, duck_sf001):
     assert assert_same_rows(publish_jobs.release_comparison(spark, sf001), duck_sf001, publish_jobs.RELEASE_COMPARISON_SQL) == 5
 
 
+def test_release_comparison_parses_each_response_once(spark, sf0001, duck_sf0001, monkeypatch):
+    parsed = []
+    parse = staging.parse_responses
+    monkeypatch.setattr(staging, "parse_responses", lambda raw: parsed.append(raw) or parse(raw))
+    found = publish_jobs.release_comparison(spark, sf0001)
+    assert len(parsed) == 2  # channels and videos
+    assert assert_same_rows(found, duck_sf0001, publish_jobs.RELEASE_COMPARISON_SQL) == 5
+
+
 def test_history_after_each_snapshot(spark, sf001, duck_sf001):
     assert assert_same_rows(refresh_jobs.channel_snapshot_history(spark, sf001), duck_sf001, refresh_jobs.CHANNEL_SNAPSHOT_HISTORY_SQL) > 0
 
@@ -60,6 +69,14 @@ def test_differences_of_tables(spark):
     assert tuple(compare_tables(old.where("false"), new.where("false"), ["k"]).first()) == (0, 0, 0, 0, 0)
 
 
+def test_differences_that_lie_together(spark):
+    day = F.expr("date_add(DATE'2025-01-01', CAST(id % 10 AS INT))").alias("day")
+    new = spark.range(1000).select("id", day, (F.col("id") * 2).alias("n"))
+    old = new.where("day < '2025-01-09'").withColumn("n", F.when(F.col("id") != 7, F.col("n")))
+    for blocks in (2, 1000):
+        assert tuple(compare_tables(old, new, ["id", "day"], blocks=blocks, near=["day"]).first()) == (800, 1000, 200, 0, 1)
+
+
 def test_niches_follow_the_edition_of_their_time(spark, tmp_path):
     first, second = tmp_path / "first.csv", tmp_path / "second.csv"
     head = "channel_id,channel_name,studio,organization,niche\n"
