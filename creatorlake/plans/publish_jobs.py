mart_publish: rows are counted without parsing the history again

Symptom: Publishing parsed every payload twice, once for the marts and once more to count the rows of the staging views, and built the channel dimension a second time for the channel fact.
Evidence: On the large input, two of the four parsing stages only served the report; the one for videos took 48 of 153 task seconds.
Fix: The report counts the typed items already written, tables are counted while they are written, and the channel fact joins the published dimension.
Effect: at 1 GB of input CPU 1560 -> 1109 s, shuffle 1.63 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 7.40 -> 4.39 GB, longest task 47 -> 49 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 7156 -> 4668 s, shuffle 10.17 -> 10.11 GB, spill 0.00 -> 0.00 GB, read 45.86 -> 27.23 GB, longest task 43 -> 48 s, peak JVM execution memory of a task 470 -> 503 MB; with hot keys, at 1 GB of input CPU 1562 -> 1060 s, shuffle 1.63 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 7.40 -> 4.39 GB, longest task 47 -> 45 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from creatorlake.operators import models, staging
@@ -55,40 +55,37 @@ def publish_marts(
             wh.write(staging.video_items(raw_t), f"{env}_typed", "video_items"),
         )
     cobs, vobs = observed
-    dim = models.dim_channel(cobs, hierarchy)
-    marts = {
-        "dim_channel": (dim, None),
-        "dim_video": (models.dim_video(vobs), None),
-        "fct_channel_daily": (models.fct_channel_daily(cobs, dim), "metric_date"),
-        "fct_video_daily": (models.fct_video_daily(vobs), "metric_date"),
-    }
-    for name, (df, part) in marts.items():
-        w = clustered(df, part and [part]).write.mode("overwrite")
+    counts = {}
+
+    def publish(name: str, df: DataFrame, part: str | None = None) -> DataFrame:
+        # Rows are counted as they are written.
+        written = Observation()
+        w = clustered(df, part and [part]).observe(written, F.count(F.lit(1)).alias("row_count")).write.mode("overwrite")
         if part:
             w = w.partitionBy(part)
         w.saveAsTable(f"{mart}.{name}")
-    dates = models.dim_date(spark.table(f"{mart}.fct_channel_daily"))
-    dates.write.mode("overwrite").saveAsTable(f"{mart}.dim_date")
+        counts[name] = written.get["row_count"]
+        return spark.table(f"{mart}.{name}")
+
+    # Facts take their version keys from the published dimension, which would otherwise be built again.
+    dim = publish("dim_channel", models.dim_channel(cobs, hierarchy))
+    publish("dim_video", models.dim_video(vobs))
+    fact = publish("fct_channel_daily", models.fct_channel_daily(cobs, dim), "metric_date")
+    publish("fct_video_daily", models.fct_video_daily(vobs), "metric_date")
+    publish("dim_date", models.dim_date(fact))
     # Staging is published as persistent views over the environment's raw table,
     # evaluated on every access.
     spark.sql(f"CREATE OR REPLACE VIEW {stg}.stg_channels AS {staging.stg_channels_view_sql(f'{raw_db}.api_responses')}")
     spark.sql(f"CREATE OR REPLACE VIEW {stg}.stg_videos AS {staging.stg_videos_view_sql(f'{raw_db}.api_responses')}")
-    objects = [(f"{mart}.{n}", "table") for n in (*marts, "dim_date")]
-    objects += [(f"{stg}.stg_channels", "view"), (f"{stg}.stg_videos", "view")]
-    sources = {
-        **{f"{mart}.{n}": spark.table(f"{mart}.{n}") for n in (*marts, "dim_date")},
-        f"{stg}.stg_channels": spark.table(f"{stg}.stg_channels"),
-        f"{stg}.stg_videos": spark.table(f"{stg}.stg_videos"),
-    }
-    parts = [
-        sources[name].agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(name).alias("object_name"), F.lit(kind).alias("kind"), "row_count"
-        )
-        for name, kind in objects
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    out = spark.createDataFrame(
+        [(f"{mart}.{name}", "table", n) for name, n in counts.items()], "object_name STRING, kind STRING, row_count BIGINT"
+    )
+    # A view has each accepted item of a response once; counting the typed items parses no payload.
+    for name, items in (("stg_channels", cobs), ("stg_videos", vobs)):
+        once = items.select("load_id", "item_index").distinct()
+        out = out.unionByName(once.agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(f"{stg}.{name}").alias("object_name"), F.lit("view").alias("kind"), "row_count"
+        ))
     return out
 
 

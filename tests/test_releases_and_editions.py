@@ -56,6 +56,25 @@ def test_published_staging_counts_a_copied_response_once(spark):
         assert view.columns == rows_of(spark.table("copied_responses")).columns and view.count() == 2
 
 
+def test_publishing_reports_the_rows_of_each_object(spark):
+    # Made-up responses: one is stored twice, some hold the same item twice, one item has no id, and one text is no JSON.
+    at = datetime.datetime(2025, 1, 1)
+    texts = ['{"items": [{"id": "x"}, {"id": "x"}, {"id": ""}]}', '{"items": [{"id": "y", "snippet": {"title": "Y"}}]}', '{"items": []}', "{"]
+    rows = [
+        (n + 10 * len(r), r, "k", 1, at + datetime.timedelta(days=n), at.date(), at + datetime.timedelta(days=n + copy), "f", text)
+        for r in ("channels", "videos") for n, text in enumerate(texts) for copy in range(2 if n == 0 else 1)
+    ]
+    hierarchy = spark.createDataFrame([("x", "X", "s", "o", None, False)], SCHEMAS["channel_hierarchy"] + ", is_duplicated BOOLEAN")
+    raw = spark.createDataFrame(rows, SCHEMAS["api_responses"])
+    for responses, days in ((raw, 2), (raw.where("false"), 0)):
+        report = publish_jobs.publish_marts(spark, Warehouse.for_run(spark, "report"), responses, hierarchy, "dev")
+        # Nothing is parsed again for the report.
+        assert "Generate" not in report._jdf.queryExecution().optimizedPlan().toString()
+        found = {r.object_name: r.row_count for r in report.collect()}
+        assert len(found) == 7 and found == {name: spark.table(name).count() for name in found}
+        assert found["dev_mart.fct_video_daily"] == days and found["dev_staging.stg_videos"] == (3 if days else 0)
+
+
 def test_onboarding_leaves_served_channels_alone(spark, sf001, duck_sf001):
     assert assert_same_rows(refresh_jobs.organization_onboarding(spark, sf001), duck_sf001, refresh_jobs.ORGANIZATION_ONBOARDING_SQL) > 0
 
