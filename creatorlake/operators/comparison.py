@@ -23,16 +23,19 @@ def _digest(columns: Sequence[str]) -> Column:
     return F.xxhash64(*columns, *(F.col(c).isNull() for c in columns))
 
 
-def block_digests(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``_block`` and its digest; ``df`` has the column ``_block``."""
-    return df.groupBy("_block").agg(F.sum(_digest(columns).cast("decimal(20,0)")).alias("digest"))
+def block_digests(df: DataFrame, columns: Sequence[str], blocks: Sequence[str]) -> DataFrame:
+    """The digest and number of rows of each block; ``blocks`` are the columns that name it."""
+    return df.groupBy(*blocks).agg(F.sum(_digest(columns).cast("decimal(20,0)")).alias("digest"), F.count("*").alias("rows"))
 
 
-def _block(keys: Sequence[str], near: Sequence[str], blocks: int) -> Column:
+def _blocks(keys: Sequence[str], near: Sequence[str], blocks: int) -> dict[str, Column]:
     if not near:
-        return F.pmod(F.xxhash64(*keys), F.lit(blocks))
-    # Rows that are equal in these columns share a hundredth of the blocks.
-    return F.pmod(F.xxhash64(*near), F.lit(blocks)) + F.pmod(F.xxhash64(*keys), F.lit(max(1, blocks // 100)))
+        return {"_block": F.pmod(F.xxhash64(*keys), F.lit(blocks))}
+    # Rows that are equal in these columns have a thousandth of the blocks for themselves.
+    return {
+        "_near": F.pmod(F.xxhash64(*near), F.lit(blocks)),
+        "_block": F.pmod(F.xxhash64(*keys), F.lit(max(1, blocks // 1000))),
+    }
 
 
 def compare_tables(
@@ -47,26 +50,30 @@ def compare_tables(
     """
     columns = [c for c in before.columns if c not in ignored]
     values = [c for c in columns if c not in keys]
-    block = _block(keys, near, blocks).alias("_block")
-    old, new = (df.select(*columns, block) for df in (before, after))
+    block = _blocks(keys, near, blocks)
+    old, new = (df.select(*columns, *(c.alias(name) for name, c in block.items())) for df in (before, after))
     old_blocks, new_blocks = (
-        block_digests(df, columns).withColumnRenamed("digest", f"{name}_digest") for df, name in ((old, "old"), (new, "new"))
+        block_digests(df, columns, [*block]).withColumnsRenamed({"digest": f"{name}_digest", "rows": f"{name}_rows"})
+        for df, name in ((old, "old"), (new, "new"))
     )
-    digests = old_blocks.join(new_blocks, "_block", "full")
-    # However large the tables are, there are no more of these than blocks.
-    differing = F.broadcast(digests.filter(~F.col("old_digest").eqNullSafe(F.col("new_digest"))).select("_block"))
+    digests = old_blocks.join(new_blocks, [*block], "full")
+    same = F.col("old_digest").eqNullSafe(F.col("new_digest")) & F.col("old_rows").eqNullSafe(F.col("new_rows"))
+    # Their number follows from the blocks and the values of the near columns, not from the rows. Of
+    # a table partitioned by the near columns, only the partitions that differ are read again.
+    differing = F.broadcast(digests.filter(~same).select(*block))
 
     def rows(df: DataFrame, name: str) -> DataFrame:
         row = F.struct(*[F.col(c) for c in values]) if values else F.lit(True)
-        return df.join(differing, "_block", "left_semi").select(*keys, row.alias(name))
+        return df.join(differing, [*block], "left_semi").select(*keys, row.alias(name))
 
     matched = rows(old, "old").join(rows(new, "new"), list(keys), "full")
     both = F.col("old").isNotNull() & F.col("new").isNotNull()
     differences = matched.agg(
+        F.count("old").alias("prod_rows"), F.count("new").alias("dev_rows"),
         F.count_if(F.col("old").isNull()).alias("added"), F.count_if(F.col("new").isNull()).alias("removed"),
         F.count_if(both & ~F.col("old").eqNullSafe(F.col("new"))).alias("changed"),
     )
-    sizes = [df.agg(F.count("*").alias(name)) for df, name in ((before, "prod_rows"), (after, "dev_rows"))]
-    # Each has one row and gives the columns that the others lack.
-    parts = sizes[0].unionByName(sizes[1], allowMissingColumns=True).unionByName(differences, allowMissingColumns=True)
-    return parts.agg(*(F.max(name).alias(name) for name in ("prod_rows", "dev_rows", "added", "removed", "changed")))
+    # The rows of equal blocks were counted with their digests.
+    alike = digests.filter(same).agg(F.sum("old_rows").alias("prod_rows"), F.sum("new_rows").alias("dev_rows"))
+    parts = differences.unionByName(alike, allowMissingColumns=True)
+    return parts.agg(*(F.sum(name).alias(name) for name in differences.columns))

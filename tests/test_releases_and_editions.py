@@ -96,6 +96,20 @@ def test_differences_that_lie_together(spark):
         assert tuple(compare_tables(old, new, ["id", "day"], blocks=blocks, near=["day"]).first()) == (800, 1000, 200, 0, 1)
 
 
+def test_comparison_reads_only_differing_days_again(spark):
+    wh = Warehouse.for_run(spark, "compared")
+    day = F.expr("date_add(DATE'2025-01-01', CAST(id % 10 AS INT))")
+    rows = spark.range(1000).select("id", F.when(F.col("id") != 5, day).alias("day"), (F.col("id") * 2).alias("n"))
+    old = wh.write(rows, "old", "fact", partition_by=["day"])
+    # A key that is partly NULL equals no other key.
+    new = wh.write(rows.withColumn("n", F.when(~F.col("id").isin(5, 7), F.col("n"))), "new", "fact", partition_by=["day"])
+    compared = compare_tables(old, new, ["id", "day"], near=["day"])
+    assert tuple(compared.first()) == (1000, 1000, 1, 1, 1)
+    compared.collect()
+    plan = compared._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==\n   HashAggregate")[0]
+    assert "dynamicpruning" in plan and "ReusedExchange" in plan
+
+
 def test_niches_follow_the_edition_of_their_time(spark, tmp_path):
     first, second = tmp_path / "first.csv", tmp_path / "second.csv"
     head = "channel_id,channel_name,studio,organization,niche\n"
