@@ -35,15 +35,16 @@ def negative_daily_views_check(spark: SparkSession, folder: str) -> DataFrame:
     return quality.negative_daily_views_check(inputs.channel_fact(spark, folder))
 
 
-def expectation_set(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """The named checks run before the marts are published."""
+def expectation_set(spark: SparkSession, folder: str, st: inputs.Staged | None = None) -> dict[str, DataFrame]:
+    """The named checks run before the marts are published; ``st`` are the folder's observations, if they are at hand."""
     raw = inputs.raw(spark, folder)
-    st = inputs.staged(spark, folder, "quality_checks")
+    st = st or inputs.staged(spark, folder, "quality_checks")
     cobs, vobs = st.channels, st.videos
     h = inputs.hierarchy(spark, folder)
     dim = models.dim_channel(cobs, h)
     fact = models.fct_channel_daily(cobs, dim)
-    videos = models.dim_video(vobs)
+    # Two checks read these few rows, which would otherwise be built from all observations for each.
+    videos = st.wh.write(models.dim_video(vobs).select("video_id", "channel_id"), "staging", "checked_videos")
     vfact = models.fct_video_daily(vobs)
     return {
         "hierarchy_channel_id_unique": seed_duplicates(read_table(spark, folder, "channel_hierarchy")),
@@ -59,9 +60,11 @@ def expectation_set(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 def data_quality_gate(spark: SparkSession, folder: str, env: str = "dev") -> DataFrame:
     """Failures per check, kept as a report table; marts publish only when all pass."""
     wh = Warehouse.for_run(spark, "data_quality_gate")
-    report = wh.write(quality.quality_report(expectation_set(spark, folder)), "tech", "quality_report")
+    st = inputs.staged(spark, folder, "quality_checks")
+    report = wh.write(quality.quality_report(expectation_set(spark, folder, st)), "tech", "quality_report")
     if report.filter(~F.col("passed")).limit(1).count() == 0:
-        publish_marts(spark, wh, inputs.raw(spark, folder), inputs.hierarchy(spark, folder), env)
+        # What was checked is published, without parsing it again.
+        publish_marts(spark, wh, inputs.raw(spark, folder), inputs.hierarchy(spark, folder), env, (st.channels, st.videos))
     return report
 
 

@@ -1,9 +1,15 @@
 """Quality and operational jobs against their expected-result SQL on the sf0.01 tables."""
 
+import datetime
+import json
+import re
+
 import pytest
 
+from creatorlake.operators import quality, staging
 from creatorlake.plans import ops_jobs as O
 from creatorlake.plans import quality_jobs as Q
+from creatorlake.sources.tables import SCHEMAS
 from tests.compare import assert_same_rows
 
 CASES = [
@@ -38,3 +44,32 @@ CASES = [
 def test_job_matches_expected_sql(spark, sf001, duck_sf001, job, sql, nonempty):
     n = assert_same_rows(job(spark, sf001), duck_sf001, sql)
     assert n > 0 or not nonempty
+
+
+def test_checked_observations_are_published(spark, tmp_path, monkeypatch):
+    # Made-up responses that pass every check; the one of the first day is stored twice.
+    def item(resource, day):
+        counters = {"viewCount": str(day), "videoCount": "1"} if resource == "channels" else {"viewCount": str(day)}
+        snippet = {"title": "T", "publishedAt": "2024-12-01T00:00:00Z", "channelId": "c"}
+        return {"id": resource[0], "snippet": snippet, "statistics": counters}
+
+    rows = []
+    for n, resource in enumerate(("channels", "videos")):
+        for day in (1, 1, 2):
+            at = datetime.datetime(2025, 1, day)
+            rows.append((10 * n + day, resource, "k", 1, at, at.date(), at, "f", json.dumps({"items": [item(resource, day)]})))
+    spark.createDataFrame(rows, SCHEMAS["api_responses"]).write.parquet(str(tmp_path / "api_responses.parquet"))
+    seed = spark.createDataFrame([("c", "C", "s", "o", "n")], SCHEMAS["channel_hierarchy"])
+    seed.write.parquet(str(tmp_path / "channel_hierarchy.parquet"))
+    parsed, parse = [], staging.parse_responses
+    monkeypatch.setattr(staging, "parse_responses", lambda raw: parsed.append(raw) or parse(raw))
+    report = Q.data_quality_gate(spark, str(tmp_path), "prod")
+    assert report.count() == 7 and all(r.passed for r in report.collect())
+    assert len(parsed) == 3  # channels, videos and rejects
+    assert spark.table("prod_mart.fct_video_daily").count() == 2 and spark.table("prod_staging.stg_videos").count() == 2
+
+
+def test_checks_share_the_video_dimension(spark, sf0001):
+    plan = quality.quality_report(Q.expectation_set(spark, sf0001))._jdf.queryExecution().optimizedPlan().toString()
+    # Of all checks, only the one of daily views still reads every observation of a video.
+    assert len(re.findall(r"Relation \[[^\]]*duration_text", plan)) == 1
